@@ -1,0 +1,66 @@
+"""Gradient-boosted trees for a group of rows that is too large for one task, fitted by MLlib.
+
+MLlib boosts on first-order gradients (Friedman, 2001), so its trees differ somewhat from those of
+:mod:`tickloom.models.trees`. They are exported to the same format and are used in the same way.
+"""
+
+import math
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.models.trees import Forest, TreeSettings
+from tickloom.settings import FEATURES
+from tickloom.sources.scratch import scratch_path
+
+# The curvature of the logistic loss at one unweighted row never exceeds this.
+_MAX_ROW_CURVATURE = 0.25
+
+
+def fit_forest_on_cluster(rows: DataFrame, settings: TreeSettings) -> tuple[Forest, float]:
+    """Fit rows with the features, their ``features`` vector, ``label`` and ``weight``."""
+    model = GBTClassifier(
+        weightCol="weight",
+        maxIter=settings.n_trees,
+        maxDepth=settings.depth,
+        stepSize=settings.learning_rate,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(settings.feature_share),
+        minInstancesPerNode=max(1, math.ceil(settings.min_leaf_weight / _MAX_ROW_CURVATURE)),
+        maxBins=settings.bins,
+        seed=settings.seed,
+    ).fit(rows)
+    scored = model.transform(rows).withColumn("chances", vector_to_array("probability"))
+    loss, *typical = scored.selectExpr(
+        "-sum(weight * ln(chances[label])) / sum(weight)", *[f"avg({name})" for name in FEATURES]
+    ).first()
+    forest = Forest.unsplit(FEATURES, typical, settings)
+    _copy_trees(rows.sparkSession, model, forest)
+    return forest, loss
+
+
+def _copy_trees(spark: SparkSession, model: GBTClassificationModel, forest: Forest) -> None:
+    # The saved form is the only public view of the nodes; there are at most 2**(depth + 1) a tree.
+    path = scratch_path(spark)
+    model.save(path)
+    saved = spark.read.parquet(f"{path}/data").collect()
+    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved}
+    n_inner = forest.split_value.shape[1]
+
+    for tree, tree_weight in enumerate(model.treeWeights):
+        pending = [(nodes[tree, 0], 0)]
+        while pending:
+            node, at = pending.pop()
+            if at >= n_inner:
+                # MLlib's margin is half the log odds.
+                forest.leaf_value[tree, at - n_inner] = 2 * tree_weight * node.prediction
+            elif node.leftChild < 0:
+                pending.append((node, 2 * at + 1))
+            else:
+                forest.split_feature[tree, at] = node.split.featureIndex
+                forest.split_value[tree, at] = node.split.leftCategoriesOrThreshold[0]
+                forest.gain[node.split.featureIndex] += node.gain * node.impurityStats[0]
+                pending.append((nodes[tree, node.leftChild], 2 * at + 1))
+                pending.append((nodes[tree, node.rightChild], 2 * at + 2))

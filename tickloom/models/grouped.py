@@ -1,0 +1,84 @@
+"""Fit one class-weighted model per group, whatever the sizes of the groups.
+
+Groups that fit in a task's memory are all fitted in one Spark job, one group at a time per task.
+A larger group is never gathered or sampled: all of its rows go to a distributed MLlib estimator.
+"""
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tickloom.schemas import schema
+from tickloom.session import parallelism
+from tickloom.settings import FEATURES, TASK_MEMORY_ROWS
+from tickloom.sources.scratch import materialize
+
+CONCURRENT_CLUSTER_FITS = 4
+
+# Both take the group's key first and return the values of the fitted columns.
+TaskFit = Callable[[dict, np.ndarray, np.ndarray, np.ndarray], dict]
+ClusterFit = Callable[[dict, DataFrame], dict]
+
+
+def feature_matrix(table: pa.Table, features: Sequence[str] = FEATURES) -> np.ndarray:
+    """The named columns as a matrix of doubles, with NaN for null."""
+    return np.column_stack([table[name].cast("double").to_numpy() for name in features])
+
+
+def fit_per_group(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    fitted: StructType,
+    in_task: TaskFit,
+    on_cluster: ClusterFit,
+) -> DataFrame:
+    """One row of ``keys`` and ``fitted`` columns for each of ``groups``.
+
+    ``rows`` are training rows with the keys. ``groups`` has the keys, each
+    group's number of rows as ``n_train`` and the weight of its positives as ``pos_weight``.
+    """
+    spark = rows.sparkSession
+    result = schema(groups.select(*keys).schema, fitted)
+    arrow_result = to_arrow_schema(result)
+    is_large = F.col("n_train") > TASK_MEMORY_ROWS.get(spark)
+
+    def weighted(chosen: DataFrame) -> DataFrame:
+        return rows.join(chosen.select(*keys, "pos_weight"), list(keys)).selectExpr(
+            *keys, "ts", "seq", *FEATURES, "label", "IF(label = 1, pos_weight, 1D) AS weight"
+        )
+
+    def fit_small(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("ts", "ascending"), ("seq", "ascending")])
+        key = {name: group[name][0].as_py() for name in keys}
+        label, weight = group["label"].to_numpy(), group["weight"].to_numpy()
+        values = in_task(key, feature_matrix(group), label, weight)
+        return pa.Table.from_pylist([key | values], arrow_result)
+
+    # The fits cost far more than their bytes suggest, so Spark must not merge small partitions.
+    small = weighted(groups.where(~is_large)).repartition(2 * parallelism(spark), *keys)
+    models = small.groupBy(*keys).applyInArrow(fit_small, result)
+
+    large_keys = groups.where(is_large).select(*keys).collect()
+    if not large_keys:
+        return models
+    large_rows = materialize(weighted(groups.where(is_large)).sortWithinPartitions(*keys))
+
+    @inheritable_thread_target(spark)
+    def fit_large(key: Row) -> dict:
+        own = large_rows
+        for name in keys:
+            own = own.where(F.col(name) == key[name])
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        return key.asDict() | on_cluster(key.asDict(), assembler.transform(own))
+
+    with ThreadPoolExecutor(CONCURRENT_CLUSTER_FITS) as pool:
+        return models.union(spark.createDataFrame(list(pool.map(fit_large, large_keys)), result))
