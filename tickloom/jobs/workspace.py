@@ -29,8 +29,13 @@ class Workspace:
         """Where a stream records its progress."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def _table(self, name: str, *layout) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", *layout)
+    def growing_tables(self) -> list[Table]:
+        """The tables that gain files with every run or micro-batch."""
+        bars = [self.history, self.live_bars, self.revised_history, self.quotes, self.hourly_bars]
+        return [*bars, self.symbols, self.scans, self.signal_log, self.news, self.outbox]
+
+    def _table(self, name: str, *layout, **options) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", *layout, **options)
 
     @property
     def history(self) -> Table:
@@ -39,8 +44,9 @@ class Workspace:
 
     @property
     def live_bars(self) -> Table:
-        """The flat bars that the live cycles add to the history."""
-        return self._table("live_bars", schemas.LIVE_BARS, BY_SYMBOL | BY_DAY, ("ts",))
+        """The flat bars that the live cycles add to the history: at most 2,880 a symbol and day."""
+        layout = (schemas.LIVE_BARS, BY_SYMBOL | BY_DAY, ("ts",))
+        return self._table("live_bars", *layout, bounded_partitions=True)
 
     @property
     def revised_history(self) -> Table:

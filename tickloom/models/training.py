@@ -109,7 +109,7 @@ def fit_forests(
 
 
 def train_models(split: DataFrame, settings: TreeSettings = DEFAULT_TREES) -> DataFrame:
-    """One row per symbol of a stored :func:`stratified_split`: its counts and, if any, its model."""
+    """One row per symbol of a :func:`stratified_split`: its counts and, if any, its model."""
     kept = f"n_rows - {_quota('n_pos')} - {_quota('n_rows - n_pos')}"
     symbols = materialize(
         class_balance(split).selectExpr("*", f"IF(outcome = 'trained', {kept}, NULL) AS n_train")

@@ -56,6 +56,19 @@ def nearest_anchor(bars: DataFrame, timeline: DataFrame) -> DataFrame:
     return asof_join(bars, timeline, SERIES_ORDER, TIMELINE_ORDER, direction="nearest")
 
 
+def nearest_anchor_by_time(
+    bars: DataFrame, anchor: str = ANCHOR, blocks: Blocks | None = None
+) -> DataFrame:
+    """The :func:`nearest_anchor` match of each distinct ``ts`` among the other symbols' bars.
+
+    Symbols share their bar times, so this table is far smaller than the bars that are joined to it.
+    """
+    times = materialize(bars.where(F.col("symbol") != anchor).select("ts").distinct())
+    timeline = anchor_timeline(bars, anchor, blocks)
+    matches = nearest_anchor(times.withColumn("seq", F.lit(0)), timeline)
+    return materialize(matches.select("ts", "anchor_ts", *ANCHOR_FEATURES))
+
+
 def own_for_anchor(rows: DataFrame, anchor: str = ANCHOR) -> DataFrame:
     """Let the anchor's rows take the anchor features from their own returns."""
     is_anchor = F.col("symbol") == anchor

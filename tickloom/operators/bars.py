@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.cells import finite, parse_bar_time, parse_number, ticker_symbol
 from tickloom.functions.times import hour_start, hours_between, time_literal
-from tickloom.operators.blocks import accumulate, running_max
+from tickloom.operators.blocks import Blocks, running_max
 from tickloom.operators.frames import computed_once, last_per
 from tickloom.schemas import BAR_VALUES, HISTORY
 from tickloom.sources.scratch import materialize
@@ -174,7 +174,8 @@ def bar_quality(raw: DataFrame) -> DataFrame:
         "high_price < low_price AS crossed",
         "close_price <= 0 AS nonpositive",
     )
-    arrived = accumulate(flags, ["symbol"], ["seq"], newest_ts=running_max("clean_ts"))
+    blocks = Blocks.plan(raw, ["symbol"], ["seq"])
+    arrived = blocks.accumulate(blocks.assign(flags), newest_ts=running_max("clean_ts"))
     clean = "clean_ts IS NOT NULL"
     counts = (
         "count(*) AS n_rows",

@@ -12,14 +12,16 @@ however dense it is. The sample decides only where work is divided; results neve
 Groups that fit a task are left whole, and if all do, the plan is that of a plain window.
 """
 
+import json
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from tickloom.functions.cells import constant
 from tickloom.session import parallelism
 from tickloom.settings import SEED, UNCUT_GROUP_ROWS
 
@@ -29,7 +31,7 @@ OWN = "_own"
 # Several blocks per task even out the luck of hash partitioning.
 BLOCKS_PER_TASK = 4
 # Bounds the list of cuts, and with it every table that this module broadcasts.
-MAX_BLOCKS = 65_536
+MAX_BLOCKS = 16_384
 # Enough sampled rows per block to keep sizes even, and the overlap near a sixteenth of a block.
 MIN_SAMPLES_PER_BLOCK = 64
 SAMPLES_PER_OVERLAP_ROW = 16
@@ -54,15 +56,16 @@ class Running:
 
 @dataclass(frozen=True, eq=False)
 class Blocks:
-    """Where the groups of a table are cut. Get one from :meth:`plan`."""
+    """Where the groups of the table ``source`` are cut. Get one from :meth:`plan`."""
 
+    source: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     largest_group: int
-    n_cuts: int = 0
-    # A constant, sorted array. Each cut holds the position of the first row of a block ("at"),
-    # and how far the overlap reaches to either side of it ("back", "ahead").
-    cuts: Column | None = None
+    # In order, as JSON values. Each cut holds the position of the first row of a block ("at"),
+    # and the positions to which the overlap reaches on either side of it ("back", "ahead").
+    cuts: tuple[dict, ...] = ()
+    position_type: str = ""
 
     @classmethod
     def plan(
@@ -72,124 +75,118 @@ class Blocks:
         order: Sequence[str],
         before: int = 0,
         after: int = 0,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> "Blocks":
         """Measure the groups of ``rows`` and cut those that exceed a fair share of one task.
 
         ``before`` and ``after`` say how many rows of its neighbours each block must be able to
-        see. Only the key and order columns are read.
+        see. To plan for the outcome of a costly row-by-row step, such as parsing, pass its input
+        as ``rows`` and the step as ``prepare``; it is then applied to the sample only.
         """
         spark = rows.sparkSession
         sizes = rows.groupBy(*keys).count()
         total, largest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
-        blocks = cls(tuple(keys), tuple(order), largest)
+        uncut = cls(prepare(rows), tuple(keys), tuple(order), largest)
         task_rows = max(UNCUT_GROUP_ROWS.get(spark), total // parallelism(spark))
         if largest <= task_rows:
-            return blocks
-        block_rows = max(task_rows // BLOCKS_PER_TASK, total // MAX_BLOCKS + 1, before, after)
-        return blocks._cut(rows, task_rows, block_rows, before, after)
+            return uncut
 
-    def _cut(
-        self, rows: DataFrame, task_rows: int, block_rows: int, before: int, after: int
-    ) -> "Blocks":
-        # Sampled rows are real rows: n steps in the sample span at least n rows of the table.
-        samples = max(MIN_SAMPLES_PER_BLOCK, SAMPLES_PER_OVERLAP_ROW * (before + after))
-        stride = min(samples, block_rows)
+        block_rows = max(task_rows // BLOCKS_PER_TASK, total // MAX_BLOCKS + 1, before, after)
+        wanted = max(MIN_SAMPLES_PER_BLOCK, SAMPLES_PER_OVERLAP_ROW * (before + after))
+        stride = min(wanted, block_rows)
         fraction = stride / block_rows
-        sample = rows.select(*self.keys, *self.order).sample(fraction, SEED)
+        sample = prepare(rows.sample(fraction, SEED)).select(*keys, *order)
+        candidates = uncut._candidate_cuts(sample, before, after)
+        chosen = candidates.where(
+            f"size > {task_rows * fraction / 2} AND rank > 1 AND (rank - 1) % {stride} = 0"
+        )
+        listed = chosen.agg(F.to_json(F.sort_array(F.collect_set("cut")), _EXACT_JSON)).first()[0]
+        position_type = sample.schema.simpleString()
+        return replace(uncut, cuts=tuple(json.loads(listed)), position_type=position_type)
+
+    def _candidate_cuts(self, sample: DataFrame, before: int, after: int) -> DataFrame:
         if self.keys:
             sample = sample.dropna(subset=list(self.keys))
         if before or after:
             sample = sample.distinct()
+        # Sampled rows are real rows: n steps in the sample span at least n rows of the table.
         group = Window.partitionBy(*self.keys).orderBy(*self.order)
-        whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         position = self.position
-        ranked = sample.select(
-            F.struct(
-                position.alias("at"),
-                F.lag(position, before).over(group).alias("back"),
-                F.lead(position, after).over(group).alias("ahead"),
-            ).alias("cut"),
-            F.row_number().over(group).alias("rank"),
-            F.count("*").over(whole_group).alias("size"),
-        )
-        chosen = ranked.where(
-            f"size > {task_rows * fraction / 2} AND rank > 1 AND (rank - 1) % {stride} = 0"
-            " AND cut.ahead IS NOT NULL"
+        cut = F.struct(
+            position.alias("at"),
+            F.lag(position, before).over(group).alias("back"),
+            F.lead(position, after).over(group).alias("ahead"),
         )
-        listed = F.sort_array(F.collect_set("cut"))
-        text, n_cuts = chosen.agg(F.to_json(listed, _EXACT_JSON), F.size(listed)).first()
-        cuts = F.from_json(F.lit(text), ArrayType(chosen.schema["cut"].dataType), _EXACT_JSON)
-        return replace(self, n_cuts=n_cuts, cuts=cuts)
+        return sample.select(
+            cut.alias("cut"),
+            F.row_number().over(group).alias("rank"),
+            F.count("*").over(whole(group)).alias("size"),
+        ).where("cut.ahead IS NOT NULL")
 
     @property
     def position(self) -> Column:
         """A row's place among all rows."""
-        return F.struct(*self.keys, *self.order)
+        return F.expr(f"struct({', '.join(self.keys + self.order)})")
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         """The rows of one block, in order."""
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's block: the number of cuts at or before it, found by binary search."""
-        if not self.n_cuts:
-            return rows.withColumn(BLOCK, F.lit(0))
-        steps = F.lit([1 << bit for bit in reversed(range(self.n_cuts.bit_length()))])
+        """Add each row's block: the number of cuts at or before it.
 
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self.cuts, passed + step - 1)["at"] <= self.position
-            return F.when(reached, passed + step).otherwise(passed)
-
-        return rows.withColumn(BLOCK, F.aggregate(steps, F.lit(0), advance))
+        This is a binary search with one projection per bit, so that it is compiled with the scan.
+        """
+        searched = rows.select("*", F.lit(0).alias(BLOCK), self.position.alias("_position"))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            pivots = self._positions("at", slice(2**bit - 1, None, 2 ** (bit + 1)))
+            passed = f"IF(get({pivots}, {BLOCK}) <= _position, 1, 0)"
+            searched = searched.withColumn(BLOCK, F.expr(f"2 * {BLOCK} + {passed}"))
+        return searched.drop("_position")
 
     def overlapping(self, rows: DataFrame) -> DataFrame:
         """Assign rows, and copy those near a cut into the block beyond it with ``OWN`` false."""
         assigned = self.assign(rows)
-        if not self.n_cuts:
+        if not self.cuts:
             return assigned.withColumn(OWN, F.lit(True))
-        home, position = F.col("_home"), self.position
-        needed_by = F.array(
-            home,
-            F.when(position >= F.get(self.cuts, home)["back"], home + 1),
-            F.when(position < F.get(self.cuts, home - 1)["ahead"], home - 1),
-        )
+        needed_by = f"""array(
+            _home,
+            IF(_position >= get({self._positions("back")}, _home), _home + 1, NULL),
+            IF(_position < get({self._positions("ahead")}, _home - 1), _home - 1, NULL))"""
         return (
             assigned.withColumnRenamed(BLOCK, "_home")
-            .withColumn(BLOCK, F.explode(needed_by))
-            .where(F.col(BLOCK).isNotNull())
-            .withColumn(OWN, F.col(BLOCK) == home)
-            .drop("_home")
+            .withColumn("_position", self.position)
+            .withColumn(BLOCK, F.explode(F.expr(needed_by)))
+            .where(f"{BLOCK} IS NOT NULL")
+            .withColumn(OWN, F.expr(f"{BLOCK} = _home"))
+            .drop("_home", "_position")
         )
 
     def in_cut_groups(self, rows: DataFrame) -> DataFrame:
         """The rows of those groups that have more than one block."""
         if not self.keys:
             return rows
-        groups = rows.sparkSession.range(1, numPartitions=1).select(F.inline(self.cuts["at"]))
-        return rows.join(F.broadcast(groups.select(*self.keys)), list(self.keys), "left_semi")
+        return rows.join(F.broadcast(self._cut_blocks().drop(BLOCK)), list(self.keys), "left_semi")
 
     def attach(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
         """Join a table with one row per block of a cut group, so at most two rows per cut."""
         return rows.join(F.broadcast(per_block), [*self.keys, BLOCK], "left")
 
-    def anywhere(self, rows: DataFrame, name: str, condition: Column) -> DataFrame:
-        """Add to assigned rows whether any row of their whole group meets ``condition``."""
-        whole = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        in_block = F.max(condition).over(whole)
-        if not self.n_cuts:
+    def any_known(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add to assigned rows whether a source column has a value anywhere in their group."""
+        in_block = F.count(column).over(whole(self.window)) > 0
+        if not self.cuts:
             return rows.withColumn(name, in_block)
-        per_block = self.in_cut_groups(rows).groupBy(*self.keys, BLOCK)
-        in_group = per_block.agg(F.max(condition).alias(name)).withColumn(
-            name, F.max(name).over(Window.partitionBy(*self.keys))
-        )
-        return self.attach(rows, in_group).withColumn(name, F.coalesce(name, in_block))
+        cut_groups = self.in_cut_groups(self.source).groupBy(*self.keys)
+        in_group = cut_groups.agg((F.count(column) > 0).alias(name))
+        flagged = rows.join(F.broadcast(in_group), list(self.keys), "left")
+        return flagged.withColumn(name, F.coalesce(name, in_block))
 
     def accumulate(self, rows: DataFrame, **values: Running) -> DataFrame:
         """Add running values to assigned rows, from which any overlap has been removed."""
-        window = self.window
-        within = {name: value.inclusive(value.column, window) for name, value in values.items()}
-        if not self.n_cuts:
+        within = {n: value.inclusive(value.column, self.window) for n, value in values.items()}
+        if not self.cuts:
             return rows.withColumns(within)
         entering = {f"_entering_{name}": value for name, value in values.items()}
         merged = {
@@ -199,25 +196,39 @@ class Blocks:
         attached = self.attach(rows.withColumns(within), self._entering(rows, entering))
         return attached.withColumns(merged).drop(*entering)
 
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Number the rows of each group from 1, as 64-bit integers."""
+        ones = self.assign(rows.withColumn(name, F.lit(1)))
+        return self.accumulate(ones, **{name: running_sum(name)}).selectExpr(*rows.columns, name)
+
     def _entering(self, rows: DataFrame, values: dict[str, Running]) -> DataFrame:
         columns = sorted({value.column for value in values.values()})
         filled = rows.where(" OR ".join(f"{column} IS NOT NULL" for column in columns))
-        # A block without any value still has to pass on what it receives.
-        every_block = (
-            rows.sparkSession.range(1, numPartitions=1)
-            .select(F.posexplode(self.cuts["at"]))
-            .selectExpr("col.*", f"explode(array(pos, pos + 1)) AS {BLOCK}")
-        )
         position = self.position
+        # A block without any value still has to pass on what it receives.
         summaries = (
             self.in_cut_groups(filled)
-            .unionByName(every_block.select(*self.keys, BLOCK), allowMissingColumns=True)
+            .unionByName(self._cut_blocks(), allowMissingColumns=True)
             .groupBy(*self.keys, BLOCK)
             .agg(*[v.summary(v.column, position).alias(name) for name, v in values.items()])
         )
         across = Window.partitionBy(*self.keys).orderBy(BLOCK)
         return summaries.withColumns({n: v.exclusive(n, across) for n, v in values.items()})
 
+    def _cut_blocks(self) -> DataFrame:
+        """The keys and numbers of the blocks on both sides of each cut."""
+        cuts = self.source.sparkSession.sql(f"SELECT posexplode({self._positions('at')})")
+        blocks = cuts.selectExpr("col.*", f"explode(array(pos, pos + 1)) AS {BLOCK}")
+        return blocks.select(*self.keys, BLOCK)
+
+    def _positions(self, field: str, which: slice = slice(None)) -> str:
+        return constant([cut[field] for cut in self.cuts[which]], f"ARRAY<{self.position_type}>")
+
+
+def whole(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows of a window's partition."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def accumulate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Running
@@ -225,12 +236,12 @@ def accumulate(
     """Add running values along ``order`` within each group of ``keys``, which may be empty."""
     blocks = Blocks.plan(rows, keys, order)
     added = [name for name in values if name not in rows.columns]
-    return blocks.accumulate(blocks.assign(rows), **values).select(*rows.columns, *added)
+    return blocks.accumulate(blocks.assign(rows), **values).selectExpr(*rows.columns, *added)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1, as 64-bit integers."""
-    return accumulate(rows.withColumn(name, F.lit(1)), keys, order, **{name: running_sum(name)})
+    return Blocks.plan(rows, keys, order).number(rows, name)
 
 
 def with_next_ids(rows: DataFrame, stored: DataFrame, name: str, order: Sequence[str]) -> DataFrame:

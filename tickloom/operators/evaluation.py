@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.asof import asof_join
 from tickloom.operators.blocks import accumulate, running_sum
-from tickloom.operators.features import move_labels
+from tickloom.operators.features import with_label
+from tickloom.operators.indicators import future_move, over_series
 from tickloom.sources.scratch import materialize
 
 CALIBRATION_BUCKETS = 10
@@ -13,7 +14,7 @@ CALIBRATION_BUCKETS = 10
 
 def judged_scores(scores: DataFrame, bars: DataFrame, params: DataFrame) -> DataFrame:
     """The valid scores with the ``label`` of the last bar at or before them, where that is known."""
-    moves = move_labels(bars, params).selectExpr(
+    moves = with_label(over_series(bars, future_move), params).selectExpr(
         "symbol", "ts AS bar_ts", "seq", "IF(future_move IS NULL, NULL, label) AS label"
     )
     valid = scores.where("p BETWEEN 0 AND 1").select("score_id", "symbol", "ts", "p")

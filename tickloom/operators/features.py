@@ -13,6 +13,7 @@ from tickloom.operators.anchor import (
     anchor_timeline,
     fill_anchor_gaps,
     nearest_anchor,
+    nearest_anchor_by_time,
     own_for_anchor,
     require_anchor,
 )
@@ -25,38 +26,51 @@ from tickloom.sources.scratch import materialize
 
 SERIES_COLUMNS = ("seq", "symbol", "ts", "close_price", "volume")
 
-_OWN_FEATURE_STEPS = (
-    indicators.ema_trend,
-    indicators.volume_ratio,
-    indicators.returns,
-    indicators.bollinger,
-    indicators.volatility_regime,
-)
+_NEXT = {"seq": "next_seq", "ts": "next_ts", "close_price": "next_close"}
 
 
-def move_labels(bars: DataFrame, params: DataFrame) -> DataFrame:
-    """Add ``future_move``, and ``label``: 1 if that reaches the symbol's threshold, else 0."""
-    return _labelled(over_series(bars, indicators.future_move), params)
+def with_label(moves: DataFrame, params: DataFrame) -> DataFrame:
+    """Add ``label``: 1 if ``future_move`` reaches the symbol's threshold, else 0."""
+    label = F.expr("IF(future_move >= move_threshold, 1, 0)")
+    attached = with_params(moves, params, "move_threshold")
+    return attached.withColumn("label", label).drop("move_threshold")
 
 
-def lagged_features(bars: DataFrame, params: DataFrame, anchor: str = ANCHOR) -> DataFrame:
-    """Each bar but a series' first, with its label and the features of the bar before it.
+def bar_features(bars: DataFrame, anchor: str = ANCHOR) -> DataFrame:
+    """Each bar with its own nine features, the next bar, and that bar's ``future_move``.
 
-    The lag keeps a bar's own close, from which its label is measured, out of its features.
+    Both :func:`training_rows` and :func:`current_rows` can be taken from the result.
     """
 
     def next_bar(rows: DataFrame, blocks: Blocks) -> DataFrame:
-        following = F.lead(F.struct("seq", "ts", "close_price")).over(blocks.window)
-        return rows.withColumns({"bar": following, "future_move": indicators.move_after(1, blocks)})
+        following = {ahead: F.lead(name).over(blocks.window) for name, ahead in _NEXT.items()}
+        return rows.withColumns({**following, "future_move": indicators.move_after(1, blocks)})
 
-    rows = _all_features(bars, anchor, next_bar).where("bar IS NOT NULL")
-    return _labelled(rows, params).selectExpr(
-        "bar.seq", "symbol", "bar.ts", "bar.close_price", *FEATURES, "label", "future_move"
+    matched, blocks = _with_anchor(bars, anchor)
+    steps = (*_framed(next_bar, _place), indicators.ema_trend)
+    return own_for_anchor(over_series(matched, *steps, blocks=blocks), anchor).selectExpr(
+        "symbol", "seq", "ts", "close_price", "place", *FEATURES, *_NEXT.values(), "future_move"
     )
 
 
-def training_set(
-    bars: DataFrame, params: DataFrame, anchor: str = ANCHOR, known_moves_only: bool = False
+def lagged_features(features: DataFrame, params: DataFrame) -> DataFrame:
+    """From :func:`bar_features`: each bar with its label and the features of the bar before it.
+
+    The lag keeps a bar's own close, from which its label is measured, out of its features.
+    """
+    return with_label(features.where("next_ts IS NOT NULL"), params).selectExpr(
+        "next_seq AS seq",
+        "symbol",
+        "next_ts AS ts",
+        "next_close AS close_price",
+        *FEATURES,
+        "label",
+        "future_move",
+    )
+
+
+def training_rows(
+    features: DataFrame, params: DataFrame, known_moves_only: bool = False
 ) -> DataFrame:
     """The rows of :func:`lagged_features` that have all nine features.
 
@@ -64,42 +78,28 @@ def training_set(
     ``known_moves_only`` leaves such rows out.
     """
     required = (*FEATURES, "future_move") if known_moves_only else FEATURES
-    return lagged_features(bars, params, anchor).dropna(subset=required).drop("future_move")
+    return lagged_features(features, params).dropna(subset=required).drop("future_move")
 
 
-def filled_features(bars: DataFrame, anchor: str = ANCHOR) -> DataFrame:
-    """Every bar's own features, each hole filled from before it or, failing that, from after it."""
+def training_set(bars: DataFrame, params: DataFrame, anchor: str = ANCHOR) -> DataFrame:
+    """The model's input. A flawless series of n bars gives n - 35 rows."""
+    return training_rows(bar_features(bars, anchor), params)
 
-    def fill(rows: DataFrame, blocks: Blocks) -> DataFrame:
-        looks = {f"_before_{name}": last_known(name) for name in FEATURES}
-        looks |= {f"_after_{name}": next_known(name) for name in FEATURES}
-        return blocks.accumulate(rows.where(OWN), **looks)
 
-    filled = [f"coalesce(_before_{name}, _after_{name}) AS {name}" for name in FEATURES]
-    return _all_features(bars, anchor, fill).selectExpr("seq", "symbol", "ts", *filled)
+def current_rows(features: DataFrame) -> DataFrame:
+    """From :func:`bar_features`: each symbol's last bar, and each feature's last known value."""
+    wanted = ["seq", "ts", "close_price", *(name for name in FEATURES if name in features.columns)]
+    newest = [f"max_by({name}, IF({name} IS NULL, NULL, place)) AS {name}" for name in wanted]
+    return features.groupBy("symbol").agg(*map(F.expr, newest))
 
 
 def latest_features(bars: DataFrame, anchor: str = ANCHOR) -> DataFrame:
-    """One row per symbol: its last bar, and the last known value of each feature, not lagged.
-
-    Series are reduced first, so only their last bars take part in the join with the anchor.
-    """
-
-    def number(rows: DataFrame, blocks: Blocks) -> DataFrame:
-        block_start = F.expr(f"shiftleft(BIGINT({BLOCK}), 32)")
-        return rows.withColumn("place", block_start + F.row_number().over(blocks.window))
-
+    """The :func:`current_rows` alone. Only the last bars take part in the join with the anchor."""
     require_anchor(bars, anchor)
     blocks = series_blocks(bars)
-    rows = over_series(bars, *_OWN_FEATURE_STEPS, number, blocks=blocks)
-    latest = rows.groupBy("symbol").agg(
-        *[
-            F.expr(f"max_by({name}, IF({name} IS NULL, NULL, place)) AS {name}")
-            for name in ("seq", "ts", "close_price", *OWN_FEATURES)
-        ]
-    )
-    current = with_current_anchor(latest, bars, anchor, blocks)
-    return current.select("symbol", "seq", "ts", "close_price", *FEATURES)
+    own = over_series(bars, *_framed(_place), indicators.ema_trend, blocks=blocks)
+    current = with_current_anchor(current_rows(own), bars, anchor, blocks)
+    return current.selectExpr("symbol", "seq", "ts", "close_price", *FEATURES)
 
 
 def with_current_anchor(
@@ -110,10 +110,26 @@ def with_current_anchor(
     return fill_anchor_gaps(matched, history, anchor).drop(*TIMELINE_ORDER)
 
 
+def filled_features(bars: DataFrame, anchor: str = ANCHOR) -> DataFrame:
+    """Every bar's own features, each hole filled from before it or, failing that, from after it."""
+    holed = [name for name in FEATURES if name != "trend"]
+
+    def fill(rows: DataFrame, blocks: Blocks) -> DataFrame:
+        looks = {f"_before_{name}": last_known(name) for name in holed}
+        looks |= {f"_after_{name}": next_known(name) for name in holed}
+        looked = blocks.accumulate(own_for_anchor(rows.where(OWN), anchor), **looks)
+        filled = {name: F.expr(f"coalesce(_before_{name}, _after_{name})") for name in holed}
+        return looked.withColumns(filled).drop(*looks)
+
+    matched, blocks = _with_anchor(bars, anchor)
+    rows = over_series(matched, *_framed(), fill, indicators.ema_trend, blocks=blocks)
+    return rows.selectExpr("seq", "symbol", "ts", *FEATURES)
+
+
 def features_at(scores: DataFrame, bars: DataFrame, anchor: str = ANCHOR) -> DataFrame:
     """Add to each score the features that were known at its time, and their bar's ``bar_seq``."""
     blocks = series_blocks(bars)
-    own = over_series(bars, *_OWN_FEATURE_STEPS, blocks=blocks).selectExpr(
+    own = over_series(bars, *_framed(), indicators.ema_trend, blocks=blocks).selectExpr(
         "symbol", "ts AS bar_ts", "seq AS bar_seq", *OWN_FEATURES
     )
     order = ("ts", "score_id")
@@ -122,16 +138,21 @@ def features_at(scores: DataFrame, bars: DataFrame, anchor: str = ANCHOR) -> Dat
     return explained.drop("bar_ts", *TIMELINE_ORDER)
 
 
-def _all_features(bars: DataFrame, anchor: str, last_step: Step) -> DataFrame:
-    # The anchor is joined first, while the rows that have to be shuffled are still narrow.
+def _framed(*others: Step) -> list[Step]:
+    """The steps with bounded frames, ordered so that Spark merges them into two window passes."""
+    first_pass = [indicators.volume_ratio, indicators.returns, *others, indicators.bollinger]
+    return [*first_pass, indicators.volatility_regime]
+
+
+def _with_anchor(bars: DataFrame, anchor: str) -> tuple[DataFrame, Blocks]:
+    # The anchor is joined first, while the rows are still narrow.
     require_anchor(bars, anchor)
     blocks = series_blocks(bars)
-    matched = nearest_anchor(bars.select(*SERIES_COLUMNS), anchor_timeline(bars, anchor, blocks))
-    steps = (*_OWN_FEATURE_STEPS, lambda rows, _: own_for_anchor(rows, anchor), last_step)
-    return over_series(matched, *steps, blocks=blocks)
+    matches = nearest_anchor_by_time(bars, anchor, blocks).drop("anchor_ts")
+    return bars.select(*SERIES_COLUMNS).join(matches, "ts", "left"), blocks
 
 
-def _labelled(rows: DataFrame, params: DataFrame) -> DataFrame:
-    label = F.expr("IF(future_move >= move_threshold, 1, 0)")
-    attached = with_params(rows, params, "move_threshold")
-    return attached.withColumn("label", label).drop("move_threshold")
+def _place(rows: DataFrame, blocks: Blocks) -> DataFrame:
+    """``place``: a number that rises along a series."""
+    block_start = F.expr(f"shiftleft(BIGINT({BLOCK}), 32)")
+    return rows.withColumn("place", block_start + F.row_number().over(blocks.window))

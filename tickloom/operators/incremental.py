@@ -16,6 +16,8 @@ from tickloom.schemas import SERIES_TAILS
 from tickloom.settings import OWN_FEATURES
 
 _BAR = ("symbol", "seq", "ts", "close_price", "volume")
+# The features that come from bounded frames, and can be missing.
+_FRAMED = tuple(name for name in OWN_FEATURES if name != "trend")
 
 
 def advance(tails: DataFrame, bars: DataFrame) -> DataFrame:
@@ -28,26 +30,26 @@ def advance(tails: DataFrame, bars: DataFrame) -> DataFrame:
     old = tails.select(*_BAR, F.struct(*state).alias("saved"))
     rows = old.unionByName(bars.select(*_BAR), allowMissingColumns=True)
     extended = over_series(
-        rows,
-        partial(indicators.ema_trend, start="coalesce(saved.ema, close_price)"),
+        rows.withColumn("first_ema", F.coalesce("saved.ema", "close_price")),
         indicators.measured_volume_ratio,
         indicators.returns,
         indicators.bollinger,
         indicators.volatility_regime,
         _carry_forward,
+        partial(indicators.ema_trend, start="first_ema"),
     )
     return extended.selectExpr(*SERIES_TAILS.names, "saved IS NULL AS is_new")
 
 
 def _carry_forward(rows: DataFrame, blocks: Blocks) -> DataFrame:
     # Old rows lack their own past here, so they keep what was computed when they had it.
-    restored = {name: f"IF(saved IS NULL, {name}, saved.{name})" for name in ("ema", *OWN_FEATURES)}
+    restored = {name: f"IF(saved IS NULL, {name}, saved.{name})" for name in _FRAMED}
     restored["has_volume"] = "coalesce(saved.has_volume, volume IS NOT NULL)"
     restored["_counted"] = "coalesce(saved.n_bars, 0)"
     restored["_added"] = "INT(saved IS NULL)"
     carried = blocks.accumulate(
         rows.where(OWN).withColumns({name: F.expr(value) for name, value in restored.items()}),
-        **{name: last_known(name) for name in OWN_FEATURES},
+        **{name: last_known(name) for name in _FRAMED},
         has_volume=running_max("has_volume"),
         _counted=running_max("_counted"),
         _added=running_sum("_added"),

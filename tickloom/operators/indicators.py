@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.blocks import BLOCK, OWN, Blocks
+from tickloom.operators.blocks import BLOCK, OWN, Blocks, whole
 
 SERIES_ORDER = ("ts", "seq")
 
@@ -37,14 +37,15 @@ _ALPHA = 2 / (EMA_SPAN + 1)
 _DECAY = 1 - _ALPHA
 # From this age on, the weight of a close in the average is exactly 0.0 in double precision.
 _EMA_HORIZON = math.ceil((math.log(math.ulp(0.0)) - math.log(2)) / math.log(_DECAY))
-_LAGS_PER_PASS = 12
+# Within a run of this many bars, weights span 1e-71 to 1e71.
+_RUN_BARS = 8192
 
 Step = Callable[[DataFrame, Blocks], DataFrame]
 
 
-def series_blocks(bars: DataFrame) -> Blocks:
+def series_blocks(bars: DataFrame, **options) -> Blocks:
     """Plan how to divide long series among tasks, with enough overlap for every indicator."""
-    return Blocks.plan(bars, ["symbol"], SERIES_ORDER, LOOK_BACK, LOOK_AHEAD)
+    return Blocks.plan(bars, ["symbol"], SERIES_ORDER, LOOK_BACK, LOOK_AHEAD, **options)
 
 
 def over_series(bars: DataFrame, *steps: Step, blocks: Blocks | None = None) -> DataFrame:
@@ -101,7 +102,7 @@ def measured_volume_ratio(rows: DataFrame, blocks: Blocks) -> DataFrame:
 
 def volume_ratio(rows: DataFrame, blocks: Blocks) -> DataFrame:
     """:func:`measured_volume_ratio`, but 1.0 throughout a series that never has a volume."""
-    flagged = blocks.anywhere(rows, "has_volume", F.isnotnull("volume"))
+    flagged = blocks.any_known(rows, "volume", "has_volume")
     return neutral_without_volume(measured_volume_ratio(flagged, blocks))
 
 
@@ -127,50 +128,61 @@ def move_after(offset: int, blocks: Blocks) -> Column:
 def ema_trend(rows: DataFrame, blocks: Blocks, start: str = "close_price") -> DataFrame:
     """``ema``, the recursive exponential average, and ``trend``: 1 if the close lies above it.
 
-    On the first bar of a series the average equals the SQL expression ``start``. A window cannot
-    read its own output, so the recursion is unrolled: the average is the decayed sum of the
-    block's closes, plus what is left of the value with which the block was entered.
+    On the first bar of a series the average equals the column ``start``. A window cannot read its
+    own output, so the recursion is unrolled: the average is the decayed sum of the block's closes,
+    plus what is left of the value with which the block was entered. Rows end up sorted in another
+    way, so this step is cheapest as the last one.
     """
-    head_start = f"({start}) - {_ALPHA}D * close_price"
-    if blocks.n_cuts:
-        rows = blocks.attach(rows, _ema_entering_blocks(rows, blocks, head_start))
-        head_start = f"coalesce({_DECAY}D * _entering, {head_start})"
     so_far = blocks.window.rowsBetween(Window.unboundedPreceding, 0)
-    age = F.count_if(OWN).over(so_far) - 1
-    rows = rows.withColumns(
+    first_start, first_close = (F.first(name).over(so_far) for name in (start, "close_price"))
+    counted = rows.withColumns(
+        {"_n_own": F.count_if(OWN).over(so_far), "_head_start": first_start - _ALPHA * first_close}
+    )
+    summed = _with_decayed_sum(counted, blocks)
+    if blocks.cuts:
+        summed = blocks.attach(summed, _ema_entering_blocks(blocks, start)).withColumn(
+            "_head_start", F.expr(f"coalesce({_DECAY}D * _entering, _head_start)")
+        )
+    ema = f"{_ALPHA}D * _decayed + _head_start * pow({_DECAY}D, _n_own - 1) AS ema"
+    trend = f"INT(close_price - ema > {TREND_TOLERANCE} * abs(ema)) AS trend"
+    return summed.selectExpr(*rows.columns, ema).selectExpr("*", trend)
+
+
+def _with_decayed_sum(rows: DataFrame, blocks: Blocks) -> DataFrame:
+    """``_decayed``: the block's own closes so far, each weighted by ``_DECAY`` to its age.
+
+    That is a running sum under growing weights, divided by the current weight. To keep them finite,
+    the weights restart in each run of bars. Runs are counted from the block's end, so a run that
+    has predecessors is complete, and its rows can bring along all closes of those by simple lags.
+    """
+    window = blocks.window
+    lags = range(_RUN_BARS, _EMA_HORIZON + _RUN_BARS, _RUN_BARS)
+    lagged = rows.withColumns(
         {
-            "_inherited": F.first(F.expr(head_start)).over(so_far) * F.pow(_DECAY, age),
-            "_decayed": F.expr(f"IF({OWN}, {_ALPHA}D * close_price, 0D)"),
+            "_to_end": F.count("*").over(whole(window)) - F.row_number().over(window),
+            **{f"_lag_{lag}": F.lag("close_price", lag).over(window) for lag in lags},
         }
     )
-    return (
-        _decayed_sum(rows, "_decayed", blocks)
-        .withColumn("ema", F.expr("_decayed + _inherited"))
-        .withColumn("trend", F.expr(f"INT(close_price - ema > {TREND_TOLERANCE} * abs(ema))"))
-        .drop("_decayed", "_inherited", "_entering")
+    older = [f"IF(_n_own > {n}, {_DECAY ** (n - _RUN_BARS)}D * _lag_{n}, 0D)" for n in lags]
+    run = f"PARTITION BY symbol, {BLOCK}, _to_end DIV {_RUN_BARS} ORDER BY _to_end DESC"
+    return lagged.selectExpr(
+        *rows.columns,
+        "_to_end",
+        f"pow({_DECAY}D, _to_end % {_RUN_BARS} - {_RUN_BARS // 2}) AS _weight",
+        f"{' + '.join(older)} AS _older",
+    ).selectExpr(
+        *rows.columns,
+        f"""sum(IF({OWN}, _weight * close_price, 0D)) OVER ({run} ROWS UNBOUNDED PRECEDING) / _weight
+            + {_DECAY**_RUN_BARS}D / _weight * sum(_weight * _older)
+              OVER ({run} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _decayed""",
     )
 
 
-def _decayed_sum(rows: DataFrame, column: str, blocks: Blocks) -> DataFrame:
-    """Replace each value by the sum of it and all earlier ones, weighted by ``_DECAY ** age``.
-
-    This is a parallel prefix scan (Hillis and Steele, 1986). Each pass adds up twelve partial sums
-    and so reaches twelve times as far back, until no weight is left that a double can hold.
-    """
-    over = f"OVER (PARTITION BY symbol, {BLOCK} ORDER BY {', '.join(blocks.order)})"
-    reach = 1
-    while reach < _EMA_HORIZON:
-        ages = range(reach, min(reach * _LAGS_PER_PASS, _EMA_HORIZON), reach)
-        earlier = [f"{_DECAY**age}D * lag({column}, {age}, 0D) {over}" for age in ages]
-        rows = rows.withColumn(column, F.expr(" + ".join([column, *earlier])))
-        reach *= _LAGS_PER_PASS
-    return rows
-
-
-def _ema_entering_blocks(rows: DataFrame, blocks: Blocks, head_start: str) -> DataFrame:
-    """The average just before each block of a cut series; null for a series' first block."""
+def _ema_entering_blocks(blocks: Blocks, start: str) -> DataFrame:
+    """The average just before each block of a cut series, other than its first block."""
+    head_start = f"{start} - {_ALPHA}D * close_price"
     newest_first = Window.partitionBy("symbol", BLOCK).orderBy(*map(F.desc, blocks.order))
-    aged = blocks.in_cut_groups(rows.where(OWN)).withColumn(
+    aged = blocks.assign(blocks.in_cut_groups(blocks.source)).withColumn(
         "_age", F.row_number().over(newest_first) - 1
     )
     summaries = aged.groupBy("symbol", BLOCK).agg(

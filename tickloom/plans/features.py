@@ -15,8 +15,10 @@ DRIFT_PERIOD = timedelta(days=7)
 _BAR = ("seq", "symbol", "ts")
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_bars(read_input(spark, data_dir, "price_bars"))
+def _indicator(spark: SparkSession, data_dir: str, *steps: indicators.Step) -> DataFrame:
+    raw = read_input(spark, data_dir, "price_bars")
+    blocks = indicators.series_blocks(raw, prepare=clean_bars)
+    return indicators.over_series(clean_bars(raw), *steps, blocks=blocks)
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,52 +27,54 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's return over 1, 3 and 12 bars."""
-    rows = indicators.over_series(_clean(spark, data_dir), indicators.returns)
+    rows = _indicator(spark, data_dir, indicators.returns)
     return rows.select(*_BAR, "ret_1", "ret_3", "ret_12")
 
 
 def ema_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50-bar exponential average over the whole series, and whether the close is above it."""
-    rows = indicators.over_series(_clean(spark, data_dir), indicators.ema_trend)
+    rows = _indicator(spark, data_dir, indicators.ema_trend)
     return rows.select(*_BAR, "ema", "trend")
 
 
 def bollinger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12-bar mean and deviation, the bands around them and the close's place between these."""
-    rows = indicators.over_series(_clean(spark, data_dir), indicators.bollinger)
+    rows = _indicator(spark, data_dir, indicators.bollinger)
     return rows.select(*_BAR, "mean_12", "std_12", "bb_upper", "bb_lower", "bb_position")
 
 
 def volatility_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The width of the bands, and its ratio to its own 24-bar mean."""
-    steps = (indicators.bollinger, indicators.volatility_regime)
-    rows = indicators.over_series(_clean(spark, data_dir), *steps)
+    rows = _indicator(spark, data_dir, indicators.bollinger, indicators.volatility_regime)
     return rows.select(*_BAR, "bandwidth", "vol_regime")
 
 
 def volume_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's volume relative to its 12-bar mean."""
-    rows = indicators.over_series(_clean(spark, data_dir), indicators.volume_ratio)
+    rows = _indicator(spark, data_dir, indicators.volume_ratio)
     return rows.select(*_BAR, "volume_ratio")
 
 
 def anchor_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anchor's absolute returns over 1 and 3 bars."""
-    return anchor.anchor_volatility(_clean(spark, data_dir)).select("seq", "ts", *ANCHOR_FEATURES)
+    raw = read_input(spark, data_dir, "price_bars").where(F.col("symbol") == ANCHOR)
+    blocks = indicators.series_blocks(raw, prepare=clean_bars)
+    rows = anchor.anchor_volatility(clean_bars(raw), blocks=blocks)
+    return rows.select("seq", "ts", *ANCHOR_FEATURES)
 
 
 def asof_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each other symbol's bars with the volatility of the anchor bar nearest in time."""
     series = _series(spark, data_dir)
     others = series.where(F.col("symbol") != ANCHOR)
-    matched = anchor.nearest_anchor(others, anchor.anchor_timeline(series))
+    matched = others.join(anchor.nearest_anchor_by_time(series), "ts", "left")
     return matched.select(*_BAR, "anchor_ts", *ANCHOR_FEATURES)
 
 
 def move_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's move over the next three bars, and whether that counts as large."""
-    params = read_input(spark, data_dir, "symbol_params")
-    labelled = features.move_labels(_clean(spark, data_dir), params)
+    moves = _indicator(spark, data_dir, indicators.future_move)
+    labelled = features.with_label(moves, read_input(spark, data_dir, "symbol_params"))
     return labelled.select(*_BAR, "future_move", "label")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.jobs import history
 from tickloom.jobs.workspace import Workspace
 from tickloom.operators import bars, profiles, ticks
-from tickloom.operators.blocks import number_rows
+from tickloom.operators.blocks import Blocks
 from tickloom.operators.frames import last_per
 from tickloom.operators.indicators import SERIES_ORDER
 from tickloom.schemas import BAR_VALUES
@@ -32,7 +32,9 @@ def _stored_values(workspace: Workspace) -> DataFrame:
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bars that have a time and a close, numbered along each series."""
-    numbered = number_rows(_clean(spark, data_dir), ["symbol"], SERIES_ORDER, "row_no")
+    raw = read_input(spark, data_dir, "price_bars")
+    blocks = Blocks.plan(raw, ["symbol"], SERIES_ORDER, prepare=bars.clean_bars)
+    numbered = blocks.number(bars.clean_bars(raw), "row_no")
     return numbered.select("seq", "symbol", "ts", "row_no", *BAR_VALUES)
 
 

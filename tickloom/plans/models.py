@@ -11,7 +11,7 @@ from tickloom.jobs.workspace import Workspace
 from tickloom.models import linear, training, validation
 from tickloom.models.scoring import score
 from tickloom.operators.bars import parsed_series
-from tickloom.operators.features import latest_features
+from tickloom.operators.features import bar_features, current_rows
 from tickloom.plans.features import training_set
 from tickloom.reporting import report
 from tickloom.settings import BATCH_CLOCK
@@ -60,14 +60,14 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the models, load them anew, and show per symbol that they score as before."""
-    series = parsed_series(read_input(spark, data_dir, "price_bars"))
+    features = materialize(bar_features(parsed_series(read_input(spark, data_dir, "price_bars"))))
     params = read_input(spark, data_dir, "symbol_params")
     workspace = Workspace.fresh(spark, "model-store")
-    fitted = materialize(market.fit_models(series, params))
+    fitted = materialize(market.fit_models(features, params))
     workspace.models.publish(fitted)
 
     reopened = Workspace(spark, workspace.root).models
-    before = materialize(score(latest_features(series), fitted, into="p_saved"))
+    before = materialize(score(current_rows(features), fitted, into="p_saved"))
     scored = materialize(score(before, reopened.read(), into="p_loaded"))
     states = scored.join(params.select("symbol"), "symbol", "full").select(
         "symbol",
@@ -111,8 +111,7 @@ def scan_signals(spark: SparkSession, data_dir: str, as_of: datetime = BATCH_CLO
     series = parsed_series(read_input(spark, data_dir, "price_bars"))
     params = read_input(spark, data_dir, "symbol_params")
     workspace = Workspace.fresh(spark, "scan")
-    market.train(workspace, series, params)
-    return market.scan(workspace, series, params, market.run_tag(as_of))
+    return market.train_and_scan(workspace, series, params, market.run_tag(as_of))
 
 
 def sync_train_scan(spark: SparkSession, data_dir: str, as_of: datetime = BATCH_CLOCK) -> DataFrame:

@@ -85,7 +85,7 @@ def read_exported_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Read back a folder that :func:`write_csv_bars` wrote."""
     values = ", ".join(f"{name} DOUBLE" for name in BAR_VALUES)
     rows = spark.read.schema(f"ts STRING, {values}, symbol STRING").csv(folder, header=True)
-    return rows.select("symbol", parse_bar_time("ts").alias("ts"), *BAR_VALUES)
+    return rows.select("symbol", parse_bar_time("ts").alias("ts"), *BAR_VALUES).fillna("")
 
 
 def _cells(line: str) -> Column:

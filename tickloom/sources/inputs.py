@@ -3,6 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import INPUTS
+from tickloom.sources.files import Folder
+
+
+def has_input(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether the data folder holds the table."""
+    return bool(Folder(spark, data_dir).glob(f"{table}.parquet"))
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.operators.frames import last_per
 from tickloom.schemas import STRING, schema
+from tickloom.session import parallelism
 from tickloom.sources.files import Folder, escape_glob
 
 # Ways to divide a table: folder names, and the SQL that gives their values.
@@ -54,6 +55,8 @@ class Commit(NamedTuple):
 class Table:
     """A table at ``path``, divided by ``partition_by``, with each file sorted by ``sort_by``.
 
+    ``bounded_partitions`` promises that no partition can outgrow a task, which speeds up writes.
+
     The methods that change the table return the rows they committed, as read back. If their tag
     has been committed before, they write nothing and return the rows of that earlier commit.
     """
@@ -65,12 +68,14 @@ class Table:
         columns: StructType,
         partition_by: Mapping[str, str] | None = None,
         sort_by: Sequence[str] = (),
+        bounded_partitions: bool = False,
     ):
         self.spark = spark
         self.schema = columns
         self._folder = Folder(spark, path)
         self._partition_by = dict(partition_by or {})
         self._sort_by = tuple(sort_by)
+        self._bounded_partitions = bounded_partitions
 
     def commits(self) -> list[Commit]:
         """All finished changes, oldest first."""
@@ -93,6 +98,15 @@ class Table:
         """
         return self._scan(self._current_folders()).where(partitions).selectExpr(*self.schema.names)
 
+    def last_added(self) -> DataFrame:
+        """The rows of the newest append or full rewrite that has any; they hold the newest ids."""
+        for commit in reversed(self.commits()):
+            if commit.kind != _REPLACE_PARTITIONS:
+                rows = self._rows([commit.folder])
+                if commit.kind == _REPLACE or not rows.isEmpty():
+                    return rows
+        return self._rows([])
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of just those partitions into which ``rows`` would be written."""
         if not self._partition_by:
@@ -155,8 +169,11 @@ class Table:
         typed = rows.selectExpr(*[f"{value} AS {name}" for name, value in values.items()])
         if not self._partition_by:
             return typed
-        # Rebalancing gathers small partitions into one file each and splits large ones over tasks.
-        balanced = typed.hint("rebalance", *self._partition_by)
+        if self._bounded_partitions:
+            balanced = typed.repartition(parallelism(self.spark), *self._partition_by)
+        else:
+            # This gathers small partitions into one file each and splits large ones over tasks.
+            balanced = typed.hint("rebalance", *self._partition_by)
         return balanced.sortWithinPartitions(*self._partition_by, *self._sort_by)
 
     def _current_folders(self) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import time_literal
 from tickloom.jobs.history import whole_history
-from tickloom.jobs.market import record_scan, scan, train
+from tickloom.jobs.market import record_scan, scan, train_and_scan
 from tickloom.jobs.news import announce_news
 from tickloom.jobs.workspace import Workspace
 from tickloom.models.scoring import signals_from_features
@@ -114,8 +114,9 @@ class MarketLoop(StreamJob):
         announce_news(workspace, workspace.news.read(), tag=news_tag)
         history = whole_history(workspace)
         if retrain:
-            train(workspace, history, self.params, settings=self.settings, tag=tag)
-        scan(workspace, history, self.params, tag)
+            train_and_scan(workspace, history, self.params, tag, self.settings)
+        else:
+            scan(workspace, history, self.params, tag)
 
 
 def _newest(rows: DataFrame) -> datetime | None:
