@@ -158,7 +158,7 @@ def signal_log(rng: random.Random) -> list[tuple]:
         levels = [rng.choice([price * f] * 20 + [None, INF]) for f in (1 + reach, 1 - 0.4 * reach)]
         probability = rng.choice([None, NAN, 0.0, 50.99, 51.0, 51.01, 77.25])
         symbol = rng.choice(["BTC"] * 6 + [*SERIES, "UNKNOWN"])
-        created = before(rng.randrange(1, 150) * 3) + timedelta(microseconds=rng.choice([0, 999999]))
+        created = before(rng.randrange(1, 150) * 3).replace(microsecond=rng.choice([0, 999999]))
         rows.append((symbol, price, probability, rng.choice(STATUSES), *levels, created))
     rows += [(name, 100.0, 60.0, "LONG", 103.0, 97.0, BATCH_CLOCK) for name in ("ETH", "007")]
     rows += [("ODD", 1.0, 60.0, "LONG", 1.5, 0.5, datetime(2023, 3, 12, 2, 15))]
@@ -168,10 +168,11 @@ def signal_log(rng: random.Random) -> list[tuple]:
 def news_polls(rng: random.Random) -> list[tuple]:
     times = ["2024-01-30T07:00:00Z", "2023-03-12T02:30:00Z", "2024-02-30T07:00:00Z", None, 5]
     times += ["2024-01-30T07:00:00.1Z", "2024-01-30T07:00:00+00:00", "2024-01-30T24:00:00Z"]
+    sources = [{"id": 1, "name": "Wire"}] * 8 + [{"name": True}, None, "x", [1]]
 
     def article() -> object:
         whole = {
-            "source": rng.choice([{"id": 1, "name": "Wire"}] * 8 + [{"name": True}, None, "x", [1]]),
+            "source": rng.choice(sources),
             "title": rng.choice([*TEXTS[:-1], None, 12, f"eth ETF good {rng.randrange(40)}"] * 2),
             "description": rng.choice([*TEXTS, None]),
             "url": rng.choice(["https://a.example/1", None, 1.5]),
@@ -215,7 +216,8 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     log = signal_log(rng)
     sent = [(BATCH_CLOCK, "signal", row[0], None) for row in rng.choices(log, k=80)]
-    sent += [(BATCH_CLOCK, "news", log[0][0], title) for title in (None, "Part 1", "Part 1", "écho")]
+    titles = (None, "Part 1", "Part 1", "écho")
+    sent += [(BATCH_CLOCK, "news", log[0][0], title) for title in titles]
     return {
         "symbol_params": PARAMS,
         "price_bars": price_bars(rng),

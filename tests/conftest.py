@@ -64,17 +64,17 @@ def workspace(spark, tmp_path) -> Workspace:
 @pytest.fixture
 def failing_commit(monkeypatch):
     """A context in which writes to one table fail after their files, but before their marker."""
-    create_marker = Folder.create_marker
+    create = Folder.create
 
     @contextmanager
     def failing(table: str):
-        def create_or_fail(folder: Folder, name: str) -> None:
-            if f"/workspace/{table}" in folder.path:
+        def create_or_fail(folder: Folder, name: str, text: str = "") -> None:
+            if f"/workspace/{table}" in folder.path and name.startswith("_commits/"):
                 raise OSError("power cut")
-            create_marker(folder, name)
+            create(folder, name, text)
 
         with monkeypatch.context() as patch:
-            patch.setattr(Folder, "create_marker", create_or_fail)
+            patch.setattr(Folder, "create", create_or_fail)
             yield
 
     return failing

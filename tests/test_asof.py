@@ -33,10 +33,11 @@ def test_matches_equal_brute_force(spark, tiny_limits, direction, by):
     joined = asof_join(
         frame(spark, left, LEFT), other if by else other.drop("key"), *ORDERS, by, direction
     )
-    wanted = [
-        brute_force(ts, [(r[2], r[0]) for r in right if r[2] and (not by or r[1] == key)], direction)
-        for _, key, ts in left
-    ]
+
+    def candidates(key):
+        return [(ts, id_) for id_, own_key, ts, _ in right if ts and (not by or own_key == key)]
+
+    wanted = [brute_force(ts, candidates(key), direction) for _, key, ts in left]
     assert column(joined, "match_id", "id") == wanted
 
 

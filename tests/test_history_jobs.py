@@ -20,9 +20,8 @@ def test_a_history_turns_stale_after_exactly_two_hours(spark):
 
 
 def test_sync_rewrites_only_what_it_must_and_can_be_repeated(spark, workspace, awkward_dir, caplog):
-    raw, feed, params = (
-        read_input(spark, awkward_dir, name) for name in ("price_bars", "feed_bars", "symbol_params")
-    )
+    tables = ("price_bars", "feed_bars", "symbol_params")
+    raw, feed, params = (read_input(spark, awkward_dir, table) for table in tables)
     history.seed_history(workspace, raw)
     current = {path for path in workspace.history.read().inputFiles() if "symbol=BTC" in path}
     for _ in range(2):

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.support import assert_same_rows, column, expected, frame, hour, limits, records
@@ -66,7 +67,8 @@ def test_one_split_is_the_best_of_all_possible_ones():
     sides = [x[:, feature] > value for feature in range(3) for value in range(7)]
     right = max(sides, key=lambda side: merit(side) + merit(~side))
     margin = np.where(right, step(right), step(~right))
-    assert Forest.from_record(forest.to_record()).probability(x) == approx(1 / (1 + np.exp(-margin)))
+    reloaded = Forest.from_record(forest.to_record())
+    assert reloaded.probability(x) == approx(1 / (1 + np.exp(-margin)))
 
 
 def test_the_split_is_exact_spread_out_and_independent_of_layout(spark, rows):
@@ -111,7 +113,7 @@ def test_a_planted_pattern_is_learned_and_the_stated_loss_is_real(spark, rows, t
 
 def test_models_do_not_depend_on_held_out_rows_or_row_order(rows):
     split = materialize(training.stratified_split(rows))
-    spoiled = split.selectExpr("* EXCEPT (ret_1)", "IF(held_out, 99, ret_1) AS ret_1").repartition(3)
+    spoiled = split.withColumn("ret_1", F.expr("IF(held_out, 99, ret_1)")).repartition(3)
     first, second = (training.train_models(side, FEW_TREES) for side in (split, spoiled))
     assert column(first, "forest", "symbol") == column(second, "forest", "symbol")
 
@@ -135,7 +137,7 @@ def test_walk_forward_never_sees_the_future(spark, rows):
     assert honest.has_model.equals(honest.symbol == "BIG")
 
     # Flip every label that the model of fold 2 must not know.
-    flipped = scores(rows.selectExpr("* EXCEPT (label)", "IF(seq < 10599, label, 1 - label) AS label"))
+    flipped = scores(rows.withColumn("label", F.expr("IF(seq < 10599, label, 1 - label)")))
     assert flipped.query("fold <= 2").p.equals(honest.query("fold <= 2").p)
     assert not flipped.query("fold == 3").p.equals(honest.query("fold == 3").p)
 
@@ -207,7 +209,8 @@ def test_later_rows_of_the_sample_are_ranked_better_than_chance(spark, sample_di
 def test_the_learned_labeller_beats_the_most_common_label(spark, sample_dir):
     found = sentiment_classifier(spark, sample_dir).toPandas()
     for label, group in found.groupby("label", dropna=False):
-        assert group.held_out.sum() == (0 if pd.isna(label) else math.floor(0.25 * len(group) + 0.5))
+        quota = 0 if pd.isna(label) else math.floor(0.25 * len(group) + 0.5)
+        assert group.held_out.sum() == quota
     held = found.query("held_out")
     most_common = max(Counter(held.label).values()) / len(held)
     assert (held.predicted == held.label).mean() > most_common + 0.1

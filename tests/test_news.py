@@ -46,8 +46,8 @@ def test_ingestion_stores_each_new_title_once(workspace, inputs, awkward_dir, tm
     assert added["news_id"][0].as_py() > max(stored_ids)
     assert "Polls with an unreadable body" in caplog.text
 
-    as_stored = records(added.select(INPUTS["market_news"].names))
-    folder = write_tables(tmp_path, {"market_news": as_stored, "sentiment_lexicon": awkward.LEXICON})
+    stored = records(added.select(INPUTS["market_news"].names))
+    folder = write_tables(tmp_path, {"market_news": stored, "sentiment_lexicon": awkward.LEXICON})
     labels = ["news_id", "sentiment"]
     assert_same_rows(added.select(labels), expected("sentiment_scores", folder).select(labels))
 

@@ -18,7 +18,8 @@ BARS = "seq BIGINT, symbol STRING, ts TIMESTAMP_NTZ, high_price DOUBLE, low_pric
 def test_the_unrounded_score_decides(spark):
     chances = [("BTC", 0.51), ("BTC", 0.50999), ("ETH", 0.51), ("ETH", 0.52), ("BTC", None)]
     rows = [(n, symbol, hour(0), 100.0, p) for n, (symbol, p) in enumerate(chances)]
-    decided = signals.decide(frame(spark, rows, "model_scores"), frame(spark, PARAMS, "symbol_params"))
+    params = frame(spark, PARAMS, "symbol_params")
+    decided = signals.decide(frame(spark, rows, "model_scores"), params)
     assert list(map(tuple, decided.orderBy("score_id").select(*signals.DECISION).collect())) == [
         (51.0, "LONG", approx(103), approx(98.8)),
         (51.0, "Wait & See", None, None),
@@ -31,13 +32,14 @@ def test_the_unrounded_score_decides(spark):
 def test_a_signal_that_turns_to_waiting_loses_its_levels(spark, workspace):
     old = (1, "BTC", 100.0, 60.0, "LONG", 103.0, 98.8, hour(-1))
     newest = (2, "BTC", 100.0, 60.0, "LONG", 103.0, 98.8, hour(1))
+    waiting = (2, "BTC", 100.0, 20.0, "Wait & See", None, None, hour(1))
     jobs.seed_signal_log(workspace, frame(spark, [old, newest], "signal_log"))
     last_month = {path for path in workspace.signal_log.read().inputFiles() if "2023-12" in path}
     scores = frame(spark, [(1, "BTC", hour(2), 5.0, 0.2)], "model_scores")
     for _ in range(2):
         jobs.refresh_signals(workspace, scores, frame(spark, PARAMS, "symbol_params"))
         log = workspace.signal_log.read().drop("score_id")
-        assert sorted(log.collect()) == [old, (*newest[:3], 20.0, "Wait & See", None, None, hour(1))]
+        assert sorted(log.collect()) == [old, waiting]
     assert last_month < set(log.inputFiles())
 
 
@@ -57,7 +59,8 @@ def test_a_second_run_queues_nothing(spark, workspace, awkward_dir):
 
 def test_a_bar_that_reaches_both_levels_is_a_loss(spark):
     log = [(n, "BTC", 100.0, 60.0, "LONG", 110.0, 95.0, hour(n)) for n in range(3)]
-    ranges = [(0, "BTC", hour(0), 120, 99), (1, "BTC", hour(1), 110, 95), (2, "BTC", hour(2), 110, 96)]
+    extremes = [(120, 99), (110, 95), (110, 96)]
+    ranges = [(n, "BTC", hour(n), high, low) for n, (high, low) in enumerate(extremes)]
     bars = frame(spark, ranges, BARS).selectExpr("*", "100D AS close_price")
     outcomes = trades.signal_outcomes(frame(spark, log, "signal_log"), bars).orderBy("signal_id")
     assert [(row.outcome, row.exit_ts, row.trade_return) for row in outcomes.collect()] == [
@@ -82,7 +85,8 @@ def test_chains_are_followed_through_and_over_many_segments(spark, tiny_limits):
             wanted.append((key, position))
             position = successors[key, position]
     rows = [(*node, successor) for node, successor in successors.items()]
-    found = follow_chains(frame(spark, rows, "key STRING, position BIGINT, successor BIGINT"), "key")
+    pointers = frame(spark, rows, "key STRING, position BIGINT, successor BIGINT")
+    found = follow_chains(pointers, "key")
     assert sorted((row["key"], row["position"]) for row in records(found)) == wanted
 
 

@@ -57,7 +57,7 @@ def test_distinct_titles(spark, sample_dir):
     assert len(found) == len(titles)
     for row in found:
         source, day = row["source_name"], row["poll_date"]
-        so_far = {t for (s, d), listed in titles.items() if s == source and d <= day for t in listed}
+        so_far = {t for (s, d), seen in titles.items() if s == source and d <= day for t in seen}
         assert row["n_articles"] == len(titles[source, day])
         assert row["titles_day"] == approx(len(set(titles[source, day])), rel=0.05, abs=2)
         assert row["titles_so_far"] == approx(len(so_far), rel=0.05, abs=2)

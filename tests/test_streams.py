@@ -73,6 +73,20 @@ def assert_each_long_alerted_once(workspace):
     assert alerted == sorted(row["signal_id"] for row in log if row["status"] == "LONG") != []
 
 
+def forests_of(models):
+    return {m["symbol"]: Forest.from_record(m["forest"]) for m in records(models) if m["forest"]}
+
+
+def assert_scored(scans, forests, data_dir):
+    """Each score is its model's for the latest features of the given history, or else 0."""
+    known = {row["symbol"]: row for row in records(expected("latest_features", data_dir))}
+    for scan in scans:
+        forest = forests.get(scan["symbol"])
+        x = np.array([[known[scan["symbol"]][name] for name in FEATURES]], dtype=float)
+        assert scan["has_model"] == bool(forest)
+        assert scan["p"] == (approx(forest.probability(x)[0]) if forest else 0), scan
+
+
 def history_until(folder, stored_bars, live_bars, until):
     """Input tables whose raw history holds the stored and the live bars up to a time."""
     bars = stored_bars + [bar | {"seq": 2**60 + n} for n, bar in enumerate(live_bars)]
@@ -102,7 +116,11 @@ def test_feed_upserts(workspace, deliver, given, awkward_dir):
     assert_stated(workspace.revised_history.read(), "upsert_bars", awkward_dir)
 
 
-def test_features_continue_from_tails_and_absorb_late_bars(workspace, deliver, awkward_dir):
+def test_features_continue_from_tails_and_absorb_late_bars(
+    workspace, deliver, awkward_dir, monkeypatch
+):
+    # With these tails, the late anchor bars fall within theirs and the others before theirs.
+    monkeypatch.setattr("tickloom.streaming.features.TAIL_BARS", 50)
     in_order = sorted(TABLES["price_bars"], key=lambda row: ((row[2] or "")[:19], row[0]))
     late = [row for row in in_order if row[1] == "ETH"][-50:-48]
     late += [row for row in in_order if row[1] == "BTC"][-8:-4]
@@ -132,7 +150,7 @@ def test_each_cycle_is_scored_with_what_was_known_at_its_end(
     seed_history(workspace, given("price_bars"))
     params = given("symbol_params")
     models = market.train(workspace, workspace.history.read(), params, settings=FEW_TREES)
-    forests = {m["symbol"]: Forest.from_record(m["forest"]) for m in records(models) if m["forest"]}
+    forests = forests_of(models)
     as_received = sorted(TABLES["price_ticks"], key=lambda tick: tick[-1])
     deliver(CycleSignals(workspace, params), "price_ticks", cut(as_received, 0.45), "series_tails")
 
@@ -143,16 +161,11 @@ def test_each_cycle_is_scored_with_what_was_known_at_its_end(
     )
     assert workspace.signal_log.read().count() == len(scans)
     assert_each_long_alerted_once(workspace)
-    assert all(s["p"] == 0 and not s["has_model"] for s in scans if s["symbol"] not in forests)
 
     stored_bars = records(expected("clean_bars", awkward_dir))
-    modelled = [scan for scan in scans if scan["symbol"] in forests]
-    for number, cycle in enumerate(sorted({scan["ts"] for scan in modelled})):
+    for number, cycle in enumerate(sorted({scan["ts"] for scan in scans})):
         folder = history_until(tmp_path / str(number), stored_bars, live_bars, cycle)
-        known = {row["symbol"]: row for row in records(expected("latest_features", folder))}
-        for scan in (scan for scan in modelled if scan["ts"] == cycle):
-            x = np.array([[known[scan["symbol"]][name] for name in FEATURES]], dtype=float)
-            assert scan["p"] == approx(forests[scan["symbol"]].probability(x)[0]), scan
+        assert_scored([scan for scan in scans if scan["ts"] == cycle], forests, folder)
 
 
 def test_the_market_loop_ends_with_models_of_the_whole_history(
@@ -161,7 +174,8 @@ def test_the_market_loop_ends_with_models_of_the_whole_history(
     seed_history(workspace, given("price_bars"))
     seed_news(workspace, given("market_news"))
     job = MarketLoop(workspace, given("symbol_params"), every=5, settings=FEW_TREES)
-    deliver(job, "price_ticks", shuffled_halves("price_ticks"), "signal_log")
+    first, rest = shuffled_halves("price_ticks")
+    deliver(job, "price_ticks", [first, *cut(rest, 0.5)], "signal_log")
 
     stored, live = (records(expected(name, awkward_dir)) for name in ("clean_bars", "stream_ticks"))
     assert whole_history(workspace).count() == len(stored) + len(live)
@@ -169,6 +183,12 @@ def test_the_market_loop_ends_with_models_of_the_whole_history(
     last_scan = workspace.scans.committed(workspace.scans.last_tag())
     last_bars = expected("last_bar", folder).select(["symbol", "ts", "close_price"])
     assert_same_rows(last_scan.selectExpr("symbol", "ts", "price AS close_price"), last_bars)
+
+    # The last batch carried its features forward, and scored them with the first models.
+    forests = forests_of(workspace.models.committed("market-loop-0"))
+    assert_scored(records(workspace.scans.committed("market-loop-2")), forests, folder)
+    assert_scored(records(last_scan), forests_of(workspace.models.read()), folder)
+
     weights = records(expected("class_weights", folder))
     trainable = sorted(row["symbol"] for row in weights if row["trainable"] and row["n_pos"])
     assert column(last_scan.where("has_model"), "symbol", "symbol") == trainable

@@ -39,7 +39,7 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table):
 
 
 def test_written_files_without_their_marker_stay_invisible(spark, table, monkeypatch):
-    monkeypatch.setattr("tickloom.sources.files.Folder.create_marker", lambda *_: None)
+    monkeypatch.setattr("tickloom.sources.files.Folder.create", lambda *_: None)
     table.append(frame(spark, [("A", 2, 2)], LAYOUT))
     assert table.read().count() == 3
 
@@ -53,9 +53,11 @@ def test_replacing_partitions_keeps_other_files_and_later_appends(spark, table):
     assert untouched < set(table.read().inputFiles())
 
 
-def test_upsert_keeps_the_row_of_highest_precedence(spark, table):
+@pytest.mark.parametrize("listed_partitions", [1, 100])
+def test_upsert_keeps_the_row_of_highest_precedence(spark, table, monkeypatch, listed_partitions):
+    monkeypatch.setattr("tickloom.sources.table._MAX_LISTED_PARTITIONS", listed_partitions)
     changes = frame(spark, [("A", 1, 0), ("", 1, 2), ("", 2, 1)], LAYOUT)
-    table.upsert(changes, ["symbol", "id"], ["version"])
+    assert table.upsert(changes, ["symbol", "id"], ["version"]).count() == 3
     assert rows_of(table.read()) == [("", 1, 2), ("", 2, 1), ("A", 1, 1), ("B", 1, 1)]
 
 

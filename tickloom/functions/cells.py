@@ -1,6 +1,5 @@
 """Typed values from untrusted cells. Whatever cannot be read becomes null, never an error."""
 
-import json
 import math
 
 from pyspark.sql import Column
@@ -38,12 +37,6 @@ def parse_publish_time(cell: str) -> Column:
     return F.regexp_extract(cell, _PUBLISH_TIME, 1).try_cast("timestamp_ntz")
 
 
-def constant(value: object, data_type: str) -> str:
-    """SQL for a nested constant. It travels as one JSON text, however many elements it has."""
-    text = json.dumps(value).replace("'", r"\u0027").replace("$", r"\u0024")
-    return f"from_json(r'{text}', '{data_type}')"
-
-
 def ticker_symbol(ticker: str) -> Column:
     """The symbol in a provider's ticker: ``BTC`` for ``BTC-USD``."""
     return F.substring_index(ticker, "-", 1)

@@ -9,7 +9,6 @@ import math
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.models.trees import Forest, TreeSettings
 from tickloom.settings import FEATURES

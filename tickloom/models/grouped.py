@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tickloom.schemas import schema
 from tickloom.session import parallelism
 from tickloom.settings import FEATURES, TASK_MEMORY_ROWS
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize, scratch_path
 
 CONCURRENT_CLUSTER_FITS = 4
 
@@ -67,18 +67,30 @@ def fit_per_group(
     small = weighted(groups.where(~is_large)).repartition(2 * parallelism(spark), *keys)
     models = small.groupBy(*keys).applyInArrow(fit_small, result)
 
-    large_keys = groups.where(is_large).select(*keys).collect()
-    if not large_keys:
+    large = groups.where(is_large)
+    if large.isEmpty():
         return models
-    large_rows = materialize(weighted(groups.where(is_large)).sortWithinPartitions(*keys))
+    return models.union(_fit_on_cluster(weighted(large), large.select(*keys), result, on_cluster))
+
+
+def _fit_on_cluster(
+    rows: DataFrame, groups: DataFrame, result: StructType, fit: ClusterFit
+) -> DataFrame:
+    """Start one distributed fit per group. Each reads its own folder and stores its own model."""
+    spark = rows.sparkSession
+    inputs, outputs = scratch_path(spark), scratch_path(spark)
+    numbered = materialize(groups.withColumn("_group", F.monotonically_increasing_id()))
+    rows.join(numbered, groups.columns).write.partitionBy("_group").parquet(inputs)
 
     @inheritable_thread_target(spark)
-    def fit_large(key: Row) -> dict:
-        own = large_rows
-        for name in keys:
-            own = own.where(F.col(name) == key[name])
-        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        return key.asDict() | on_cluster(key.asDict(), assembler.transform(own))
+    def fit_one(group: Row) -> None:
+        key = group.asDict()
+        number = key.pop("_group")
+        own = spark.read.schema(rows.schema).parquet(f"{inputs}/_group={number}")
+        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(own)
+        model = pa.Table.from_pylist([key | fit(key, vectors)], to_arrow_schema(result))
+        spark.createDataFrame(model, result).write.parquet(f"{outputs}/{number}")
 
     with ThreadPoolExecutor(CONCURRENT_CLUSTER_FITS) as pool:
-        return models.union(spark.createDataFrame(list(pool.map(fit_large, large_keys)), result))
+        list(pool.map(fit_one, numbered.toLocalIterator()))
+    return spark.read.schema(result).parquet(outputs, recursiveFileLookup=True)

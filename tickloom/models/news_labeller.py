@@ -13,8 +13,8 @@ from tickloom.settings import NEUTRAL, SENTIMENTS
 from tickloom.sources.scratch import materialize
 
 HASHED_TERMS = 2**14
-PENALTY = 0.02
-MAX_STEPS = 30
+PENALTY = 0.01
+MAX_STEPS = 20
 
 
 def learned_sentiment(news: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def learned_sentiment(news: DataFrame) -> DataFrame:
     ``label`` is the stored label if it is well-formed, and ``held_out`` marks the quarter of each
     label that the model has not seen.
     """
-    articles = news.withColumn("label", F.when(F.col("sentiment").isin(*SENTIMENTS), F.col("sentiment")))
+    articles = news.withColumn("label", F.expr(f"IF(sentiment IN {SENTIMENTS}, sentiment, NULL)"))
     labelled = articles.where("label IS NOT NULL").select("news_id", "label")
     split = stratified_split(labelled, ["label"], "news_id").drop("label")
     rows = materialize(

@@ -21,7 +21,9 @@ DEFAULT_TREES = TreeSettings()
 
 def class_balance(training: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Per group: ``n_rows``, ``n_pos``, the ``outcome`` of training it, and ``pos_weight``."""
-    counts = training.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.sum("label").alias("n_pos"))
+    counts = training.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"), F.sum("label").alias("n_pos")
+    )
     return counts.selectExpr(
         "*",
         f"""CASE WHEN n_rows < {MIN_TRAINING_ROWS} THEN 'too_few_rows'

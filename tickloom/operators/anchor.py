@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import time_literal
 from tickloom.operators.asof import asof_join
 from tickloom.operators.blocks import Blocks
 from tickloom.operators.indicators import SERIES_ORDER, over_series, returns
@@ -13,6 +14,8 @@ TIMELINE_ORDER = ("anchor_ts", "anchor_seq")
 
 # Each anchor feature is the absolute value of one of the anchor's returns.
 _RETURN_OF = {"anchor_vol_1": "ret_1", "anchor_vol_3": "ret_3"}
+# The earliest possible match, and the three bars that its returns reach back to.
+_LEAD_IN_BARS = 4
 
 
 class MissingAnchorError(ValueError):
@@ -51,6 +54,14 @@ def anchor_timeline(
     return materialize(current.selectExpr("ts AS anchor_ts", "seq AS anchor_seq", *ANCHOR_FEATURES))
 
 
+def anchor_bars_for(bars: DataFrame, history: DataFrame, anchor: str = ANCHOR) -> DataFrame:
+    """The anchor's history, less the early part that is of no use for matching ``bars``."""
+    own = history.where(F.col("symbol") == anchor)
+    earlier = own.where(F.col("ts") <= bars.agg(F.min("ts")).scalar()).select("ts")
+    start = earlier.orderBy(F.desc("ts")).limit(_LEAD_IN_BARS).agg(F.min("ts")).first()[0]
+    return own if start is None else own.where(F.col("ts") >= time_literal(start))
+
+
 def nearest_anchor(bars: DataFrame, timeline: DataFrame) -> DataFrame:
     """Add to each bar the timeline row nearest in time; the earlier one at equal distance."""
     return asof_join(bars, timeline, SERIES_ORDER, TIMELINE_ORDER, direction="nearest")

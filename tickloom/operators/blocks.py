@@ -21,7 +21,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.cells import constant
+from tickloom.functions.literals import constant
 from tickloom.session import parallelism
 from tickloom.settings import SEED, UNCUT_GROUP_ROWS
 

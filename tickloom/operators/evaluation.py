@@ -13,7 +13,7 @@ CALIBRATION_BUCKETS = 10
 
 
 def judged_scores(scores: DataFrame, bars: DataFrame, params: DataFrame) -> DataFrame:
-    """The valid scores with the ``label`` of the last bar at or before them, where that is known."""
+    """The valid scores with the ``label`` of the last bar at or before them, if that is known."""
     moves = with_label(over_series(bars, future_move), params).selectExpr(
         "symbol", "ts AS bar_ts", "seq", "IF(future_move IS NULL, NULL, label) AS label"
     )

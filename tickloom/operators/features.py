@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.operators import indicators
 from tickloom.operators.anchor import (
     TIMELINE_ORDER,
+    anchor_bars_for,
     anchor_timeline,
     fill_anchor_gaps,
     nearest_anchor,
@@ -46,6 +47,7 @@ def bar_features(bars: DataFrame, anchor: str = ANCHOR) -> DataFrame:
         following = {ahead: F.lead(name).over(blocks.window) for name, ahead in _NEXT.items()}
         return rows.withColumns({**following, "future_move": indicators.move_after(1, blocks)})
 
+    require_anchor(bars, anchor)
     matched, blocks = _with_anchor(bars, anchor)
     steps = (*_framed(next_bar, _place), indicators.ema_trend)
     return own_for_anchor(over_series(matched, *steps, blocks=blocks), anchor).selectExpr(
@@ -106,7 +108,9 @@ def with_current_anchor(
     last_bars: DataFrame, history: DataFrame, anchor: str = ANCHOR, blocks: Blocks | None = None
 ) -> DataFrame:
     """Add the last known anchor features to the last bar of each series in ``history``."""
-    matched = nearest_anchor(materialize(last_bars), anchor_timeline(history, anchor, blocks))
+    last_bars = materialize(last_bars)
+    timeline = anchor_timeline(anchor_bars_for(last_bars, history, anchor), anchor, blocks)
+    matched = nearest_anchor(last_bars, timeline)
     return fill_anchor_gaps(matched, history, anchor).drop(*TIMELINE_ORDER)
 
 
@@ -146,7 +150,6 @@ def _framed(*others: Step) -> list[Step]:
 
 def _with_anchor(bars: DataFrame, anchor: str) -> tuple[DataFrame, Blocks]:
     # The anchor is joined first, while the rows are still narrow.
-    require_anchor(bars, anchor)
     blocks = series_blocks(bars)
     matches = nearest_anchor_by_time(bars, anchor, blocks).drop("anchor_ts")
     return bars.select(*SERIES_COLUMNS).join(matches, "ts", "left"), blocks

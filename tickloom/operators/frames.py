@@ -37,6 +37,15 @@ def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(known.select(*keys).distinct(), list(keys), "left_anti")
 
 
+def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`without_keys` for a batch that is cheap to read twice and usually small.
+
+    While Spark finds the batch small enough to broadcast, the stored keys are never shuffled.
+    """
+    repeated = stored.select(*keys).distinct().join(batch.select(*keys), list(keys), "left_semi")
+    return batch.join(repeated, list(keys), "left_anti")
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly expressions that are filtered on or used in lambdas.
 

@@ -1,10 +1,11 @@
 """Features that are carried forward as bars arrive, without reading the history again.
 
-The state of a series is its tail: its last bars, as many as the widest frame needs, each with the
-features as they were known at that bar.
+The state of a series is its tail: its last bars, at least as many as the widest frame needs, each
+with the features as they were known at that bar.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,9 +68,26 @@ def last_rows(advanced: DataFrame, count: int = LOOK_BACK) -> DataFrame:
     return kept.selectExpr(*SERIES_TAILS.names)
 
 
-def out_of_order(tails: DataFrame, bars: DataFrame) -> DataFrame:
-    """The symbols with a bar that belongs before the end of their tail."""
+class Rewound(NamedTuple):
+    """Tails that were cut back to just before the earliest incoming bar of their series."""
+
+    tails: DataFrame
+    # The incoming bars, and those that were cut off and have to be taken again.
+    bars: DataFrame
+    # The symbols whose tail is now too short to continue from.
+    exhausted: DataFrame
+
+
+def rewind(tails: DataFrame, bars: DataFrame) -> Rewound:
+    """Prepare :func:`advance` for bars that are late, or that revise one with the same place."""
     place = F.struct(*SERIES_ORDER)
-    ends = tails.groupBy("symbol").agg(F.max(place).alias("tail_end"))
     starts = bars.groupBy("symbol").agg(F.min(place).alias("first_new"))
-    return starts.join(ends, "symbol").where("first_new < tail_end").select("symbol")
+    stays = F.coalesce(place < F.col("first_new"), F.lit(True))
+    marked = tails.join(starts, "symbol", "left").withColumn("stays", stays)
+    cut_off = marked.where("NOT stays").join(bars, ["symbol", *SERIES_ORDER], "left_anti")
+    too_short = F.expr(f"min(n_bars) > 1 AND count_if(stays) < {LOOK_BACK} AS too_short")
+    return Rewound(
+        marked.where("stays").selectExpr(*SERIES_TAILS.names),
+        bars.select(*_BAR).union(cut_off.select(*_BAR)),
+        marked.groupBy("symbol").agg(too_short).where("too_short").select("symbol"),
+    )

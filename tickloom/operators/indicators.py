@@ -165,6 +165,9 @@ def _with_decayed_sum(rows: DataFrame, blocks: Blocks) -> DataFrame:
     )
     older = [f"IF(_n_own > {n}, {_DECAY ** (n - _RUN_BARS)}D * _lag_{n}, 0D)" for n in lags]
     run = f"PARTITION BY symbol, {BLOCK}, _to_end DIV {_RUN_BARS} ORDER BY _to_end DESC"
+    up_to = f"{run} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    this_run = f"sum(IF({OWN}, _weight * close_price, 0D)) OVER ({up_to} CURRENT ROW)"
+    earlier_runs = f"sum(_weight * _older) OVER ({up_to} UNBOUNDED FOLLOWING)"
     return lagged.selectExpr(
         *rows.columns,
         "_to_end",
@@ -172,9 +175,7 @@ def _with_decayed_sum(rows: DataFrame, blocks: Blocks) -> DataFrame:
         f"{' + '.join(older)} AS _older",
     ).selectExpr(
         *rows.columns,
-        f"""sum(IF({OWN}, _weight * close_price, 0D)) OVER ({run} ROWS UNBOUNDED PRECEDING) / _weight
-            + {_DECAY**_RUN_BARS}D / _weight * sum(_weight * _older)
-              OVER ({run} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _decayed""",
+        f"{this_run} / _weight + {_DECAY**_RUN_BARS}D / _weight * {earlier_runs} AS _decayed",
     )
 
 

@@ -37,8 +37,8 @@ def signal_news_context(log: DataFrame, news: DataFrame, limit: int = FEED_ARTIC
     """Give each signal the label counts of the latest articles that were stored by its time."""
     blocks = Blocks.plan(news, [], STORAGE_ORDER, before=limit - 1)
     latest = blocks.window.rowsBetween(1 - limit, 0)
-    counts = {"n_articles": F.count("*")}
-    counts |= {name: F.count_if(F.col("sentiment") == label) for name, label in LABEL_COUNTS.items()}
+    counts = {name: F.count_if(F.col("sentiment") == label) for name, label in LABEL_COUNTS.items()}
+    counts["n_articles"] = F.count("*")
     gauge = (
         blocks.overlapping(news)
         .withColumns({name: count.over(latest) for name, count in counts.items()})

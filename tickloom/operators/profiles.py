@@ -87,7 +87,8 @@ def anchor_beta(hourly_bars: DataFrame, anchor: str = ANCHOR) -> DataFrame:
     previous = F.lag(F.struct("ts", "close_price")).over(Window.partitionBy("symbol").orderBy("ts"))
     returns = (
         hourly_bars.withColumn("previous", previous)
-        .where("previous.ts = ts - INTERVAL 1 HOUR AND least(previous.close_price, close_price) > 0")
+        .where("previous.ts = ts - INTERVAL 1 HOUR")
+        .where("least(previous.close_price, close_price) > 0")
         .selectExpr("symbol", "ts", "close_price / previous.close_price - 1 AS own")
     )
     is_anchor = F.col("symbol") == anchor

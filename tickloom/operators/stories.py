@@ -41,6 +41,8 @@ def _links(news: DataFrame) -> DataFrame:
         .selectExpr("news_id", "posexplode(array(url, title)) AS (kind, mark)")
         .where("mark != ''")
     )
-    repeated = marks.groupBy("kind", "mark").agg(F.min("news_id").alias("b"), F.count("*").alias("n"))
-    firsts = materialize(repeated.where("n > 1").drop("n"))
-    return marks.join(firsts, ["kind", "mark"]).selectExpr("news_id AS a", "b")
+    counted = marks.groupBy("kind", "mark").agg(
+        F.min("news_id").alias("first_id"), F.count("*").alias("n_copies")
+    )
+    repeated = materialize(counted.where("n_copies > 1"))
+    return marks.join(repeated, ["kind", "mark"]).selectExpr("news_id AS a", "first_id AS b")

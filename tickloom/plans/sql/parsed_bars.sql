@@ -3,7 +3,8 @@ WITH cells AS (
 SELECT seq, symbol,
        CASE WHEN regexp_full_match(trim(bar_time, ' '),
                 '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?')
-            THEN try_cast(regexp_replace(trim(bar_time, ' '), '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
+            THEN try_cast(regexp_replace(trim(bar_time, ' '), '(Z|[+-]\d\d:\d\d)$', '')
+                          AS TIMESTAMP)
        END AS ts,
        list_transform(
            [open_price, high_price, low_price, close_price, volume],

@@ -16,7 +16,8 @@ GROUP BY ALL),
 sums AS (
 SELECT news_id,
        round(sum((valence + sign(valence) * (
-                      if(token = upper(token) AND regexp_matches(text, '\p{Ll}'), 0.733, 0) + boost))
+                      if(token = upper(token) AND regexp_matches(text, '\p{Ll}'), 0.733, 0)
+                      + boost))
                  * pow(-0.74, negations)
                  * CASE WHEN place < but THEN 0.5 WHEN place > but THEN 1.5 ELSE 1 END), 9) AS total
 FROM hits JOIN article_texts USING (news_id) LEFT JOIN contrasts USING (news_id)

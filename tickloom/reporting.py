@@ -14,6 +14,6 @@ def report(offenders: DataFrame, problem: str) -> None:
     column = offenders.columns[0]
     found = [str(row[0]) for row in offenders.select(column).orderBy(column).take(EXAMPLES + 1)]
     if len(found) > EXAMPLES:
-        found[EXAMPLES] = f"and {offenders.count() - EXAMPLES} more"
+        found[EXAMPLES] = "and more"
     if found:
         log.warning("%s: %s", problem, ", ".join(found))

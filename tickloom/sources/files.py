@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -31,9 +32,15 @@ class Folder:
         listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(f",{listed[1:-1]}".split(f",{self.path}/")[1:])
 
-    def create_marker(self, name: str) -> None:
-        """Create the empty file ``name``; fail if it exists."""
-        self._files.create(self._path_of(f"{self.path}/{name}"), False).close()
+    def create(self, name: str, text: str = "") -> None:
+        """Write a small text file; fail if it exists."""
+        with closing(self._files.create(self._path_of(f"{self.path}/{name}"), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """Read a small text file."""
+        with closing(self._files.open(self._path_of(f"{self.path}/{name}"))) as stream:
+            return stream.readAllBytes().decode()
 
 
 class TemporaryFolder(Folder):

@@ -11,12 +11,14 @@ is what lets a job or stream be repeated after a failure. Several jobs may appen
 once; any other change must be the only one under way.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.operators.frames import last_per
@@ -31,6 +33,8 @@ BY_MONTH = {"month": "left(CAST(CAST(ts AS DATE) AS STRING), 7)"}
 BY_MONTH_CREATED = {"month": "left(CAST(CAST(created_at AS DATE) AS STRING), 7)"}
 
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
+_IN_USE = "_folders_in_use.json"
+_MAX_LISTED_PARTITIONS = 10_000
 
 
 class Commit(NamedTuple):
@@ -99,22 +103,26 @@ class Table:
         return self._scan(self._current_folders()).where(partitions).selectExpr(*self.schema.names)
 
     def last_added(self) -> DataFrame:
-        """The rows of the newest append or full rewrite that has any; they hold the newest ids."""
+        """Rows that include the newest ids: those of the last append, or all after a rewrite."""
         for commit in reversed(self.commits()):
-            if commit.kind != _REPLACE_PARTITIONS:
-                rows = self._rows([commit.folder])
-                if commit.kind == _REPLACE or not rows.isEmpty():
-                    return rows
-        return self._rows([])
+            if commit.kind != _APPEND:
+                break
+            if not (rows := self._rows([commit.folder])).isEmpty():
+                return rows
+        return self.read()
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of just those partitions into which ``rows`` would be written."""
         if not self._partition_by:
             return self.read()
-        # One number is fetched per folder, and the filter on them prunes the scan by folder.
-        touched = rows.selectExpr(f"xxhash64({', '.join(self._partition_by.values())})").distinct()
-        listed = ", ".join(f"{row[0]}L" for row in touched.collect()) or "NULL"
-        return self.read(f"xxhash64({', '.join(self._partition_by)}) IN ({listed})")
+        fingerprint = F.expr(f"xxhash64({', '.join(self._partition_by.values())})")
+        touched = rows.select(fingerprint.alias("_partition")).distinct()
+        listed = [f"{row[0]}L" for row in touched.take(_MAX_LISTED_PARTITIONS + 1)]
+        if len(listed) > _MAX_LISTED_PARTITIONS:
+            return self.read().join(touched, fingerprint == F.col("_partition"), "left_semi")
+        # Unlike that join, a constant list keeps the other folders from being scanned at all.
+        names = ", ".join(self._partition_by)
+        return self.read(f"xxhash64({names}) IN ({', '.join(listed) or 'NULL'})")
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows without rewriting stored ones."""
@@ -147,9 +155,10 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders that no current row lives in, which a retention policy may remove."""
+        commits = self.commits()
         in_use = {folder.split("/")[0] for folder in self._current_folders()}
-        folders = [commit.folder for commit in self.commits()]
-        return [f"{self._folder.path}/{folder}" for folder in folders if folder not in in_use]
+        in_use.update([commit.folder for commit in commits if commit.kind != _APPEND][-1:])
+        return [f"{self._folder.path}/{c.folder}" for c in commits if c.folder not in in_use]
 
     def _commit(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         if tag and not re.fullmatch(r"[\w-]+", tag, re.ASCII):
@@ -160,7 +169,9 @@ class Table:
             commit = Commit(f"{len(earlier) + 1:08d}", kind, tag or "", uuid.uuid4().hex[:12])
             writer = self._laid_out(rows).write.partitionBy(*self._partition_by)
             writer.parquet(f"{self._folder.path}/{commit.folder}")
-            self._folder.create_marker(f"_commits/{commit.name}")
+            if kind == _REPLACE_PARTITIONS:
+                self._record_folders_in_use(commit)
+            self._folder.create(f"_commits/{commit.name}")
         return self._rows([commit.folder])
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
@@ -177,20 +188,31 @@ class Table:
         return balanced.sortWithinPartitions(*self._partition_by, *self._sort_by)
 
     def _current_folders(self) -> list[str]:
-        folders: list[str] = []
-        replaced: set[str] = set()
+        appended: list[str] = []
         for commit in reversed(self.commits()):
-            if replaced or commit.kind == _REPLACE_PARTITIONS:
-                paths = self._folder.glob(commit.folder + "/*=*" * len(self._partition_by))
-                partitions = {path.split("/", 1)[1]: path for path in paths}
-                folders += [path for name, path in partitions.items() if name not in replaced]
-                if commit.kind == _REPLACE_PARTITIONS:
-                    replaced.update(partitions)
-            else:
-                folders.append(commit.folder)
+            if commit.kind == _REPLACE_PARTITIONS:
+                return appended + json.loads(self._folder.read_text(f"{commit.folder}/{_IN_USE}"))
+            appended.append(commit.folder)
             if commit.kind == _REPLACE:
                 break
-        return folders
+        return appended
+
+    def _record_folders_in_use(self, commit: Commit) -> None:
+        """List the commit's partitions and all older ones that it does not replace."""
+        written = self._partitions(commit.folder)
+        kept = [
+            path
+            for folder in self._current_folders()
+            for partition, path in self._partitions(folder).items()
+            if partition not in written
+        ]
+        self._folder.create(f"{commit.folder}/{_IN_USE}", json.dumps([*written.values(), *kept]))
+
+    def _partitions(self, folder: str) -> dict[str, str]:
+        """The paths of the partitions in a commit's folder, or of one partition, by their name."""
+        pattern = folder + "/*=*" * len(self._partition_by)
+        paths = [folder] if "/" in folder else self._folder.glob(pattern)
+        return {path.split("/", 1)[1]: path for path in paths}
 
     def _rows(self, folders: Sequence[str]) -> DataFrame:
         return self._scan(folders).selectExpr(*self.schema.names)

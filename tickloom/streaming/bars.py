@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions.times import hour_start
 from tickloom.jobs.workspace import SEED_TAG, Workspace
 from tickloom.operators import bars, ticks
-from tickloom.operators.frames import without_keys
+from tickloom.operators.frames import not_yet_stored
 from tickloom.schemas import QUOTES
 from tickloom.sources.scratch import materialize
 from tickloom.streaming.base import Batch, StreamJob
@@ -42,13 +42,14 @@ class HourlyBars(StreamJob):
         quotes = self.workspace.quotes
         # Copies of a tick share its time, so only the days of this batch can hold earlier ones.
         seen = quotes.read_partitions_of(batch.rows)
-        new = quotes.append(without_keys(batch.rows.distinct(), seen, ["tick_id"]), batch.tag)
+        new = quotes.append(not_yet_stored(batch.rows.distinct(), seen, ["tick_id"]), batch.tag)
 
         changed = new.select("symbol", hour_start("ts").alias("hour")).distinct()
         same_days = quotes.read_partitions_of(new).withColumn("hour", hour_start("ts"))
-        rebuilt = ticks.roll_up(same_days.join(changed, ["symbol", "hour"], "left_semi"), 3600)
+        same_hours = same_days.join(changed, ["symbol", "hour"], "left_semi")
+        rebuilt = materialize(ticks.roll_up(same_hours, seconds=3600))
         # An hour only ever gains ticks, so the bar with more of them is the newer one.
-        self.workspace.hourly_bars.upsert(materialize(rebuilt), bars.BAR_KEY, ["n_ticks"], batch.tag)
+        self.workspace.hourly_bars.upsert(rebuilt, bars.BAR_KEY, ["n_ticks"], batch.tag)
 
 
 class FeedUpserts(StreamJob):

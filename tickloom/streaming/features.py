@@ -1,55 +1,75 @@
 """Streams of raw bars that keep features and models current."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
+from tickloom.jobs.history import whole_history
 from tickloom.jobs.market import train
 from tickloom.jobs.workspace import Workspace
 from tickloom.models.training import DEFAULT_TREES
 from tickloom.models.trees import TreeSettings
-from tickloom.operators import incremental
-from tickloom.operators.anchor import MissingAnchorError
 from tickloom.operators.bars import clean_bars, with_origin
 from tickloom.operators.features import with_current_anchor
 from tickloom.operators.frames import without_keys
+from tickloom.operators.incremental import advance, last_rows, rewind
 from tickloom.operators.indicators import neutral_without_volume
 from tickloom.reporting import log
 from tickloom.sources.scratch import materialize
 from tickloom.streaming.base import Batch, StreamJob
 
+# Tails are kept longer than the features need, so that most late bars fall within them.
+TAIL_BARS = 256
+
+
+def tracked_features(workspace: Workspace, bars: DataFrame, batch: Batch) -> DataFrame:
+    """Each symbol's current features, after the batch has added ``bars`` to the history.
+
+    A series continues from its tail. Its history is read again only if a bar is so late that it
+    lies before the tail, or if the previous batch left no tails.
+    """
+    table = workspace.series_tails(batch.stream)
+    tails = table.committed(batch.tag)
+    if tails is None:
+        if table.last_tag() == batch.previous_tag:
+            advanced = _continued(workspace, table.read(), bars)
+        else:
+            advanced = advance(table.read().where("false"), whole_history(workspace))
+        tails = table.replace(last_rows(advanced, TAIL_BARS), batch.tag)
+    last_bars = neutral_without_volume(last_rows(tails, 1))
+    return with_current_anchor(last_bars, whole_history(workspace))
+
+
+def _continued(workspace: Workspace, tails: DataFrame, bars: DataFrame) -> DataFrame:
+    rewound = rewind(tails, bars)
+    restarted = materialize(rewound.exhausted)
+    tails, bars = (without_keys(rows, restarted, ["symbol"]) for rows in rewound[:2])
+    from_the_start = whole_history(workspace, restarted).select(*bars.columns)
+    return advance(materialize(tails), materialize(bars.union(from_the_start)))
+
+
+@contextmanager
+def keeping_earlier_models() -> Iterator[None]:
+    """Let a stream outlive a failed retraining; the next one, or its end, tries again."""
+    try:
+        yield
+    except Exception:
+        log.exception("Retraining failed. The earlier models stay in use.")
+
 
 def _store_bars(workspace: Workspace, batch: Batch) -> DataFrame:
     return workspace.history.append(with_origin(clean_bars(batch.rows), "stored"), batch.tag)
 
 
 class CurrentFeatures(StreamJob):
-    """Raw bars to ``history`` and ``current_features``.
-
-    A series continues from its tail. Its history is read again only if one of its bars is late,
-    because that bar changes the exponential average from its place on.
-    """
+    """Raw bars to ``history`` and ``current_features``. Bars may come in any order."""
 
     name = "current-features"
 
     def process(self, batch: Batch) -> None:
-        workspace = self.workspace
-        new = _store_bars(workspace, batch)
-        tails = workspace.series_tails(self.name)
-        current = tails.committed(batch.tag)
-        if current is None:
-            current = tails.replace(self._advance(tails.read(), new, batch), batch.tag)
-        last_bars = neutral_without_volume(incremental.last_rows(current, 1))
-        features = with_current_anchor(last_bars, workspace.history.read())
-        workspace.current_features.replace(features, batch.tag)
-
-    def _advance(self, tails: DataFrame, new: DataFrame, batch: Batch) -> DataFrame:
-        history = self.workspace.history
-        if batch.number == 0:
-            return incremental.last_rows(incremental.advance(tails, history.read()))
-        late = materialize(incremental.out_of_order(tails, new))
-        again = history.read_partitions_of(late).join(late, "symbol", "left_semi")
-        bars = new.join(late, "symbol", "left_anti").unionByName(again)
-        advanced = incremental.advance(tails.join(late, "symbol", "left_anti"), bars)
-        return incremental.last_rows(advanced)
+        features = tracked_features(self.workspace, _store_bars(self.workspace, batch), batch)
+        self.workspace.current_features.replace(features, batch.tag)
 
 
 class Retraining(StreamJob):
@@ -73,10 +93,8 @@ class Retraining(StreamJob):
         symbols.append(without_keys(seen, symbols.read(), ["symbol"]), batch.tag)
         _store_bars(self.workspace, batch)
         if batch.number % self.every == 0:
-            try:
+            with keeping_earlier_models():
                 self._retrain(batch.tag)
-            except MissingAnchorError as reason:
-                log.warning("The earlier models stay in use. %s", reason)
 
     def finish(self) -> None:
         self._retrain(self.workspace.history.last_tag())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import time_literal
 from tickloom.jobs.history import whole_history
-from tickloom.jobs.market import record_scan, scan, train_and_scan
+from tickloom.jobs.market import record_scan, train_and_scan
 from tickloom.jobs.news import announce_news
 from tickloom.jobs.workspace import Workspace
 from tickloom.models.scoring import signals_from_features
@@ -17,10 +17,10 @@ from tickloom.operators import anchor, incremental
 from tickloom.operators.asof import asof_join
 from tickloom.operators.indicators import SERIES_ORDER, neutral_without_volume
 from tickloom.operators.ticks import LIVE_SEQ, as_history
-from tickloom.reporting import log
 from tickloom.sources.scratch import materialize
 from tickloom.streaming.bars import store_cycle_bars
 from tickloom.streaming.base import Batch, StreamJob
+from tickloom.streaming.features import keeping_earlier_models, tracked_features
 
 _TAG_TIME = "%Y%m%dT%H%M%S"
 
@@ -80,7 +80,8 @@ class CycleSignals(StreamJob):
 class MarketLoop(StreamJob):
     """The live entry point. Each batch stores its quotes, announces new articles and scans.
 
-    Models are retrained in every ``every``-th batch, and once more after the last tick.
+    Models are retrained in every ``every``-th batch, and once more after the last tick. The other
+    batches carry the features forward without going through the history again.
     """
 
     name = "market-loop"
@@ -96,27 +97,30 @@ class MarketLoop(StreamJob):
         self.params, self.every, self.settings = params, every, settings
 
     def process(self, batch: Batch) -> None:
-        store_cycle_bars(self.workspace, batch)
-        try:
-            self._cycle(batch.tag, retrain=batch.number % self.every == 0)
-        except anchor.MissingAnchorError as reason:
-            log.warning("No scan in this cycle. %s", reason)
+        workspace = self.workspace
+        bars = as_history(store_cycle_bars(workspace, batch))
+        self._announce_news()
+        if batch.number % self.every == 0:
+            with keeping_earlier_models():
+                return self._retrain_and_scan(batch.tag)
+        features = tracked_features(workspace, bars, batch)
+        decisions = signals_from_features(features, workspace.models.read(), self.params)
+        record_scan(workspace, decisions, self.params, batch.tag)
 
     def finish(self) -> None:
         last_batch = self.workspace.live_bars.last_tag() or self.name
         if self.workspace.models.last_tag() != last_batch:
-            self._cycle(f"{last_batch}-final", retrain=True)
+            self._announce_news()
+            self._retrain_and_scan(f"{last_batch}-final")
 
-    def _cycle(self, tag: str, retrain: bool) -> None:
-        workspace = self.workspace
+    def _announce_news(self) -> None:
+        news = self.workspace.news
         # Tagged by the state of the news table, so that an unchanged table is not read again.
-        news_tag = f"{self.name}-news-{len(workspace.news.commits())}"
-        announce_news(workspace, workspace.news.read(), tag=news_tag)
-        history = whole_history(workspace)
-        if retrain:
-            train_and_scan(workspace, history, self.params, tag, self.settings)
-        else:
-            scan(workspace, history, self.params, tag)
+        announce_news(self.workspace, news.read(), tag=f"{self.name}-news-{len(news.commits())}")
+
+    def _retrain_and_scan(self, tag: str) -> None:
+        history = whole_history(self.workspace)
+        train_and_scan(self.workspace, history, self.params, tag, self.settings)
 
 
 def _newest(rows: DataFrame) -> datetime | None:
