@@ -3,7 +3,7 @@
 import pytest
 from pytest import approx
 
-from tests.support import assert_same_rows, column, expected, records
+from tests.support import assert_same_rows, column, expected, hour, records, write_part
 from tickloom.cli import STREAMS, main
 from tickloom.settings import BATCH_CLOCK
 from tickloom.streaming.base import StreamJob
@@ -60,3 +60,19 @@ def test_streams_and_queries_by_name(spark, tickloom, workspace, awkward_dir, tm
     result = spark.read.parquet(str(tmp_path / "result"))
     assert_same_rows(result, expected("latest_signals", awkward_dir))
     assert_same_rows(workspace.board.read().select(*result.columns), result)
+
+
+def test_a_start_from_csv_files_default_symbols_and_a_word_list(workspace, tmp_path):
+    (tmp_path / "BTC_1h.csv").write_text("Datetime,Close\n2024-01-01 00:00:00,5\n")
+    (tmp_path / "words.txt").write_text('grim\t-2.7\t0.4\t[-3, -2]\n")\t1.0\n')
+    write_part(tmp_path, "feed_bars", [(1, "SOL-USD", hour(1), None, 2.0, 2.0, 2.0, 2.0, 9.0)])
+    # The article is made up for the test.
+    body = '{"articles": [{"title": "Grim inflation news for bitcoin"}]}'
+    write_part(tmp_path, "news_polls", [(1, hour(1), "en", body)])
+    where = ["--data", str(tmp_path), "--workspace", workspace.root, f"--as-of={hour(2)}"]
+
+    main(["import-csv", str(tmp_path), *where])
+    main(["sync", *where])
+    main(["stream", "news-ingestion", "--lexicon", str(tmp_path / "words.txt"), *where])
+    assert column(workspace.history.read(), "origin", "symbol") == ["file", "feed"]
+    assert column(workspace.news.read(), "sentiment") == ["NEGATIVE"]

@@ -95,6 +95,13 @@ def test_training_rows_start_at_the_36th_bar_with_the_features_of_the_35th(spark
     assert features.training_rows(own, params, known_moves_only=True).count() == 12
 
 
+@pytest.mark.parametrize(("direction", "volatility"), [("nearest", 0.5), ("backward", 0.1)])
+def test_the_anchor_can_be_kept_from_looking_ahead(spark, direction, volatility):
+    other = frame(spark, [(9, "ETH", hour(1.75), 5.0, 1.0)], LAYOUT)
+    rows = features.bar_features(series(spark, [100, 110, 55]).union(other), "BTC", direction)
+    assert column(rows.where("symbol = 'ETH'"), "anchor_vol_1") == approx([volatility])
+
+
 @pytest.mark.parametrize("operator", [features.bar_features, features.latest_features])
 def test_history_without_the_anchor_is_an_error(spark, operator):
     with pytest.raises(MissingAnchorError, match="BTC"):

@@ -11,6 +11,7 @@ from pytest import approx
 
 from tests.support import assert_same_rows, column, expected, frame, hour, limits, records
 from tickloom.models import linear, training, validation
+from tickloom.models.news_labeller import learned_sentiment
 from tickloom.models.scoring import score
 from tickloom.models.trees import Forest, TreeSettings, fit_forest
 from tickloom.plans import models as queries
@@ -50,25 +51,31 @@ def mean_auc(scored: pd.DataFrame, keys) -> float:
     return np.average([auc(group) for group in groups], weights=[len(group) for group in groups])
 
 
-def test_one_split_is_the_best_of_all_possible_ones():
+def test_boosting_equals_an_exhaustive_search_of_all_splits():
     random = np.random.default_rng(0)
-    x = random.integers(0, 8, (300, 3)).astype(float)
-    label = (random.random(300) < x[:, 1] / 8).astype(int)
-    weight = np.where(label, 2.0, 1.0)
-    settings = TreeSettings(n_trees=1, depth=1, row_share=1, feature_share=1, learning_rate=1)
+    x = random.integers(0, 8, (3000, 3)).astype(float)
+    label = (random.random(3000) < x[:, 1] * x[:, 2] / 49).astype(int)
+    weight = random.uniform(1, 2, 3000)
+    settings = TreeSettings(3, 3, 0.5, row_share=1, feature_share=1, min_leaf_weight=120)
     forest, _ = fit_forest("abc", x, label, weight, settings)
 
-    def step(side):
-        return (weight * (label - 0.5))[side].sum() / (weight[side].sum() / 4 + 1)
+    def steps(rows, depth, error, curvature):
+        def merit(side):
+            return error[side].sum() ** 2 / (curvature[side].sum() + 1)
 
-    def merit(side):
-        return step(side) * (weight * (label - 0.5))[side].sum()
+        tests = [x[:, feature] > value for feature in range(3) for value in range(7)]
+        halves = [(rows & test, rows & ~test) for test in tests] if depth else []
+        allowed = [pair for pair in halves if min(curvature[side].sum() for side in pair) >= 120]
+        best = max([(rows,), *allowed], key=lambda sides: sum(map(merit, sides)))
+        if len(best) == 1:
+            return rows * error[rows].sum() / (curvature[rows].sum() + 1)
+        return sum(steps(side, depth - 1, error, curvature) for side in best)
 
-    sides = [x[:, feature] > value for feature in range(3) for value in range(7)]
-    right = max(sides, key=lambda side: merit(side) + merit(~side))
-    margin = np.where(right, step(right), step(~right))
-    reloaded = Forest.from_record(forest.to_record())
-    assert reloaded.probability(x) == approx(1 / (1 + np.exp(-margin)))
+    margin, p = np.zeros(3000), np.full(3000, 0.5)
+    for _ in range(3):
+        margin += 0.5 * steps(np.full(3000, True), 3, weight * (label - p), weight * p * (1 - p))
+        p = 1 / (1 + np.exp(-margin))
+    assert Forest.from_record(forest.to_record()).probability(x) == approx(p)
 
 
 def test_the_split_is_exact_spread_out_and_independent_of_layout(spark, rows):
@@ -215,3 +222,10 @@ def test_the_learned_labeller_beats_the_most_common_label(spark, sample_dir):
     most_common = max(Counter(held.label).values()) / len(held)
     assert (held.predicted == held.label).mean() > most_common + 0.1
     assert set(found.predicted) == {"POSITIVE", "NEGATIVE", "NEUTRAL"}
+
+
+@pytest.mark.parametrize(("stored", "wanted"), [("POSITIVE", "POSITIVE"), ("odd", "NEUTRAL")])
+def test_the_labeller_copes_with_one_label_or_none(spark, stored, wanted):
+    articles = [{"news_id": n, "title": "word " * n, "sentiment": stored} for n in range(4)]
+    predicted = learned_sentiment(frame(spark, articles, "market_news"))
+    assert column(predicted, "predicted") == [wanted] * 4

@@ -51,9 +51,11 @@ def test_the_anchor_filter_and_the_projection_reach_the_scan(spark, sample_dir,
     assert "struct<seq:bigint,symbol:string,bar_time:string,close_price:string>" in plan
 
 
-def test_costly_expressions_are_not_copied_into_filters(spark, sample_dir, explained):
+def test_the_tokeniser_and_the_lexicon_are_never_copied(spark, sample_dir, explained):
     positive = QUERIES["sentiment_scores"](spark, sample_dir).where("sentiment = 'POSITIVE'")
-    assert explained(positive).count("regexp_extract_all") == 1
+    plan = explained(positive)
+    assert len(re.findall(r"regexp_extract_all\(_text#\d+, \[\^", plan)) == 1
+    assert plan.count("bullish") == 1
 
 
 def test_tails_are_limited_before_the_shuffle(spark, explained):

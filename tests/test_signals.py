@@ -92,6 +92,7 @@ def test_chains_are_followed_through_and_over_many_segments(spark, tiny_limits):
 
 def test_rows_that_a_repeated_task_inserted_twice_are_read_once(spark, tmp_path):
     database = Database.embedded(spark, str(tmp_path / "database"))
-    rows = frame(spark, [(-(2**62), ""), (2**62, None), (2**62, None)], "id BIGINT, text STRING")
-    database.write(rows, "notes")
+    rows = frame(spark, [(-(2**62), ""), (2**62, None)], "id BIGINT, text STRING")
+    for _ in range(2):
+        database.write(rows, "notes")
     assert column(database.read(spark, "notes", "id"), "text", "id") == ["", None]

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from tickloom.operators import dashboard
 from tickloom.plans.catalog import named_queries
 from tickloom.session import build_session
 from tickloom.sources.csv_bars import read_csv_lines, write_csv_bars
-from tickloom.sources.inputs import has_input, read_input, stream_input
+from tickloom.sources.inputs import has_input, read_lexicon_file, read_or_default, stream_input
 from tickloom.streaming.bars import CycleBars, FeedUpserts, HourlyBars
 from tickloom.streaming.features import CurrentFeatures, Retraining
 from tickloom.streaming.market import CycleSignals, MarketLoop
@@ -50,7 +51,7 @@ class Commands:
     spark: SparkSession
     options: argparse.Namespace
 
-    @property
+    @cached_property
     def _workspace(self) -> Workspace:
         if not self.options.workspace:
             raise SystemExit("This command needs --workspace.")
@@ -61,7 +62,9 @@ class Commands:
         return FULL_RULES if self.options.full_rules else CORE_RULES
 
     def _input(self, table: str) -> DataFrame:
-        return read_input(self.spark, self.options.data, table)
+        if table == "sentiment_lexicon" and self.options.lexicon:
+            return read_lexicon_file(self.spark, self.options.lexicon)
+        return read_or_default(self.spark, self.options.data, table)
 
     def seed(self) -> None:
         """Take over the price history, signal log and news table that the data folder has."""
@@ -137,7 +140,8 @@ class Commands:
     def stream(self) -> None:
         """Run a stream: every --interval, or else until it has caught up."""
         kind, source, lookups = STREAMS[self.options.name]
-        job = kind(self._workspace, *map(self._input, lookups))
+        options = {"rules": self._rules} if kind is NewsIngestion else {}
+        job = kind(self._workspace, *map(self._input, lookups), **options)
         rows = stream_input(self.spark, self.options.data, source, self.options.files_per_batch)
         if self.options.finish:
             job.run_to_end(rows)
@@ -163,6 +167,8 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--data", default=".", help="the folder of the input tables")
     common.add_argument("--workspace", help="the folder of the tables that the jobs maintain")
     common.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="the UTC clock")
+    common.add_argument("--lexicon", help="a tab-separated word list, instead of the input table")
+    common.add_argument("--full-rules", action="store_true", help="use all sentiment rules")
     common.add_argument("--rows", type=int, default=50, help="how many rows to print")
 
     parser = argparse.ArgumentParser("tickloom", description="Market signals and news sentiment.")
@@ -178,9 +184,9 @@ def build_parser() -> argparse.ArgumentParser:
         add(method)
     for method in (Commands.import_csv, Commands.export_csv):
         add(method).add_argument("folder")
-    for method in (Commands.ingest_news, Commands.relabel_news):
-        add(method).add_argument("--full-rules", action="store_true", help="apply idioms as well")
-    for method in (Commands.queue_alerts, Commands.dashboard, Commands.compact):
+    for method in (Commands.ingest_news, Commands.relabel_news, Commands.queue_alerts):
+        add(method)
+    for method in (Commands.dashboard, Commands.compact):
         add(method)
 
     stream = add(Commands.stream)

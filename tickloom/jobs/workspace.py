@@ -1,6 +1,7 @@
 """The folder in which the jobs and streams of one deployment keep their tables."""
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -37,33 +38,33 @@ class Workspace:
     def _table(self, name: str, *layout, **options) -> Table:
         return Table(self.spark, f"{self.root}/{name}", *layout, **options)
 
-    @property
+    @cached_property
     def history(self) -> Table:
         """The price history."""
         return self._table("history", schemas.HISTORY, BY_SYMBOL, ("ts", "seq"))
 
-    @property
+    @cached_property
     def live_bars(self) -> Table:
         """The flat bars that the live cycles add to the history: at most 2,880 a symbol and day."""
         layout = (schemas.LIVE_BARS, BY_SYMBOL | BY_DAY, ("ts",))
         return self._table("live_bars", *layout, bounded_partitions=True)
 
-    @property
+    @cached_property
     def revised_history(self) -> Table:
         """A history with one bar per time, divided by month because revisions are mostly recent."""
         return self._table("revised_history", schemas.HISTORY, BY_MONTH, ("symbol", "ts"))
 
-    @property
+    @cached_property
     def quotes(self) -> Table:
         """Every quote that has been received, once."""
-        return self._table("quotes", schemas.QUOTES, BY_DAY, ("symbol", "ts"))
+        return self._table("quotes", schemas.QUOTES, BY_DAY, ("symbol", "ts", "tick_id"))
 
-    @property
+    @cached_property
     def hourly_bars(self) -> Table:
         """The hourly bars of those quotes."""
         return self._table("hourly_bars", schemas.HOURLY_BARS, BY_DAY, ("symbol", "ts"))
 
-    @property
+    @cached_property
     def symbols(self) -> Table:
         """Every symbol seen on the bar stream, including those that sent only junk."""
         return self._table("symbols", schemas.SYMBOLS)
@@ -72,47 +73,47 @@ class Workspace:
         """The last bars of each series, from which a stream carries the features forward."""
         return self._table(f"series_tails/{stream}", schemas.SERIES_TAILS)
 
-    @property
+    @cached_property
     def current_features(self) -> Table:
         """Each symbol's newest features."""
         return self._table("current_features", schemas.CURRENT_FEATURES)
 
-    @property
+    @cached_property
     def models(self) -> ModelStore:
         """The published models."""
         return ModelStore(self.spark, f"{self.root}/models")
 
-    @property
+    @cached_property
     def scans(self) -> Table:
         """The unrounded scores and the decisions of the scanner, one commit per scan."""
         return self._table("scans", schemas.SCAN)
 
-    @property
+    @cached_property
     def signal_log(self) -> Table:
         """Every decision that was made, waiting ones too."""
         return self._table("signal_log", schemas.SIGNAL_LOG, BY_MONTH_CREATED)
 
-    @property
+    @cached_property
     def board(self) -> Table:
         """Each symbol's newest signal."""
         return self._table("board", schemas.BOARD)
 
-    @property
+    @cached_property
     def exits(self) -> Table:
         """What has become of each standing signal."""
         return self._table("exits", schemas.EXITS)
 
-    @property
+    @cached_property
     def news(self) -> Table:
         """The stored articles."""
         return self._table("news", schemas.NEWS)
 
-    @property
+    @cached_property
     def mood_windows(self) -> Table:
         """Sliding counts of news sentiment."""
         return self._table("mood_windows", schemas.MOOD_WINDOWS)
 
-    @property
+    @cached_property
     def outbox(self) -> Table:
         """The alerts that have been queued for delivery."""
         return self._table("outbox", schemas.OUTBOX)

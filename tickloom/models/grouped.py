@@ -4,6 +4,7 @@ Groups that fit in a task's memory are all fitted in one Spark job, one group at
 A larger group is never gathered or sampled: all of its rows go to a distributed MLlib estimator.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,7 +22,9 @@ from tickloom.session import parallelism
 from tickloom.settings import FEATURES, TASK_MEMORY_ROWS
 from tickloom.sources.scratch import materialize, scratch_path
 
-CONCURRENT_CLUSTER_FITS = 4
+# A distributed fit is a long series of short jobs, so several run at once to fill the cluster.
+CORES_PER_CLUSTER_FIT = 2
+MAX_CLUSTER_FITS = 64
 
 # Both take the group's key first and return the values of the fitted columns.
 TaskFit = Callable[[dict, np.ndarray, np.ndarray, np.ndarray], dict]
@@ -91,6 +94,7 @@ def _fit_on_cluster(
         model = pa.Table.from_pylist([key | fit(key, vectors)], to_arrow_schema(result))
         spark.createDataFrame(model, result).write.parquet(f"{outputs}/{number}")
 
-    with ThreadPoolExecutor(CONCURRENT_CLUSTER_FITS) as pool:
+    n_fits = math.ceil(spark.sparkContext.defaultParallelism / CORES_PER_CLUSTER_FIT)
+    with ThreadPoolExecutor(min(n_fits, MAX_CLUSTER_FITS)) as pool:
         list(pool.map(fit_one, numbered.toLocalIterator()))
     return spark.read.schema(result).parquet(outputs, recursiveFileLookup=True)

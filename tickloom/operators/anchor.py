@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import time_literal
-from tickloom.operators.asof import asof_join
+from tickloom.operators.asof import Direction, asof_join
 from tickloom.operators.blocks import Blocks
 from tickloom.operators.indicators import SERIES_ORDER, over_series, returns
 from tickloom.settings import ANCHOR, ANCHOR_FEATURES
@@ -67,16 +67,19 @@ def nearest_anchor(bars: DataFrame, timeline: DataFrame) -> DataFrame:
     return asof_join(bars, timeline, SERIES_ORDER, TIMELINE_ORDER, direction="nearest")
 
 
-def nearest_anchor_by_time(
-    bars: DataFrame, anchor: str = ANCHOR, blocks: Blocks | None = None
+def anchor_by_time(
+    bars: DataFrame,
+    anchor: str = ANCHOR,
+    blocks: Blocks | None = None,
+    direction: Direction = "nearest",
 ) -> DataFrame:
-    """The :func:`nearest_anchor` match of each distinct ``ts`` among the other symbols' bars.
+    """The matching anchor bar for each distinct ``ts`` among the other symbols' bars.
 
     Symbols share their bar times, so this table is far smaller than the bars that are joined to it.
     """
     times = materialize(bars.where(F.col("symbol") != anchor).select("ts").distinct())
     timeline = anchor_timeline(bars, anchor, blocks)
-    matches = nearest_anchor(times.withColumn("seq", F.lit(0)), timeline)
+    matches = asof_join(times, timeline, ("ts", "0"), TIMELINE_ORDER, direction=direction)
     return materialize(matches.select("ts", "anchor_ts", *ANCHOR_FEATURES))
 
 

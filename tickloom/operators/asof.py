@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.blocks import accumulate, last_known, next_known
 
+Direction = Literal["backward", "forward", "nearest"]
+
 _LOOKS = {
     "backward": {"_earlier": last_known},
     "forward": {"_later": next_known},
@@ -21,7 +23,7 @@ def asof_join(
     left_order: tuple[str, str],
     right_order: tuple[str, str],
     by: Sequence[str] = (),
-    direction: Literal["backward", "forward", "nearest"] = "backward",
+    direction: Direction = "backward",
 ) -> DataFrame:
     """Keep every left row and add the columns of its match, or nulls if it has none.
 
@@ -33,7 +35,8 @@ def asof_join(
     * ``nearest``: the backward match, unless the first later row is strictly closer.
 
     A match is taken whole, so its null values stay null. Both sides are merged into one timeline
-    and shuffled once; no pairs of rows are formed, and neither side has to be small.
+    and shuffled once; no pairs of rows are formed, and neither side has to be small. Where a group
+    is cut, the right side is read a second time, so store it first if it is costly.
     """
     attached = [name for name in right.columns if name not in by]
     if shared := set(attached) & set(left.columns):

@@ -29,7 +29,7 @@ BLOCK = "_block"
 OWN = "_own"
 
 # Several blocks per task even out the luck of hash partitioning.
-BLOCKS_PER_TASK = 4
+BLOCKS_PER_TASK = 8
 # Bounds the list of cuts, and with it every table that this module broadcasts.
 MAX_BLOCKS = 16_384
 # Enough sampled rows per block to keep sizes even, and the overlap near a sixteenth of a block.
@@ -165,9 +165,12 @@ class Blocks:
 
     def in_cut_groups(self, rows: DataFrame) -> DataFrame:
         """The rows of those groups that have more than one block."""
-        if not self.keys:
-            return rows
-        return rows.join(F.broadcast(self._cut_blocks().drop(BLOCK)), list(self.keys), "left_semi")
+        # One plain filter per key can be pushed through windows and joins down to the scan.
+        for key in self.keys:
+            rows = rows.where(F.col(key).isin(sorted({cut["at"][key] for cut in self.cuts})))
+        if len(self.keys) > 1:
+            rows = rows.join(F.broadcast(self._cut_blocks()), list(self.keys), "left_semi")
+        return rows
 
     def attach(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
         """Join a table with one row per block of a cut group, so at most two rows per cut."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.settings import TASK_MEMORY_ROWS
+from tickloom.settings import piece_rows
 from tickloom.sources.scratch import materialize
 
 
@@ -19,7 +19,7 @@ def follow_chains(rows: DataFrame, key: str) -> DataFrame:
     ``position`` numbers the rows of a group from 1 without gaps. ``successor`` is a greater
     position, or null where a chain ends. ``rows`` is read several times.
     """
-    segment_rows = TASK_MEMORY_ROWS.get(rows.sparkSession)
+    segment_rows = piece_rows(rows.sparkSession)
     segment = F.expr(f"(position - 1) DIV {segment_rows}")
     segmented = rows.withColumn("_segment", segment)
     most_hops = segmented.agg(F.max("_segment")).first()[0]

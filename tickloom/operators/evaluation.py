@@ -5,20 +5,19 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.asof import asof_join
 from tickloom.operators.blocks import accumulate, running_sum
-from tickloom.operators.features import with_label
-from tickloom.operators.indicators import future_move, over_series
 from tickloom.sources.scratch import materialize
 
 CALIBRATION_BUCKETS = 10
 
 
-def judged_scores(scores: DataFrame, bars: DataFrame, params: DataFrame) -> DataFrame:
+def judged_scores(scores: DataFrame, labelled_bars: DataFrame) -> DataFrame:
     """The valid scores with the ``label`` of the last bar at or before them, if that is known."""
-    moves = with_label(over_series(bars, future_move), params).selectExpr(
+    moves = labelled_bars.selectExpr(
         "symbol", "ts AS bar_ts", "seq", "IF(future_move IS NULL, NULL, label) AS label"
     )
     valid = scores.where("p BETWEEN 0 AND 1").select("score_id", "symbol", "ts", "p")
-    matched = asof_join(valid, moves, ("ts", "score_id"), ("bar_ts", "seq"), by=["symbol"])
+    orders = (("ts", "score_id"), ("bar_ts", "seq"))
+    matched = asof_join(valid, materialize(moves), *orders, by=["symbol"])
     return matched.where("label IS NOT NULL").select("symbol", "p", "label")
 
 

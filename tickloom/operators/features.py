@@ -11,14 +11,14 @@ from tickloom.operators import indicators
 from tickloom.operators.anchor import (
     TIMELINE_ORDER,
     anchor_bars_for,
+    anchor_by_time,
     anchor_timeline,
     fill_anchor_gaps,
     nearest_anchor,
-    nearest_anchor_by_time,
     own_for_anchor,
     require_anchor,
 )
-from tickloom.operators.asof import asof_join
+from tickloom.operators.asof import Direction, asof_join
 from tickloom.operators.blocks import BLOCK, OWN, Blocks, last_known, next_known
 from tickloom.operators.indicators import Step, over_series, series_blocks
 from tickloom.operators.params import with_params
@@ -37,10 +37,13 @@ def with_label(moves: DataFrame, params: DataFrame) -> DataFrame:
     return attached.withColumn("label", label).drop("move_threshold")
 
 
-def bar_features(bars: DataFrame, anchor: str = ANCHOR) -> DataFrame:
+def bar_features(
+    bars: DataFrame, anchor: str = ANCHOR, anchor_direction: Direction = "nearest"
+) -> DataFrame:
     """Each bar with its own nine features, the next bar, and that bar's ``future_move``.
 
-    Both :func:`training_rows` and :func:`current_rows` can be taken from the result.
+    Both :func:`training_rows` and :func:`current_rows` can be taken from the result. The nearest
+    anchor bar may lie in the future; a ``backward`` direction rules that out.
     """
 
     def next_bar(rows: DataFrame, blocks: Blocks) -> DataFrame:
@@ -48,25 +51,15 @@ def bar_features(bars: DataFrame, anchor: str = ANCHOR) -> DataFrame:
         return rows.withColumns({**following, "future_move": indicators.move_after(1, blocks)})
 
     require_anchor(bars, anchor)
-    matched, blocks = _with_anchor(bars, anchor)
+    matched, blocks = _with_anchor(bars, anchor, anchor_direction)
     steps = (*_framed(next_bar, _place), indicators.ema_trend)
     return own_for_anchor(over_series(matched, *steps, blocks=blocks), anchor).selectExpr(
-        "symbol", "seq", "ts", "close_price", "place", *FEATURES, *_NEXT.values(), "future_move"
-    )
-
-
-def lagged_features(features: DataFrame, params: DataFrame) -> DataFrame:
-    """From :func:`bar_features`: each bar with its label and the features of the bar before it.
-
-    The lag keeps a bar's own close, from which its label is measured, out of its features.
-    """
-    return with_label(features.where("next_ts IS NOT NULL"), params).selectExpr(
-        "next_seq AS seq",
         "symbol",
-        "next_ts AS ts",
-        "next_close AS close_price",
+        *_NEXT,
+        "place",
         *FEATURES,
-        "label",
+        " AND ".join(f"{name} IS NOT NULL" for name in FEATURES) + " AS complete",
+        *_NEXT.values(),
         "future_move",
     )
 
@@ -74,13 +67,21 @@ def lagged_features(features: DataFrame, params: DataFrame) -> DataFrame:
 def training_rows(
     features: DataFrame, params: DataFrame, known_moves_only: bool = False
 ) -> DataFrame:
-    """The rows of :func:`lagged_features` that have all nine features.
+    """From :func:`bar_features`: each bar's label with all nine features of the bar before it.
 
-    A series' last three bars are labelled 0 although their future is not known yet;
+    The lag keeps a bar's own close, from which its label is measured, out of its features. A
+    series' last three bars are labelled 0 although their future is not known yet;
     ``known_moves_only`` leaves such rows out.
     """
-    required = (*FEATURES, "future_move") if known_moves_only else FEATURES
-    return lagged_features(features, params).dropna(subset=required).drop("future_move")
+    required = "future_move" if known_moves_only else "next_ts"
+    return with_label(features.where(f"complete AND {required} IS NOT NULL"), params).selectExpr(
+        "next_seq AS seq",
+        "symbol",
+        "next_ts AS ts",
+        "next_close AS close_price",
+        *FEATURES,
+        "label",
+    )
 
 
 def training_set(bars: DataFrame, params: DataFrame, anchor: str = ANCHOR) -> DataFrame:
@@ -138,7 +139,7 @@ def features_at(scores: DataFrame, bars: DataFrame, anchor: str = ANCHOR) -> Dat
     )
     order = ("ts", "score_id")
     with_anchor = asof_join(scores, anchor_timeline(bars, anchor, blocks), order, TIMELINE_ORDER)
-    explained = asof_join(with_anchor, own, order, ("bar_ts", "bar_seq"), by=["symbol"])
+    explained = asof_join(with_anchor, materialize(own), order, ("bar_ts", "bar_seq"), ["symbol"])
     return explained.drop("bar_ts", *TIMELINE_ORDER)
 
 
@@ -148,10 +149,12 @@ def _framed(*others: Step) -> list[Step]:
     return [*first_pass, indicators.volatility_regime]
 
 
-def _with_anchor(bars: DataFrame, anchor: str) -> tuple[DataFrame, Blocks]:
+def _with_anchor(
+    bars: DataFrame, anchor: str, direction: Direction = "nearest"
+) -> tuple[DataFrame, Blocks]:
     # The anchor is joined first, while the rows are still narrow.
     blocks = series_blocks(bars)
-    matches = nearest_anchor_by_time(bars, anchor, blocks).drop("anchor_ts")
+    matches = anchor_by_time(bars, anchor, blocks, direction).drop("anchor_ts")
     return bars.select(*SERIES_COLUMNS).join(matches, "ts", "left"), blocks
 
 

@@ -70,7 +70,7 @@ def _numbered_timeline(signals: DataFrame, bars: DataFrame) -> tuple[DataFrame,
     probes = signals.selectExpr(
         "*", "created_at AS _time", "1 AS _side", "signal_id AS _id", "0 AS _is_bar"
     )
-    timeline = probes.unionByName(reachable, allowMissingColumns=True)
+    timeline = probes.unionByName(materialize(reachable), allowMissingColumns=True)
     blocks = Blocks.plan(timeline, ["symbol"], ["_time", "_side", "_id"])
     numbered = blocks.accumulate(blocks.assign(timeline), _bars_passed=running_sum("_is_bar"))
     return materialize(numbered), blocks.largest_group

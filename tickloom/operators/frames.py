@@ -55,9 +55,3 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
     kept = [name for name in rows.columns if name not in columns]
     return rows.select(*kept, F.inline(F.array(values)))
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan of too few files among all cores, ahead of costly work on each row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)

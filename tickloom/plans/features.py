@@ -67,7 +67,7 @@ def asof_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each other symbol's bars with the volatility of the anchor bar nearest in time."""
     series = _series(spark, data_dir)
     others = series.where(F.col("symbol") != ANCHOR)
-    matched = others.join(anchor.nearest_anchor_by_time(series), "ts", "left")
+    matched = others.join(anchor.anchor_by_time(series), "ts", "left")
     return matched.select(*_BAR, "anchor_ts", *ANCHOR_FEATURES)
 
 

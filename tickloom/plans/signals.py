@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tickloom.jobs import signals as jobs
 from tickloom.jobs.workspace import Workspace
 from tickloom.operators import alerts, dashboard, evaluation, signals, trades
-from tickloom.operators.bars import clean_bars, parsed_series
+from tickloom.operators.bars import clean_bars
 from tickloom.operators.params import with_checked_params
+from tickloom.plans.features import move_label
 from tickloom.sources.database import Database
 from tickloom.sources.inputs import read_input
 
@@ -25,8 +26,7 @@ def _params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    series = parsed_series(read_input(spark, data_dir, "price_bars"))
-    return evaluation.judged_scores(_scores(spark, data_dir), series, _params(spark, data_dir))
+    return evaluation.judged_scores(_scores(spark, data_dir), move_label(spark, data_dir))
 
 
 def attach_symbol_params(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,16 @@ from pyspark.sql import SparkSession
 # The symbol whose volatility every other symbol uses as a measure of the whole market.
 ANCHOR = "BTC"
 
+# The symbols that are followed unless others are configured:
+# symbol, ticker, size of a large move, required confidence, take-profit and stop-loss distance.
+DEFAULT_SYMBOLS = (
+    ("BTC", "BTC-USD", 0.010, 0.51, 0.030, 0.012),
+    ("ETH", "ETH-USD", 0.010, 0.52, 0.025, 0.008),
+    ("SOL", "SOL-USD", 0.018, 0.53, 0.050, 0.020),
+    ("XRP", "XRP-USD", 0.018, 0.52, 0.050, 0.020),
+    ("BNB", "BNB-USD", 0.010, 0.51, 0.030, 0.012),
+)
+
 # Used for symbols that are not configured, or whose setting is missing.
 DEFAULT_MOVE_THRESHOLD = 0.018
 DEFAULT_CONFIDENCE = 0.52
@@ -63,3 +73,8 @@ TASK_MEMORY_ROWS = Limit("spark.tickloom.taskMemoryRows", 1_000_000)
 
 # Entries per page of the high/low summary that first-touch searches walk.
 PAGE_ROWS = Limit("spark.tickloom.pageRows", 256)
+
+
+def piece_rows(spark: SparkSession) -> int:
+    """The size of the pieces that a Python task is given where work can be divided at will."""
+    return min(UNCUT_GROUP_ROWS.get(spark), TASK_MEMORY_ROWS.get(spark))

@@ -1,9 +1,14 @@
 """The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.schemas import INPUTS
+from tickloom.settings import DEFAULT_SYMBOLS
 from tickloom.sources.files import Folder
+from tickloom.sources.scratch import materialize
+
+_DEFAULT_ROWS = {"symbol_params": DEFAULT_SYMBOLS, "sentiment_lexicon": (), "sent_alerts": ()}
 
 
 def has_input(spark: SparkSession, data_dir: str, table: str) -> bool:
@@ -16,6 +21,20 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUTS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_or_default(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like :func:`read_input`, but the tables that a deployment can do without may be absent."""
+    if table in _DEFAULT_ROWS and not has_input(spark, data_dir, table):
+        return materialize(spark.createDataFrame(_DEFAULT_ROWS[table], INPUTS[table]))
+    return read_input(spark, data_dir, table)
+
+
+def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
+    """A lexicon as it is usually published: lines of a term, a tab, its valence and maybe more."""
+    lines = spark.read.schema("term STRING, valence DOUBLE").csv(path, sep="\t", quote="")
+    words = lines.dropna().groupBy("term").agg(F.avg("valence").alias("valence"))
+    return words.selectExpr("term", "'word' AS kind", "valence")
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -15,6 +15,7 @@ import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,6 +81,8 @@ class Table:
         self._partition_by = dict(partition_by or {})
         self._sort_by = tuple(sort_by)
         self._bounded_partitions = bounded_partitions
+        # Committed folders never change, so their files need to be listed only once.
+        self._scan = lru_cache(maxsize=2)(self._list_and_scan)
 
     def commits(self) -> list[Commit]:
         """All finished changes, oldest first."""
@@ -100,7 +103,7 @@ class Table:
 
         Later commits do not affect the returned frame.
         """
-        return self._scan(self._current_folders()).where(partitions).selectExpr(*self.schema.names)
+        return self._rows(self._current_folders(), partitions)
 
     def last_added(self) -> DataFrame:
         """Rows that include the newest ids: those of the last append, or all after a rewrite."""
@@ -180,12 +183,16 @@ class Table:
         typed = rows.selectExpr(*[f"{value} AS {name}" for name, value in values.items()])
         if not self._partition_by:
             return typed
+        # Small partitions are gathered into one file each. Large ones are split over tasks, and
+        # if they are sorted, into files that do not overlap and so can be skipped by range.
+        order = (*self._partition_by, *self._sort_by)
         if self._bounded_partitions:
             balanced = typed.repartition(parallelism(self.spark), *self._partition_by)
+        elif self._sort_by:
+            balanced = typed.repartitionByRange(*order)
         else:
-            # This gathers small partitions into one file each and splits large ones over tasks.
-            balanced = typed.hint("rebalance", *self._partition_by)
-        return balanced.sortWithinPartitions(*self._partition_by, *self._sort_by)
+            balanced = typed.hint("rebalance", *order)
+        return balanced.sortWithinPartitions(*order)
 
     def _current_folders(self) -> list[str]:
         appended: list[str] = []
@@ -206,7 +213,7 @@ class Table:
             for partition, path in self._partitions(folder).items()
             if partition not in written
         ]
-        self._folder.create(f"{commit.folder}/{_IN_USE}", json.dumps([*written.values(), *kept]))
+        self._folder.create(f"{commit.folder}/{_IN_USE}", json.dumps([commit.folder, *kept]))
 
     def _partitions(self, folder: str) -> dict[str, str]:
         """The paths of the partitions in a commit's folder, or of one partition, by their name."""
@@ -214,10 +221,10 @@ class Table:
         paths = [folder] if "/" in folder else self._folder.glob(pattern)
         return {path.split("/", 1)[1]: path for path in paths}
 
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders).selectExpr(*self.schema.names)
+    def _rows(self, folders: Sequence[str], partitions: str = "true") -> DataFrame:
+        return self._scan(tuple(folders)).where(partitions).selectExpr(*self.schema.names)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _list_and_scan(self, folders: tuple[str, ...]) -> DataFrame:
         derived = [name for name in self._partition_by if name not in self.schema.names]
         stored = schema(self.schema, commit=STRING, **dict.fromkeys(derived, STRING))
         if not folders:

@@ -102,7 +102,8 @@ class MarketLoop(StreamJob):
         self._announce_news()
         if batch.number % self.every == 0:
             with keeping_earlier_models():
-                return self._retrain_and_scan(batch.tag)
+                self._retrain_and_scan(batch.tag)
+                return
         features = tracked_features(workspace, bars, batch)
         decisions = signals_from_features(features, workspace.models.read(), self.params)
         record_scan(workspace, decisions, self.params, batch.tag)
