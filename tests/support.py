@@ -2,18 +2,22 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.awkward import PARAMS
 from tickloom.plans import sql
+from tickloom.plans.catalog import named_queries
 from tickloom.schemas import INPUTS
 from tickloom.settings import PAGE_ROWS, TASK_MEMORY_ROWS, UNCUT_GROUP_ROWS, Limit
 
@@ -28,14 +32,32 @@ def hour(number: float) -> datetime:
 
 
 @contextmanager
-def limits(spark: SparkSession, values: Mapping[Limit, int]) -> Iterator[None]:
-    for limit, value in values.items():
-        spark.conf.set(limit.key, value)
+def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for limit in values:
-            spark.conf.unset(limit.key)
+        for key in values:
+            spark.conf.unset(key)
+
+
+def limits(spark: SparkSession, values: Mapping[Limit, int]) -> AbstractContextManager:
+    return session_settings(spark, {limit.key: value for limit, value in values.items()})
+
+
+@contextmanager
+def started(spark: SparkSession, names: Iterable[str], folder: str) -> Iterator[dict[str, Future]]:
+    """Run named queries side by side; on small tables each alone would leave most cores idle."""
+    queries = named_queries()
+
+    @inheritable_thread_target(spark)
+    def run(name: str) -> pa.Table:
+        return queries[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 def _arrow_table(rows: Iterable[Sequence | Mapping], columns: StructType) -> pa.Table:
@@ -64,6 +86,17 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence | Mapping]
     return str(folder)
 
 
+def history_until(folder: Path, bars: Sequence[Mapping], until: datetime = datetime.max) -> str:
+    """A data folder whose raw history holds the bars up to a time, arriving in the given order."""
+    raw = [
+        {"seq": seq, "symbol": bar["symbol"], "bar_time": str(bar["ts"])}
+        | {name: repr(bar[name]) for name in ("close_price", "volume")}
+        for seq, bar in enumerate(bars)
+        if bar["ts"] <= until
+    ]
+    return write_tables(folder, {"price_bars": raw, "symbol_params": PARAMS})
+
+
 def expected(name: str, data_dir: str) -> pa.Table:
     """The result of one of the library's DuckDB statements."""
     with duckdb.connect() as connection:

@@ -1,6 +1,6 @@
 """Windows over cut groups must equal windows over whole groups, and must divide the work."""
 
-from itertools import accumulate as running
+from itertools import accumulate
 
 import pytest
 from hypothesis import given
@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import TINY_LIMITS, column, frame, limits, records
-from tickloom.operators import blocks
+from tickloom.operators import blocks, running
 from tickloom.operators.blocks import BLOCK, OWN, Blocks
 from tickloom.settings import UNCUT_GROUP_ROWS
 
@@ -26,7 +26,7 @@ def fold(values, combine):
     def step(total, value):
         return total if value is None else value if total is None else combine(total, value)
 
-    return list(running(values, step))
+    return list(accumulate(values, step))
 
 
 @given(keyed_values)
@@ -37,10 +37,10 @@ def test_running_values_cross_cuts(spark, pairs):
             rows,
             ["key"],
             ["id"],
-            total=blocks.running_sum("value"),
-            peak=blocks.running_max("value"),
-            earlier=blocks.last_known("value"),
-            later=blocks.next_known("value"),
+            total=running.running_sum("value"),
+            peak=running.running_max("value"),
+            earlier=running.last_known("value"),
+            later=running.next_known("value"),
         )
     found = sorted(records(result), key=lambda row: row["id"])
     assert len(found) == len(pairs)

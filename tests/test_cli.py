@@ -54,7 +54,8 @@ def test_news_commands(tickloom, workspace, awkward_dir):
 
 
 def test_streams_and_queries_by_name(spark, tickloom, workspace, awkward_dir, tmp_path):
-    assert set(STREAMS) == {job.name for job in StreamJob.__subclasses__()}
+    jobs = [job for base in StreamJob.__subclasses__() for job in (base, *base.__subclasses__())]
+    assert set(STREAMS) == {job.name for job in jobs if hasattr(job, "name")}
     tickloom("stream", "board")
     tickloom("query", "latest_signals", "--output", str(tmp_path / "result"))
     result = spark.read.parquet(str(tmp_path / "result"))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from tests.support import assert_same_rows, column, expected, frame, hour, records
+from tests.support import assert_same_rows, column, expected, frame, hour, records, session_settings
 from tickloom.jobs import history
 from tickloom.operators.bars import freshness
 from tickloom.schemas import BAR_VALUES
@@ -38,11 +38,8 @@ def test_a_folder_of_real_files_reads_like_its_lines(spark, workspace, sample_di
         with open(folder / line["file_name"], "a", newline="\r\n") as file:
             print(line["line_text"], file=file)
     # Small splits, so that most tasks never see the header of the file that they read.
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    try:
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         imported = history.import_csv(workspace, read_csv_lines(spark, str(folder)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     wanted = expected("scan_bars_csv", sample_dir)
     assert_same_rows(imported.select("symbol", "ts", *BAR_VALUES), wanted)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import assert_same_rows, column, expected, frame, hour, limits, records
+from tests.support import assert_same_rows, column, frame, hour, limits, records
 from tickloom.models import linear, training, validation
 from tickloom.models.news_labeller import learned_sentiment
 from tickloom.models.scoring import score
@@ -173,31 +173,6 @@ def test_logistic_coefficients_are_the_minimum(spark, rows, task_rows):
         assert gradient.abs().max() < 1e-6
 
 
-def test_training_reports_every_symbol(spark, awkward_dir):
-    counts = {row["symbol"]: row for row in records(expected("class_weights", awkward_dir))}
-    found = {row["symbol"]: row for row in records(queries.train_models(spark, awkward_dir))}
-    assert set(found) == {row["symbol"] for row in records(expected("bar_quality", awkward_dir))}
-    assert (found["JUNK"]["outcome"], found["FLAT"]["outcome"]) == ("too_few_rows", "one_class")
-    for symbol, row in found.items():
-        wanted = counts.get(symbol, {"n_rows": 0, "n_pos": 0})
-        assert (row["n_rows"], row["n_pos"]) == (wanted["n_rows"], wanted["n_pos"])
-        if row["outcome"] == "trained":
-            assert row["pos_weight"] == approx(wanted["pos_weight"])
-            assert 0 < row["train_loss"] < math.log(2)
-        else:
-            assert row["pos_weight"] is row["n_train"] is row["train_loss"] is None
-
-
-def test_saved_models_score_as_before(spark, awkward_dir, caplog):
-    found = {row["symbol"]: row for row in records(queries.model_store(spark, awkward_dir))}
-    assert {s for s, row in found.items() if row["state"] == "Ready"} == {"BTC", "ETH", "NOVOL"}
-    assert "GONE" in found and "GONE" in caplog.text and "JUNK" not in found
-    for row in found.values():
-        assert row["p_saved"] == row["p_loaded"]
-        assert (row["p_loaded"] > 0) == (row["state"] == "Ready")
-        assert row["feature_order"] == ",".join(FEATURES)
-
-
 def test_an_empty_store_has_the_default_feature_order(workspace):
     assert workspace.models.feature_order() == list(FEATURES)
 

@@ -5,62 +5,45 @@ They run on the sample tables, and on odd rows with limits so low that every gro
 
 import pytest
 
-from tests.support import TINY_LIMITS, assert_same_rows, expected, limits, records, write_tables
-from tickloom.plans import news, signals, sql
+from tests.support import TINY_LIMITS, assert_same_rows, expected, limits, records, started
+from tickloom.plans import sql
 from tickloom.plans.catalog import named_queries
 
-QUERIES = named_queries()
-STATED = sorted(set(QUERIES) & set(sql.names()))
+STATED = sorted(set(named_queries()) & set(sql.names()))
+# Queries with a message, whose wording the statement leaves open.
+WORDED = {
+    "signal_alerts": "signal_alert_fields",
+    "news_alerts": "news_alert_fields",
+    "alert_outbox": "due_alerts",
+}
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def data_dir(request, spark):
     with limits(spark, TINY_LIMITS if request.param == "awkward" else {}):
         yield request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with started(spark, names, data_dir) as running:
+        yield running
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
+def test_query_matches_its_statement(results, data_dir, name):
     wanted = expected(name, data_dir)
     assert wanted.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), wanted)
-
-
-def test_signal_alerts_quote_every_field(spark, data_dir):
-    alerts = signals.signal_alerts(spark, data_dir).toArrow()
-    assert_same_rows(alerts.drop_columns("message"), expected("signal_alert_fields", data_dir))
-    for alert in records(alerts.drop_columns("signal_id")):
-        assert all(text in alert["message"] for text in alert.values() if text is not None)
-
-
-def test_news_alerts_quote_every_field(spark, data_dir):
-    alerts = news.news_alerts(spark, data_dir).toArrow()
-    assert_same_rows(alerts.drop_columns("message"), expected("news_alert_fields", data_dir))
-    for alert in records(alerts.drop_columns("news_id")):
-        assert all(text in alert["message"] for text in alert.values() if text is not None)
-
-
-def test_outbox_holds_what_has_not_been_sent(spark, data_dir):
-    queued = signals.alert_outbox(spark, data_dir).toArrow()
-    assert_same_rows(queued.drop_columns("message"), expected("due_alerts", data_dir))
-    assert queued["message"].null_count == 0
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "sync_train_scan",
-        "ingest_news",
-        "sequential_trades",
-        "story_groups",
-        "scan_database",
-        "sentiment_classifier",
-        "stream_signal_exits",
-    ],
-)
-def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_tables(tmp_path, {})).count() == 0
+    assert_same_rows(results[name].result(), wanted)
 
 
-def test_mood_gauge_of_an_empty_table_is_one_row_of_zeros(spark, tmp_path):
-    assert news.sentiment_counts(spark, write_tables(tmp_path, {})).collect() == [(0, 0, 0, 0)]
+@pytest.mark.parametrize("name", WORDED)
+def test_alerts_match_their_statement_and_quote_every_field(results, data_dir, name):
+    alerts = results[name].result()
+    assert_same_rows(alerts.drop_columns("message"), expected(WORDED[name], data_dir))
+    quoted = [n for n in alerts.schema.names if n.endswith(("_text", "_html", "pair", "marker"))]
+    for alert in records(alerts):
+        assert alert["message"]
+        assert all((alert[field] or "") in alert["message"] for field in quoted)

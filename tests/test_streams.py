@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from tests import awkward
-from tests.support import assert_same_rows, column, expected, records, write_part, write_tables
+from tests.support import assert_same_rows, column, expected, history_until, records, write_part
 from tickloom.jobs import market
 from tickloom.jobs.history import seed_history, whole_history
 from tickloom.jobs.news import seed_news
@@ -87,18 +87,6 @@ def assert_scored(scans, forests, data_dir):
         assert scan["p"] == (approx(forest.probability(x)[0]) if forest else 0), scan
 
 
-def history_until(folder, stored_bars, live_bars, until):
-    """Input tables whose raw history holds the stored and the live bars up to a time."""
-    bars = stored_bars + [bar | {"seq": 2**60 + n} for n, bar in enumerate(live_bars)]
-    raw = [
-        {"seq": bar["seq"], "symbol": bar["symbol"], "bar_time": str(bar["ts"])}
-        | {name: repr(bar[name]) for name in ("close_price", "volume")}
-        for bar in bars
-        if bar["ts"] <= until
-    ]
-    return write_tables(folder, {"price_bars": raw, "symbol_params": awkward.PARAMS})
-
-
 def test_cycle_bars(workspace, deliver, awkward_dir):
     deliver(CycleBars(workspace), "price_ticks", shuffled_halves("price_ticks"), "live_bars")
     assert_stated(workspace.live_bars.read(), "stream_ticks", awkward_dir)
@@ -162,9 +150,9 @@ def test_each_cycle_is_scored_with_what_was_known_at_its_end(
     assert workspace.signal_log.read().count() == len(scans)
     assert_each_long_alerted_once(workspace)
 
-    stored_bars = records(expected("clean_bars", awkward_dir))
+    stored_bars = records(expected("clean_bars", awkward_dir).sort_by("seq"))
     for number, cycle in enumerate(sorted({scan["ts"] for scan in scans})):
-        folder = history_until(tmp_path / str(number), stored_bars, live_bars, cycle)
+        folder = history_until(tmp_path / str(number), stored_bars + live_bars, cycle)
         assert_scored([scan for scan in scans if scan["ts"] == cycle], forests, folder)
 
 
@@ -177,9 +165,10 @@ def test_the_market_loop_ends_with_models_of_the_whole_history(
     first, rest = shuffled_halves("price_ticks")
     deliver(job, "price_ticks", [first, *cut(rest, 0.5)], "signal_log")
 
-    stored, live = (records(expected(name, awkward_dir)) for name in ("clean_bars", "stream_ticks"))
+    stored = records(expected("clean_bars", awkward_dir).sort_by("seq"))
+    live = records(expected("stream_ticks", awkward_dir))
     assert whole_history(workspace).count() == len(stored) + len(live)
-    folder = history_until(tmp_path / "final", stored, live, max(bar["ts"] for bar in stored))
+    folder = history_until(tmp_path / "final", stored + live)
     last_scan = workspace.scans.committed(workspace.scans.last_tag())
     last_bars = expected("last_bar", folder).select(["symbol", "ts", "close_price"])
     assert_same_rows(last_scan.selectExpr("symbol", "ts", "price AS close_price"), last_bars)

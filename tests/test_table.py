@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import frame
+from tests.support import frame, session_settings
 from tickloom.sources.scratch import materialize, scratch_scope, shared_folder
 from tickloom.sources.table import BY_SYMBOL, Table
 
@@ -89,3 +89,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
         assert file.is_relative_to(shared_folder(spark).removeprefix("file:"))
     assert not file.exists()
     assert lasting.count() == 3
+
+
+def test_a_flood_of_identical_rows_is_written_by_several_tasks(spark, tmp_path):
+    table = Table(spark, str(tmp_path), StructType.fromDDL(LAYOUT), BY_SYMBOL, ["id"])
+    copies = spark.range(0, 4000, numPartitions=4).selectExpr("'A' symbol", "1 id", "1 version")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        written = table.append(copies)
+    assert written.count() == 4000
+    assert len(written.inputFiles()) == 4

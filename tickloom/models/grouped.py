@@ -46,8 +46,8 @@ def fit_per_group(
 ) -> DataFrame:
     """One row of ``keys`` and ``fitted`` columns for each of ``groups``.
 
-    ``rows`` are training rows with the keys. ``groups`` has the keys, each
-    group's number of rows as ``n_train`` and the weight of its positives as ``pos_weight``.
+    ``rows`` are training rows with the keys. ``groups`` has the keys, each group's number of rows
+    as ``n_train`` and the weight of its positives as ``pos_weight``.
     """
     spark = rows.sparkSession
     result = schema(groups.select(*keys).schema, fitted)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import time_literal
 from tickloom.operators.asof import Direction, asof_join
 from tickloom.operators.blocks import Blocks
-from tickloom.operators.indicators import SERIES_ORDER, over_series, returns
+from tickloom.operators.indicators import SERIES_ORDER, next_bar, over_series, returns
 from tickloom.settings import ANCHOR, ANCHOR_FEATURES
 from tickloom.sources.scratch import materialize
 
@@ -34,23 +34,18 @@ def require_anchor(bars: DataFrame, anchor: str = ANCHOR) -> None:
 def anchor_volatility(
     bars: DataFrame, anchor: str = ANCHOR, blocks: Blocks | None = None
 ) -> DataFrame:
-    """Each anchor bar's absolute returns. ``superseded`` marks a bar whose time comes again."""
-
-    def mark_superseded(rows: DataFrame, blocks: Blocks) -> DataFrame:
-        again = F.lead("ts").over(blocks.window).eqNullSafe(F.col("ts"))
-        return rows.withColumn("superseded", again)
-
+    """Each anchor bar's absolute returns, and the time of the bar after it."""
     own = bars.where(F.col("symbol") == anchor)
     moves = [F.abs(ret).alias(feature) for feature, ret in _RETURN_OF.items()]
-    measured = over_series(own, returns, mark_superseded, blocks=blocks)
-    return measured.select("seq", "ts", *moves, "superseded")
+    measured = over_series(own, returns, next_bar, blocks=blocks)
+    return measured.select("seq", "ts", *moves, "next_ts")
 
 
 def anchor_timeline(
     bars: DataFrame, anchor: str = ANCHOR, blocks: Blocks | None = None
 ) -> DataFrame:
     """The anchor's volatility with one row per time, stored, as the right side of as-of joins."""
-    current = anchor_volatility(bars, anchor, blocks).where("NOT superseded")
+    current = anchor_volatility(bars, anchor, blocks).where("next_ts IS DISTINCT FROM ts")
     return materialize(current.selectExpr("ts AS anchor_ts", "seq AS anchor_seq", *ANCHOR_FEATURES))
 
 

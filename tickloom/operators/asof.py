@@ -6,7 +6,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.blocks import accumulate, last_known, next_known
+from tickloom.operators.blocks import accumulate
+from tickloom.operators.running import last_known, next_known
 
 Direction = Literal["backward", "forward", "nearest"]
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.cells import finite, parse_bar_time, parse_number, ticker_symbol
 from tickloom.functions.times import hour_start, hours_between, time_literal
-from tickloom.operators.blocks import Blocks, running_max
+from tickloom.operators.blocks import Blocks
 from tickloom.operators.frames import computed_once, last_per
+from tickloom.operators.running import running_max
 from tickloom.schemas import BAR_VALUES, HISTORY
 from tickloom.sources.scratch import materialize
 
@@ -32,9 +33,14 @@ def parse_bars(raw: DataFrame) -> DataFrame:
     return parsed.select("seq", "symbol", "ts", *values)
 
 
+def usable(bars: DataFrame) -> DataFrame:
+    """The bars that have a time and a close. Repeated times and zero closes stay."""
+    return bars.where("ts IS NOT NULL AND close_price IS NOT NULL")
+
+
 def clean_bars(raw: DataFrame) -> DataFrame:
-    """The typed bars that have a time and a close. Repeated times and zero closes stay."""
-    return parse_bars(raw).where("ts IS NOT NULL AND close_price IS NOT NULL")
+    """The usable bars of the raw history, typed."""
+    return usable(parse_bars(raw))
 
 
 def parsed_series(raw: DataFrame) -> DataFrame:
@@ -64,8 +70,7 @@ def fresh_bars(feed: DataFrame) -> DataFrame:
 
 
 def _hourly(feed: DataFrame) -> DataFrame:
-    typed = feed.withColumns({name: finite(name) for name in BAR_VALUES})
-    return typed.where("ts IS NOT NULL AND close_price IS NOT NULL")
+    return usable(feed.withColumns({name: finite(name) for name in BAR_VALUES}))
 
 
 def bar_precedence() -> list[Column]:

@@ -13,7 +13,6 @@ Groups that fit a task are left whole, and if all do, the plan is that of a plai
 """
 
 import json
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.literals import constant
+from tickloom.operators.running import Running, running_sum
 from tickloom.session import parallelism
 from tickloom.settings import SEED, UNCUT_GROUP_ROWS
 
@@ -36,22 +36,10 @@ MAX_BLOCKS = 16_384
 MIN_SAMPLES_PER_BLOCK = 64
 SAMPLES_PER_OVERLAP_ROW = 16
 
-_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-
-@dataclass(frozen=True)
-class Running:
-    """A value accumulated along a group. Make one with the functions at the end of this module."""
-
-    column: str
-    # The value at a row, from the rows of its block up to and including it.
-    inclusive: Callable[[str, WindowSpec], Column]
-    # The same without the row itself; applied to block summaries, it is what enters each block.
-    exclusive: Callable[[str, WindowSpec], Column]
-    # The summary of a block, given the column and the rows' positions.
-    summary: Callable[[str, Column], Column]
-    # The final value, from the one within the block and the one that entered it.
-    merge: Callable[[Column, Column], Column]
+_EXACT_JSON = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+}
 
 
 @dataclass(frozen=True, eq=False)
@@ -251,52 +239,3 @@ def with_next_ids(rows: DataFrame, stored: DataFrame, name: str, order: Sequence
     """Give rows the ids that follow the highest one in ``stored``, rising along ``order``."""
     highest = F.coalesce(stored.agg(F.max(name)).scalar(), F.lit(0))
     return number_rows(rows, [], order, name).withColumn(name, F.col(name) + highest)
-
-
-def _cumulative(column: str, aggregate: Callable, merge: Callable) -> Running:
-    def up_to(end: int) -> Callable[[str, WindowSpec], Column]:
-        return lambda name, w: aggregate(name).over(w.rowsBetween(Window.unboundedPreceding, end))
-
-    return Running(column, up_to(0), up_to(-1), lambda name, _: aggregate(name), merge)
-
-
-def _skipping_nulls(combine: Callable) -> Callable[[Column, Column], Column]:
-    return lambda left, right: F.coalesce(combine(left, right), left, right)
-
-
-def _known_by(pick: Callable) -> Callable[[str, Column], Column]:
-    return lambda name, position: pick(name, F.when(F.isnotnull(name), position))
-
-
-def running_sum(column: str) -> Running:
-    """The sum so far."""
-    return _cumulative(column, F.sum, _skipping_nulls(operator.add))
-
-
-def running_product(column: str) -> Running:
-    """The product so far."""
-    return _cumulative(column, F.product, _skipping_nulls(operator.mul))
-
-
-def running_max(column: str) -> Running:
-    """The greatest value so far."""
-    return _cumulative(column, F.max, F.greatest)
-
-
-def last_known(column: str) -> Running:
-    """The row's value or, if that is null, the nearest earlier one that is not."""
-    filled = _cumulative(column, lambda name: F.last(name, ignorenulls=True), F.coalesce)
-    return replace(filled, summary=_known_by(F.max_by))
-
-
-def next_known(column: str) -> Running:
-    """The row's value or, if that is null, the nearest later one that is not."""
-
-    # Unlike a frame that ends at UNBOUNDED FOLLOWING, this takes linear time.
-    def later(name: str, window: WindowSpec) -> Column:
-        return F.expr(f"lead({name}) IGNORE NULLS").over(window)
-
-    def here_or_later(name: str, window: WindowSpec) -> Column:
-        return F.coalesce(name, later(name, window))
-
-    return Running(column, here_or_later, later, _known_by(F.min_by), F.coalesce)

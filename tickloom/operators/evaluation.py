@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.asof import asof_join
-from tickloom.operators.blocks import accumulate, running_sum
+from tickloom.operators.blocks import Blocks, accumulate
+from tickloom.operators.features import with_label, without_outdated
+from tickloom.operators.indicators import future_move, next_bar, over_series
+from tickloom.operators.running import running_sum
 from tickloom.sources.scratch import materialize
 
 CALIBRATION_BUCKETS = 10
 
 
-def judged_scores(scores: DataFrame, labelled_bars: DataFrame) -> DataFrame:
+def judged_scores(
+    scores: DataFrame, bars: DataFrame, params: DataFrame, blocks: Blocks | None = None
+) -> DataFrame:
     """The valid scores with the ``label`` of the last bar at or before them, if that is known."""
-    moves = labelled_bars.selectExpr(
+    series = over_series(bars, next_bar, future_move, blocks=blocks)
+    moves = with_label(without_outdated(series, scores), params).selectExpr(
         "symbol", "ts AS bar_ts", "seq", "IF(future_move IS NULL, NULL, label) AS label"
     )
     valid = scores.where("p BETWEEN 0 AND 1").select("score_id", "symbol", "ts", "p")

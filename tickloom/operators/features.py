@@ -19,16 +19,15 @@ from tickloom.operators.anchor import (
     require_anchor,
 )
 from tickloom.operators.asof import Direction, asof_join
-from tickloom.operators.blocks import BLOCK, OWN, Blocks, last_known, next_known
+from tickloom.operators.blocks import BLOCK, OWN, Blocks
 from tickloom.operators.indicators import Step, over_series, series_blocks
 from tickloom.operators.params import with_params
+from tickloom.operators.running import last_known, next_known
 from tickloom.settings import ANCHOR, FEATURES, OWN_FEATURES
 from tickloom.sources.scratch import materialize
 
 SERIES_COLUMNS = ("seq", "symbol", "ts", "close_price", "volume")
 
-_NEXT = {"seq": "next_seq", "ts": "next_ts", "close_price": "next_close"}
-
 
 def with_label(moves: DataFrame, params: DataFrame) -> DataFrame:
     """Add ``label``: 1 if ``future_move`` reaches the symbol's threshold, else 0."""
@@ -46,21 +45,17 @@ def bar_features(
     anchor bar may lie in the future; a ``backward`` direction rules that out.
     """
 
-    def next_bar(rows: DataFrame, blocks: Blocks) -> DataFrame:
-        following = {ahead: F.lead(name).over(blocks.window) for name, ahead in _NEXT.items()}
-        return rows.withColumns({**following, "future_move": indicators.move_after(1, blocks)})
+    def next_move(rows: DataFrame, blocks: Blocks) -> DataFrame:
+        return rows.withColumn("future_move", indicators.move_after(1, blocks))
 
     require_anchor(bars, anchor)
     matched, blocks = _with_anchor(bars, anchor, anchor_direction)
-    steps = (*_framed(next_bar, _place), indicators.ema_trend)
+    steps = (*_framed(indicators.next_bar, next_move, _place), indicators.ema_trend)
     return own_for_anchor(over_series(matched, *steps, blocks=blocks), anchor).selectExpr(
-        "symbol",
-        *_NEXT,
-        "place",
+        *("symbol", "seq", "ts", "close_price", "place"),
         *FEATURES,
         " AND ".join(f"{name} IS NOT NULL" for name in FEATURES) + " AS complete",
-        *_NEXT.values(),
-        "future_move",
+        *("next_seq", "next_ts", "next_close", "future_move"),
     )
 
 
@@ -134,7 +129,8 @@ def filled_features(bars: DataFrame, anchor: str = ANCHOR) -> DataFrame:
 def features_at(scores: DataFrame, bars: DataFrame, anchor: str = ANCHOR) -> DataFrame:
     """Add to each score the features that were known at its time, and their bar's ``bar_seq``."""
     blocks = series_blocks(bars)
-    own = over_series(bars, *_framed(), indicators.ema_trend, blocks=blocks).selectExpr(
+    rows = over_series(bars, *_framed(indicators.next_bar), indicators.ema_trend, blocks=blocks)
+    own = without_outdated(rows, scores).selectExpr(
         "symbol", "ts AS bar_ts", "seq AS bar_seq", *OWN_FEATURES
     )
     order = ("ts", "score_id")
@@ -143,6 +139,12 @@ def features_at(scores: DataFrame, bars: DataFrame, anchor: str = ANCHOR) -> Dat
     return explained.drop("bar_ts", *TIMELINE_ORDER)
 
 
+def without_outdated(bars: DataFrame, probes: DataFrame) -> DataFrame:
+    """Drop the bars whose ``next_ts`` shows that they were outdated before the first probe."""
+    earliest = probes.agg(F.min("ts")).scalar()
+    return bars.where(F.isnull("next_ts") | (F.col("next_ts") > earliest))
+
+
 def _framed(*others: Step) -> list[Step]:
     """The steps with bounded frames, ordered so that Spark merges them into two window passes."""
     first_pass = [indicators.volume_ratio, indicators.returns, *others, indicators.bollinger]

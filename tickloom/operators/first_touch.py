@@ -10,7 +10,8 @@ series of a trillion bars has five levels.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.blocks import Blocks, running_sum
+from tickloom.operators.blocks import Blocks
+from tickloom.operators.running import running_sum
 from tickloom.settings import PAGE_ROWS
 from tickloom.sources.scratch import materialize
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators import indicators
-from tickloom.operators.blocks import OWN, Blocks, last_known, running_max, running_sum
+from tickloom.operators.blocks import OWN, Blocks
 from tickloom.operators.indicators import LOOK_BACK, SERIES_ORDER, over_series
+from tickloom.operators.running import last_known, running_max, running_sum
 from tickloom.schemas import SERIES_TAILS
 from tickloom.settings import OWN_FEATURES
 

@@ -2,7 +2,7 @@
 
 A series is ordered by ``ts``, then ``seq``. Every lag and window counts bars, not hours: gaps do
 not matter, and bars with a repeated time are separate bars. Indicators are steps for
-:func:`over_series`, which runs any number of them in one shuffle and one sort::
+:func:`over_series`, which runs any number of them in one shuffle::
 
     over_series(bars, returns, bollinger, volatility_regime)
 """
@@ -112,6 +112,12 @@ def neutral_without_volume(rows: DataFrame) -> DataFrame:
     return rows.withColumn("volume_ratio", ratio).drop("has_volume")
 
 
+def next_bar(rows: DataFrame, blocks: Blocks) -> DataFrame:
+    """``next_seq``, ``next_ts`` and ``next_close``; null on a series' last bar."""
+    names = {"next_seq": "seq", "next_ts": "ts", "next_close": "close_price"}
+    return rows.withColumns({new: F.lead(old).over(blocks.window) for new, old in names.items()})
+
+
 def future_move(rows: DataFrame, blocks: Blocks) -> DataFrame:
     """``future_move``: the relative distance, up or down, to the close three bars later."""
     return rows.withColumn("future_move", move_after(0, blocks))

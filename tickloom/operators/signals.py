@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.cells import finite
 from tickloom.functions.labels import is_active
-from tickloom.operators.blocks import OWN, Blocks, accumulate, running_sum
+from tickloom.operators.blocks import OWN, Blocks, accumulate
 from tickloom.operators.frames import last_per
 from tickloom.operators.params import with_params
+from tickloom.operators.running import running_sum
 from tickloom.settings import LONG, WAIT
 
 LOG_ORDER = ("created_at", "signal_id")

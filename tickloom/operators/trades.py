@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.cells import finite
 from tickloom.functions.times import hours_between, month_start
 from tickloom.operators.asof import asof_join
-from tickloom.operators.blocks import Blocks, number_rows, running_max, running_product, running_sum
+from tickloom.operators.blocks import Blocks, number_rows
 from tickloom.operators.chains import follow_chains
 from tickloom.operators.first_touch import first_touch
+from tickloom.operators.running import running_max, running_product, running_sum
 from tickloom.operators.signals import LOG_ORDER, latest_signals
 from tickloom.operators.ticks import usable_quotes
 from tickloom.settings import LONG

@@ -7,8 +7,8 @@ from tickloom.jobs import signals as jobs
 from tickloom.jobs.workspace import Workspace
 from tickloom.operators import alerts, dashboard, evaluation, signals, trades
 from tickloom.operators.bars import clean_bars
+from tickloom.operators.indicators import series_blocks
 from tickloom.operators.params import with_checked_params
-from tickloom.plans.features import move_label
 from tickloom.sources.database import Database
 from tickloom.sources.inputs import read_input
 
@@ -26,7 +26,10 @@ def _params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.judged_scores(_scores(spark, data_dir), move_label(spark, data_dir))
+    raw = read_input(spark, data_dir, "price_bars")
+    blocks = series_blocks(raw, prepare=clean_bars)
+    scores, params = _scores(spark, data_dir), _params(spark, data_dir)
+    return evaluation.judged_scores(scores, clean_bars(raw), params, blocks)
 
 
 def attach_symbol_params(spark: SparkSession, data_dir: str) -> DataFrame:

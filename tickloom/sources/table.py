@@ -189,7 +189,8 @@ class Table:
         if self._bounded_partitions:
             balanced = typed.repartition(parallelism(self.spark), *self._partition_by)
         elif self._sort_by:
-            balanced = typed.repartitionByRange(*order)
+            # The input partition tells apart even a flood of identical rows.
+            balanced = typed.repartitionByRange(*order, F.spark_partition_id())
         else:
             balanced = typed.hint("rebalance", *order)
         return balanced.sortWithinPartitions(*order)

@@ -3,31 +3,26 @@
 from pyspark.sql import DataFrame
 
 from tickloom.functions.times import hour_start
-from tickloom.jobs.workspace import SEED_TAG, Workspace
+from tickloom.jobs.workspace import SEED_TAG
 from tickloom.operators import bars, ticks
 from tickloom.operators.frames import not_yet_stored
-from tickloom.schemas import QUOTES
 from tickloom.sources.scratch import materialize
 from tickloom.streaming.base import Batch, StreamJob
 
 
-def store_cycle_bars(workspace: Workspace, batch: Batch) -> DataFrame:
-    """Merge a batch of ticks into the live bars, and return the batch's own bars.
+class CycleBars(StreamJob):
+    """Ticks to ``live_bars``: one flat bar per symbol and 30-second cycle.
 
     A cycle may be spread over several batches; its latest quote wins, whenever that arrives.
     """
-    cycle_bars = materialize(ticks.cycle_bars(batch.rows))
-    workspace.live_bars.upsert(cycle_bars, bars.BAR_KEY, ticks.CYCLE_PRECEDENCE, batch.tag)
-    return cycle_bars
-
-
-class CycleBars(StreamJob):
-    """Ticks to ``live_bars``: one flat bar per symbol and 30-second cycle."""
 
     name = "cycle-bars"
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return ticks.cycle_bars(rows)
+
     def process(self, batch: Batch) -> None:
-        store_cycle_bars(self.workspace, batch)
+        self.workspace.live_bars.upsert(batch.rows, bars.BAR_KEY, ticks.CYCLE_PRECEDENCE, batch.tag)
 
 
 class HourlyBars(StreamJob):
@@ -35,14 +30,14 @@ class HourlyBars(StreamJob):
 
     name = "hourly-bars"
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        return ticks.usable_quotes(source).select(*QUOTES.names)
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return ticks.distinct_quotes(rows)
 
     def process(self, batch: Batch) -> None:
         quotes = self.workspace.quotes
         # Copies of a tick share its time, so only the days of this batch can hold earlier ones.
         seen = quotes.read_partitions_of(batch.rows)
-        new = quotes.append(not_yet_stored(batch.rows.distinct(), seen, ["tick_id"]), batch.tag)
+        new = quotes.append(not_yet_stored(batch.rows, seen, ["tick_id"]), batch.tag)
 
         changed = new.select("symbol", hour_start("ts").alias("hour")).distinct()
         same_days = quotes.read_partitions_of(new).withColumn("hour", hour_start("ts"))

@@ -10,7 +10,7 @@ from tickloom.jobs.market import train
 from tickloom.jobs.workspace import Workspace
 from tickloom.models.training import DEFAULT_TREES
 from tickloom.models.trees import TreeSettings
-from tickloom.operators.bars import clean_bars, with_origin
+from tickloom.operators.bars import parse_bars, usable, with_origin
 from tickloom.operators.features import with_current_anchor
 from tickloom.operators.frames import without_keys
 from tickloom.operators.incremental import advance, last_rows, rewind
@@ -58,21 +58,25 @@ def keeping_earlier_models() -> Iterator[None]:
         log.exception("Retraining failed. The earlier models stay in use.")
 
 
-def _store_bars(workspace: Workspace, batch: Batch) -> DataFrame:
-    return workspace.history.append(with_origin(clean_bars(batch.rows), "stored"), batch.tag)
+class _BarStream(StreamJob):
+    def transform(self, source: DataFrame) -> DataFrame:
+        return parse_bars(source)
 
+    def _store(self, batch: Batch) -> DataFrame:
+        return self.workspace.history.append(with_origin(usable(batch.rows), "stored"), batch.tag)
 
-class CurrentFeatures(StreamJob):
+
+class CurrentFeatures(_BarStream):
     """Raw bars to ``history`` and ``current_features``. Bars may come in any order."""
 
     name = "current-features"
 
     def process(self, batch: Batch) -> None:
-        features = tracked_features(self.workspace, _store_bars(self.workspace, batch), batch)
+        features = tracked_features(self.workspace, self._store(batch), batch)
         self.workspace.current_features.replace(features, batch.tag)
 
 
-class Retraining(StreamJob):
+class Retraining(_BarStream):
     """Raw bars to ``history`` and ``models``, retraining in every ``every``-th batch."""
 
     name = "retraining"
@@ -91,7 +95,7 @@ class Retraining(StreamJob):
         symbols = self.workspace.symbols
         seen = batch.rows.select("symbol").distinct()
         symbols.append(without_keys(seen, symbols.read(), ["symbol"]), batch.tag)
-        _store_bars(self.workspace, batch)
+        self._store(batch)
         if batch.number % self.every == 0:
             with keeping_earlier_models():
                 self._retrain(batch.tag)

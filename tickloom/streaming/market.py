@@ -18,14 +18,14 @@ from tickloom.operators.asof import asof_join
 from tickloom.operators.indicators import SERIES_ORDER, neutral_without_volume
 from tickloom.operators.ticks import LIVE_SEQ, as_history
 from tickloom.sources.scratch import materialize
-from tickloom.streaming.bars import store_cycle_bars
-from tickloom.streaming.base import Batch, StreamJob
+from tickloom.streaming.bars import CycleBars
+from tickloom.streaming.base import Batch
 from tickloom.streaming.features import keeping_earlier_models, tracked_features
 
 _TAG_TIME = "%Y%m%dT%H%M%S"
 
 
-class CycleSignals(StreamJob):
+class CycleSignals(CycleBars):
     """Ticks to ``live_bars``, ``signal_log`` and ``outbox``: one signal for every cycle's bar.
 
     Ticks must come in the order in which they were received. A cycle is scored once a tick of a
@@ -41,7 +41,8 @@ class CycleSignals(StreamJob):
         self.tails = workspace.series_tails(self.name)
 
     def process(self, batch: Batch) -> None:
-        open_cycle = _newest(store_cycle_bars(self.workspace, batch))
+        super().process(batch)
+        open_cycle = _newest(batch.rows)
         if open_cycle is not None:
             unscored = self._live_bars_after(self._scored_until())
             self._score_until(_newest(unscored.where(F.col("ts") < time_literal(open_cycle))))
@@ -77,7 +78,7 @@ class CycleSignals(StreamJob):
         return signals_from_features(features, self.workspace.models.read(), self.params)
 
 
-class MarketLoop(StreamJob):
+class MarketLoop(CycleBars):
     """The live entry point. Each batch stores its quotes, announces new articles and scans.
 
     Models are retrained in every ``every``-th batch, and once more after the last tick. The other
@@ -97,16 +98,15 @@ class MarketLoop(StreamJob):
         self.params, self.every, self.settings = params, every, settings
 
     def process(self, batch: Batch) -> None:
-        workspace = self.workspace
-        bars = as_history(store_cycle_bars(workspace, batch))
+        super().process(batch)
         self._announce_news()
         if batch.number % self.every == 0:
             with keeping_earlier_models():
                 self._retrain_and_scan(batch.tag)
                 return
-        features = tracked_features(workspace, bars, batch)
-        decisions = signals_from_features(features, workspace.models.read(), self.params)
-        record_scan(workspace, decisions, self.params, batch.tag)
+        features = tracked_features(self.workspace, as_history(batch.rows), batch)
+        decisions = signals_from_features(features, self.workspace.models.read(), self.params)
+        record_scan(self.workspace, decisions, self.params, batch.tag)
 
     def finish(self) -> None:
         last_batch = self.workspace.live_bars.last_tag() or self.name
