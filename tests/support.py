@@ -76,7 +76,9 @@ def write_part(folder: Path, table: str, rows: Iterable[Sequence | Mapping]) ->
     parts = folder / f"{table}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(parts.iterdir())):04d}.parquet"
-    pq.write_table(_arrow_table(rows, INPUTS[table]), parts / name)
+    # A running stream must not see the file before it is complete.
+    pq.write_table(_arrow_table(rows, INPUTS[table]), parts / f".{name}")
+    (parts / f".{name}").rename(parts / name)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence | Mapping]]) -> str:

@@ -174,6 +174,9 @@ def test_the_market_loop_ends_with_models_of_the_whole_history(
     assert_same_rows(last_scan.selectExpr("symbol", "ts", "price AS close_price"), last_bars)
 
     # The last batch carried its features forward, and scored them with the first models.
+    closes = ["symbol", "ts", "seq", "close_price"]
+    tails = workspace.series_tails(job.name).read()
+    assert records(tails.join(whole_history(workspace), closes, "left_anti")) == []
     forests = forests_of(workspace.models.committed("market-loop-0"))
     assert_scored(records(workspace.scans.committed("market-loop-2")), forests, folder)
     assert_scored(records(last_scan), forests_of(workspace.models.read()), folder)
@@ -228,3 +231,20 @@ def test_a_title_that_returns_is_not_announced_again(workspace, deliver, given,
 def test_mood_windows(workspace, deliver, awkward_dir):
     deliver(MoodWindows(workspace), "market_news", shuffled_halves("market_news"), "mood_windows")
     assert_stated(workspace.mood_windows.read(), "stream_sentiment_windows", awkward_dir)
+
+
+def test_a_running_stream_picks_up_new_files(spark, workspace, awkward_dir, tmp_path):
+    first, *later = cut(TABLES["signal_log"], 0.3, 0.6)
+    write_part(tmp_path, "signal_log", first)
+    source = stream_input(spark, str(tmp_path), "signal_log", files_per_batch=1)
+    query = Board(workspace).start(source, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert workspace.board.read().count() == len({row[1] for row in first})
+        for part in later:
+            write_part(tmp_path, "signal_log", part)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(workspace.board.commits()) == 3
+    assert_stated(workspace.board.read(), "stream_board", awkward_dir)

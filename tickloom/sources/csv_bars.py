@@ -89,7 +89,7 @@ def read_exported_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cells(line: str) -> Column:
-    text = F.rtrim(line, F.lit("\r"))
+    text = F.col(line)
     quoted = F.transform(
         F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CELL)),
         lambda cell: F.regexp_replace(cell, r'(?s)^"(.*)"\z', "$1"),

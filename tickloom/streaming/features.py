@@ -27,7 +27,8 @@ def tracked_features(workspace: Workspace, bars: DataFrame, batch: Batch) -> Dat
     """Each symbol's current features, after the batch has added ``bars`` to the history.
 
     A series continues from its tail. Its history is read again only if a bar is so late that it
-    lies before the tail, or if the previous batch left no tails.
+    lies before the tail, or if the previous batch left no tails. Bars that another job adds to the
+    history meanwhile count only from then on.
     """
     table = workspace.series_tails(batch.stream)
     tails = table.committed(batch.tag)

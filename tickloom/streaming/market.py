@@ -15,6 +15,7 @@ from tickloom.models.training import DEFAULT_TREES
 from tickloom.models.trees import TreeSettings
 from tickloom.operators import anchor, incremental
 from tickloom.operators.asof import asof_join
+from tickloom.operators.bars import BAR_KEY
 from tickloom.operators.indicators import SERIES_ORDER, neutral_without_volume
 from tickloom.operators.ticks import LIVE_SEQ, as_history
 from tickloom.sources.scratch import materialize
@@ -104,7 +105,10 @@ class MarketLoop(CycleBars):
             with keeping_earlier_models():
                 self._retrain_and_scan(batch.tag)
                 return
-        features = tracked_features(self.workspace, as_history(batch.rows), batch)
+        # The stored bars count, since an earlier batch may have brought a cycle's latest quote.
+        stored = self.workspace.live_bars.committed(batch.tag)
+        bars = as_history(stored.join(batch.rows, list(BAR_KEY), "left_semi"))
+        features = tracked_features(self.workspace, bars, batch)
         decisions = signals_from_features(features, self.workspace.models.read(), self.params)
         record_scan(self.workspace, decisions, self.params, batch.tag)
 
