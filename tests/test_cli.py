@@ -6,6 +6,7 @@ from pytest import approx
 from tests.support import assert_same_rows, column, expected, hour, records, write_part
 from tickloom.cli import STREAMS, main
 from tickloom.settings import BATCH_CLOCK
+from tickloom.sources.database import Database
 from tickloom.streaming.base import StreamJob
 
 
@@ -46,12 +47,24 @@ def test_a_stopped_batch_run_resumes_and_its_stages_also_run_alone(
     assert "price_text" in capsys.readouterr().out
 
 
-def test_news_commands(tickloom, workspace, awkward_dir):
+def test_a_calm_symbol_can_be_forced_into_training(tickloom, workspace):
+    tickloom("seed")
+    tickloom("train", "--force-positive", "--known-moves-only")
+    calm = workspace.models.read().where("symbol = 'FLAT'").first()
+    assert (calm.n_rows, calm.n_pos, calm.outcome) == (102, 1, "trained")
+
+
+def test_news_is_stored_announced_and_copied_once(spark, tickloom, workspace, tmp_path):
     tickloom("ingest-news", "--full-rules")
     tickloom("queue-alerts")
     titles = column(workspace.news.read(), "title", "title")
     assert column(workspace.outbox.read(), "subject", "subject") == titles != []
 
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    for _ in range(2):
+        tickloom("copy-to-database", database.url)
+    assert column(spark.read.jdbc(database.url, "market_news"), "title", "title") == titles
+
 
 def test_streams_and_queries_by_name(spark, tickloom, workspace, awkward_dir, tmp_path):
     jobs = [job for base in StreamJob.__subclasses__() for job in (base, *base.__subclasses__())]

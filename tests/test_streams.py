@@ -24,7 +24,7 @@ from tickloom.streaming.news import MoodWindows, NewsAlerts, NewsIngestion
 from tickloom.streaming.signals import Board, Decisions, ExitWatch
 
 TABLES = awkward.tables()
-FEW_TREES = TreeSettings(n_trees=20, learning_rate=0.2)
+QUICK = market.Recipe(TreeSettings(n_trees=20, learning_rate=0.2), retrain_every=5)
 
 
 def cut(rows, *shares):
@@ -121,7 +121,7 @@ def test_retraining_waits_for_the_anchor_and_counts_bars_once(
     workspace, deliver, given, awkward_dir, caplog
 ):
     parts = [[row for row in TABLES["price_bars"] if (row[1] == "BTC") == last] for last in (0, 1)]
-    job = Retraining(workspace, given("symbol_params"), every=5, settings=FEW_TREES)
+    job = Retraining(workspace, given("symbol_params"), QUICK)
     deliver(job, "price_bars", parts, "history")
     assert "The earlier models stay in use" in caplog.text
     models = workspace.models.read()
@@ -137,7 +137,7 @@ def test_each_cycle_is_scored_with_what_was_known_at_its_end(
 ):
     seed_history(workspace, given("price_bars"))
     params = given("symbol_params")
-    models = market.train(workspace, workspace.history.read(), params, settings=FEW_TREES)
+    models = market.train(workspace, workspace.history.read(), params, recipe=QUICK)
     forests = forests_of(models)
     as_received = sorted(TABLES["price_ticks"], key=lambda tick: tick[-1])
     deliver(CycleSignals(workspace, params), "price_ticks", cut(as_received, 0.45), "series_tails")
@@ -161,7 +161,7 @@ def test_the_market_loop_ends_with_models_of_the_whole_history(
 ):
     seed_history(workspace, given("price_bars"))
     seed_news(workspace, given("market_news"))
-    job = MarketLoop(workspace, given("symbol_params"), every=5, settings=FEW_TREES)
+    job = MarketLoop(workspace, given("symbol_params"), QUICK)
     first, rest = shuffled_halves("price_ticks")
     deliver(job, "price_ticks", [first, *cut(rest, 0.5)], "signal_log")
 

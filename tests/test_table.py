@@ -1,6 +1,7 @@
 """Tables change by whole commits, once per tag, and never lose a file."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +99,9 @@ def test_a_flood_of_identical_rows_is_written_by_several_tasks(spark, tmp_path):
         written = table.append(copies)
     assert written.count() == 4000
     assert len(written.inputFiles()) == 4
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -1,21 +1,25 @@
 """The command line: run batch jobs, streams and named queries."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.sentiment_rules import CORE_RULES, FULL_RULES, Rules
 from tickloom.jobs import history, market, news, signals
+from tickloom.jobs.database import copy_new_rows
 from tickloom.jobs.workspace import Workspace
 from tickloom.operators import dashboard
 from tickloom.plans.catalog import named_queries
 from tickloom.session import build_session
 from tickloom.sources.csv_bars import read_csv_lines, write_csv_bars
+from tickloom.sources.database import Database
 from tickloom.sources.inputs import has_input, read_lexicon_file, read_or_default, stream_input
 from tickloom.streaming.bars import CycleBars, FeedUpserts, HourlyBars
 from tickloom.streaming.features import CurrentFeatures, Retraining
@@ -61,6 +65,11 @@ class Commands:
     def _rules(self) -> Rules:
         return FULL_RULES if self.options.full_rules else CORE_RULES
 
+    @property
+    def _recipe(self) -> market.Recipe:
+        names = ("known_moves_only", "force_positive", "retrain_every")
+        return market.Recipe(**{name: getattr(self.options, name) for name in names})
+
     def _input(self, table: str) -> DataFrame:
         if table == "sentiment_lexicon" and self.options.lexicon:
             return read_lexicon_file(self.spark, self.options.lexicon)
@@ -93,7 +102,7 @@ class Commands:
     def train(self) -> None:
         """Train and publish one model per symbol."""
         bars = history.whole_history(self._workspace)
-        market.train(self._workspace, bars, self._input("symbol_params"))
+        market.train(self._workspace, bars, self._input("symbol_params"), recipe=self._recipe)
 
     def scan(self) -> None:
         """Score each symbol's newest bar, log the signals and queue the alerts."""
@@ -103,7 +112,8 @@ class Commands:
     def run(self) -> None:
         """Sync, train and scan. Repeat with the same --as-of to resume a stopped run."""
         feed, params = self._input("feed_bars"), self._input("symbol_params")
-        self._show(market.sync_train_scan(self._workspace, feed, params, self.options.as_of))
+        as_of = self.options.as_of
+        self._show(market.sync_train_scan(self._workspace, feed, params, as_of, self._recipe))
 
     def ingest_news(self) -> None:
         """Store the new relevant articles with their sentiment."""
@@ -129,6 +139,12 @@ class Commands:
         self._show(dashboard.sentiment_counts(articles))
         self._show(dashboard.news_feed(articles).drop("description"))
 
+    def copy_to_database(self) -> None:
+        """Insert the signals and articles that the database at a JDBC URL lacks."""
+        file = self.options.properties
+        properties = json.loads(Path(file).read_text(encoding="utf-8")) if file else {}
+        copy_new_rows(self._workspace, Database(self.options.url, properties))
+
     def compact(self) -> None:
         """Merge the small files that streams leave, and list the folders that are then unused."""
         workspace = self._workspace
@@ -140,8 +156,9 @@ class Commands:
     def stream(self) -> None:
         """Run a stream: every --interval, or else until it has caught up."""
         kind, source, lookups = STREAMS[self.options.name]
-        options = {"rules": self._rules} if kind is NewsIngestion else {}
-        job = kind(self._workspace, *map(self._input, lookups), **options)
+        choices = {NewsIngestion: self._rules, MarketLoop: self._recipe, Retraining: self._recipe}
+        chosen = [choices[kind]] if kind in choices else []
+        job = kind(self._workspace, *map(self._input, lookups), *chosen)
         rows = stream_input(self.spark, self.options.data, source, self.options.files_per_batch)
         if self.options.finish:
             job.run_to_end(rows)
@@ -163,33 +180,45 @@ class Commands:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands and their options."""
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-    common = argparse.ArgumentParser(add_help=False)
+    common, training, sentiment = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     common.add_argument("--data", default=".", help="the folder of the input tables")
     common.add_argument("--workspace", help="the folder of the tables that the jobs maintain")
     common.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="the UTC clock")
-    common.add_argument("--lexicon", help="a tab-separated word list, instead of the input table")
-    common.add_argument("--full-rules", action="store_true", help="use all sentiment rules")
     common.add_argument("--rows", type=int, default=50, help="how many rows to print")
+    training.add_argument("--known-moves-only", action="store_true", help="omit unfinished labels")
+    training.add_argument("--force-positive", action="store_true", help="train calm symbols too")
+    training.add_argument("--retrain-every", type=int, metavar="BATCHES", help="for streams")
+    training.set_defaults(retrain_every=market.DEFAULT_RECIPE.retrain_every)
+    sentiment.add_argument("--lexicon", help="a tab-separated word list, instead of the table")
+    sentiment.add_argument("--full-rules", action="store_true", help="also apply idioms and more")
 
     parser = argparse.ArgumentParser("tickloom", description="Market signals and news sentiment.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(method: Callable) -> argparse.ArgumentParser:
+    def add(method: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = method.__name__.replace("_", "-")
-        command = commands.add_parser(name, parents=[common], help=method.__doc__)
+        command = commands.add_parser(name, parents=[common, *shared], help=method.__doc__)
         command.set_defaults(method=method)
         return command
 
-    for method in (Commands.seed, Commands.sync, Commands.train, Commands.scan, Commands.run):
-        add(method)
-    for method in (Commands.import_csv, Commands.export_csv):
-        add(method).add_argument("folder")
-    for method in (Commands.ingest_news, Commands.relabel_news, Commands.queue_alerts):
-        add(method)
-    for method in (Commands.dashboard, Commands.compact):
-        add(method)
-
-    stream = add(Commands.stream)
+    add(Commands.seed)
+    add(Commands.import_csv).add_argument("folder")
+    add(Commands.export_csv).add_argument("folder")
+    add(Commands.sync)
+    add(Commands.train, training)
+    add(Commands.scan)
+    add(Commands.run, training)
+    add(Commands.ingest_news, sentiment)
+    add(Commands.relabel_news, sentiment)
+    add(Commands.queue_alerts)
+    add(Commands.dashboard)
+    add(Commands.compact)
+
+    database = add(Commands.copy_to_database)
+    database.add_argument("url")
+    database.add_argument("--properties", help="a JSON file with the user, password and so on")
+
+    stream = add(Commands.stream, training, sentiment)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int)
     ending = stream.add_mutually_exclusive_group()

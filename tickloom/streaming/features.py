@@ -6,10 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from tickloom.jobs.history import whole_history
-from tickloom.jobs.market import train
+from tickloom.jobs.market import DEFAULT_RECIPE, Recipe, train
 from tickloom.jobs.workspace import Workspace
-from tickloom.models.training import DEFAULT_TREES
-from tickloom.models.trees import TreeSettings
 from tickloom.operators.bars import parse_bars, usable, with_origin
 from tickloom.operators.features import with_current_anchor
 from tickloom.operators.frames import without_keys
@@ -78,26 +76,20 @@ class CurrentFeatures(_BarStream):
 
 
 class Retraining(_BarStream):
-    """Raw bars to ``history`` and ``models``, retraining in every ``every``-th batch."""
+    """Raw bars to ``history`` and ``models``, retraining as often as the recipe says."""
 
     name = "retraining"
 
-    def __init__(
-        self,
-        workspace: Workspace,
-        params: DataFrame,
-        every: int = 120,
-        settings: TreeSettings = DEFAULT_TREES,
-    ):
+    def __init__(self, workspace: Workspace, params: DataFrame, recipe: Recipe = DEFAULT_RECIPE):
         super().__init__(workspace)
-        self.params, self.every, self.settings = params, every, settings
+        self.params, self.recipe = params, recipe
 
     def process(self, batch: Batch) -> None:
         symbols = self.workspace.symbols
         seen = batch.rows.select("symbol").distinct()
         symbols.append(without_keys(seen, symbols.read(), ["symbol"]), batch.tag)
         self._store(batch)
-        if batch.number % self.every == 0:
+        if batch.number % self.recipe.retrain_every == 0:
             with keeping_earlier_models():
                 self._retrain(batch.tag)
 
@@ -107,4 +99,4 @@ class Retraining(_BarStream):
     def _retrain(self, tag: str | None) -> None:
         workspace = self.workspace
         symbols = workspace.symbols.read()
-        train(workspace, workspace.history.read(), self.params, symbols, self.settings, tag)
+        train(workspace, workspace.history.read(), self.params, symbols, self.recipe, tag)

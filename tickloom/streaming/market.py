@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import time_literal
 from tickloom.jobs.history import whole_history
-from tickloom.jobs.market import record_scan, train_and_scan
+from tickloom.jobs.market import DEFAULT_RECIPE, Recipe, record_scan, train_and_scan
 from tickloom.jobs.news import announce_news
 from tickloom.jobs.workspace import Workspace
 from tickloom.models.scoring import signals_from_features
-from tickloom.models.training import DEFAULT_TREES
-from tickloom.models.trees import TreeSettings
 from tickloom.operators import anchor, incremental
 from tickloom.operators.asof import asof_join
 from tickloom.operators.bars import BAR_KEY
@@ -82,26 +80,20 @@ class CycleSignals(CycleBars):
 class MarketLoop(CycleBars):
     """The live entry point. Each batch stores its quotes, announces new articles and scans.
 
-    Models are retrained in every ``every``-th batch, and once more after the last tick. The other
+    Models are retrained as often as the recipe says, and once more after the last tick. The other
     batches carry the features forward without going through the history again.
     """
 
     name = "market-loop"
 
-    def __init__(
-        self,
-        workspace: Workspace,
-        params: DataFrame,
-        every: int = 120,
-        settings: TreeSettings = DEFAULT_TREES,
-    ):
+    def __init__(self, workspace: Workspace, params: DataFrame, recipe: Recipe = DEFAULT_RECIPE):
         super().__init__(workspace)
-        self.params, self.every, self.settings = params, every, settings
+        self.params, self.recipe = params, recipe
 
     def process(self, batch: Batch) -> None:
         super().process(batch)
         self._announce_news()
-        if batch.number % self.every == 0:
+        if batch.number % self.recipe.retrain_every == 0:
             with keeping_earlier_models():
                 self._retrain_and_scan(batch.tag)
                 return
@@ -125,7 +117,7 @@ class MarketLoop(CycleBars):
 
     def _retrain_and_scan(self, tag: str) -> None:
         history = whole_history(self.workspace)
-        train_and_scan(self.workspace, history, self.params, tag, self.settings)
+        train_and_scan(self.workspace, history, self.params, tag, self.recipe)
 
 
 def _newest(rows: DataFrame) -> datetime | None:
