@@ -34,26 +34,18 @@ def first_touch(signals: DataFrame, bars: DataFrame) -> DataFrame:
         """The entry of a level that holds the first bar after the signal."""
         return f"_bars_passed DIV {page_rows**level}"
 
-    def visit(rows: DataFrame, level: int, page: str, **updates: str) -> DataFrame:
-        pages = levels[level].select("symbol", "_page", "_entries")
-        joined = rows.withColumn("_page", F.expr(page)).join(pages, ["symbol", "_page"], "left")
-        updated = joined.withColumns({name: F.expr(value) for name, value in updates.items()})
-        return updated.drop("_page", "_entries")
-
-    search = timeline.where("_is_bar = 0").select(*signals.columns, "_bars_passed")
-    search = visit(search, 0, start(1), _hit=_first_touching(start(0)), _level="0")
-    for level in range(1, len(levels)):
-        search = visit(
-            search,
-            level,
-            start(level + 1),
-            _hit=f"coalesce(_hit, {_first_touching(f'{start(level)} + 1')})",
-            _level=f"IF(_hit IS NULL, {level}, _level)",
-        )
+    search = timeline.where("_is_bar = 0").selectExpr(
+        *signals.columns, "_bars_passed", "NULL AS _hit", "INT(NULL) AS _level"
+    )
+    for level, pages in enumerate(levels):
+        # Above the bars, the signal's own entry stands for the page that was just searched.
+        unseen = f"{start(level)} + {min(level, 1)}"
+        search = _visit(search, pages, level, "_hit IS NULL", start(level + 1), unseen)
     for level in reversed(range(len(levels) - 1)):
-        descends = f"_hit IS NOT NULL AND _level > {level}"
+        descends = f"_level = {level + 1}"
+        # Signals that are done look at their own page, so that they do not all share one key.
         page = f"IF({descends}, _hit.slot, {start(level + 1)})"
-        search = visit(search, level, page, _hit=f"IF({descends}, {_first_touching('0')}, _hit)")
+        search = _visit(search, levels[level], level, descends, page, "0")
     return search.selectExpr(*signals.columns, "_hit.ts AS exit_ts", "_hit.low AS exit_low")
 
 
@@ -89,6 +81,20 @@ def _pages(entries: DataFrame, page_rows: int) -> DataFrame:
     )
 
 
-def _first_touching(from_slot: str) -> str:
-    touches = f"e.slot >= {from_slot} AND (e.low <= stop_loss OR e.high >= take_profit)"
-    return f"get(filter(_entries, e -> {touches}), 0)"
+def _visit(
+    search: DataFrame, pages: DataFrame, level: int, who: str, page: str, from_slot: str
+) -> DataFrame:
+    """Let the signals that meet ``who`` look in ``page`` for the first entry that touches them."""
+    own = pages.selectExpr("symbol AS _symbol", "_page", "_entries", "low", "high")
+    same_page = f"symbol = _symbol AND {page} = _page"
+    joined = search.join(own, F.expr(f"{same_page} AND {who} AND {_touches('')}"), "left")
+    first = f"get(filter(_entries, e -> e.slot >= {from_slot} AND {_touches('e.')}), 0)"
+    return joined.withColumn("_found", F.expr(first)).selectExpr(
+        *search.drop("_hit", "_level").columns,
+        "coalesce(_found, _hit) AS _hit",
+        f"IF(_found IS NULL, _level, {level}) AS _level",
+    )
+
+
+def _touches(entry: str) -> str:
+    return f"({entry}low <= stop_loss OR {entry}high >= take_profit)"
