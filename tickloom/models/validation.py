@@ -17,6 +17,8 @@ from tickloom.models.training import (
 from tickloom.models.trees import TreeSettings
 from tickloom.operators.blocks import number_rows
 from tickloom.operators.indicators import MOVE_BARS, SERIES_ORDER
+from tickloom.operators.signals import decide
+from tickloom.operators.trades import signal_outcomes
 from tickloom.sources.scratch import materialize
 
 FOLDS = 4
@@ -70,6 +72,17 @@ def walk_forward_scores(
     return score(folded.where("fold > 0"), models, keys).withColumn("has_model", F.isnotnull("p"))
 
 
+def backtest(scores: DataFrame, bars: DataFrame, params: DataFrame) -> DataFrame:
+    """The outcome of each LONG signal that :func:`walk_forward_scores` would have given.
+
+    A signal is entered at the close of its bar and judged by the bars after it.
+    """
+    scored = scores.where("has_model").selectExpr(
+        "seq AS signal_id", "symbol", "ts AS created_at", "close_price AS price", "p"
+    )
+    return signal_outcomes(materialize(decide(scored, params)), bars)
+
+
 def compare_settings(
     training: DataFrame, candidates: Sequence[TreeSettings] = CANDIDATES, folds: int = FOLDS
 ) -> DataFrame:

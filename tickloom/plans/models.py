@@ -10,8 +10,9 @@ from tickloom.jobs.history import seed_history
 from tickloom.jobs.workspace import Workspace
 from tickloom.models import linear, training, validation
 from tickloom.models.scoring import score
-from tickloom.operators.bars import parsed_series
+from tickloom.operators.bars import clean_bars, parsed_series
 from tickloom.operators.features import bar_features, current_rows
+from tickloom.operators.trades import monthly_performance
 from tickloom.plans.features import training_set
 from tickloom.reporting import report
 from tickloom.settings import BATCH_CLOCK
@@ -92,6 +93,14 @@ def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("seq", "symbol", "fold", "label", "n_past", "has_model", "p")
 
 
+def backtest_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monthly scorecard of the signals that models trained only on the past would have given."""
+    scores = validation.walk_forward_scores(_stored_training_set(spark, data_dir))
+    bars = clean_bars(read_input(spark, data_dir, "price_bars"))
+    params = read_input(spark, data_dir, "symbol_params")
+    return monthly_performance(validation.backtest(scores, bars, params))
+
+
 def tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare tree settings on each symbol's newest rows, and save a model with the best ones."""
     rows = _stored_training_set(spark, data_dir)
