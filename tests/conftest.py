@@ -31,6 +31,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
             # No result may depend on the session's zone, so use one with daylight saving time.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -42,6 +42,7 @@ def test_a_stopped_batch_run_resumes_and_its_stages_also_run_alone(
     assert_same_rows(workspace.scans.committed("run-20240201T000000"), scan)
 
     tickloom("compact")
+    assert "/history/commit=00000001.append.seed." in capsys.readouterr().out
     tickloom("dashboard")
     assert workspace.signal_log.read().count() == n_logged + 2 * scan.num_rows
     assert "price_text" in capsys.readouterr().out

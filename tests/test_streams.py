@@ -98,8 +98,7 @@ def test_hourly_bars(workspace, deliver, awkward_dir):
 
 
 def test_feed_upserts(workspace, deliver, given, awkward_dir):
-    job = FeedUpserts(workspace)
-    job.seed(given("price_bars"))
+    job = FeedUpserts(workspace, given("price_bars"))
     deliver(job, "feed_bars", shuffled_halves("feed_bars"), "revised_history")
     assert_stated(workspace.revised_history.read(), "upsert_bars", awkward_dir)
 

@@ -37,7 +37,7 @@ STREAMS = {
         (CycleSignals, "price_ticks", "symbol_params"),
         (HourlyBars, "price_ticks"),
         (ExitWatch, "price_ticks", "signal_log"),
-        (FeedUpserts, "feed_bars"),
+        (FeedUpserts, "feed_bars", "price_bars"),
         (CurrentFeatures, "price_bars"),
         (Retraining, "price_bars", "symbol_params"),
         (Decisions, "model_scores", "symbol_params"),
@@ -147,11 +147,10 @@ class Commands:
 
     def compact(self) -> None:
         """Merge the small files that streams leave, and list the folders that are then unused."""
-        workspace = self._workspace
-        for table in workspace.growing_tables():
-            if len(table.commits()) > 1:
-                table.compact()
-                print(*table.superseded(), sep="\n")
+        for table in self._workspace.tables():
+            table.compact()
+            for folder in table.superseded():
+                print(folder)
 
     def stream(self) -> None:
         """Run a stream: every --interval, or else until it has caught up."""

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tickloom import schemas
 from tickloom.models.store import ModelStore
+from tickloom.sources.files import Folder
 from tickloom.sources.scratch import shared_folder
 from tickloom.sources.table import BY_DAY, BY_MONTH, BY_MONTH_CREATED, BY_SYMBOL, Table
 
@@ -30,10 +31,11 @@ class Workspace:
         """Where a stream records its progress."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def growing_tables(self) -> list[Table]:
-        """The tables that gain files with every run or micro-batch."""
-        bars = [self.history, self.live_bars, self.revised_history, self.quotes, self.hourly_bars]
-        return [*bars, self.symbols, self.scans, self.signal_log, self.news, self.outbox]
+    def tables(self) -> list[Table]:
+        """All tables, including the series tails of every stream that has run."""
+        declared = [n for n, kind in vars(Workspace).items() if isinstance(kind, cached_property)]
+        streams = Folder(self.spark, f"{self.root}/series_tails").glob("*")
+        return [getattr(self, name) for name in declared] + list(map(self.series_tails, streams))
 
     def _table(self, name: str, *layout, **options) -> Table:
         return Table(self.spark, f"{self.root}/{name}", *layout, **options)

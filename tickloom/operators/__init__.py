@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of paths or stored tables."""
+"""Transformations from DataFrames to DataFrames.
+
+They know nothing of workspaces. Those that work along an order run small Spark jobs when they are
+called, to measure their input, and some keep an intermediate result in scratch space.
+"""

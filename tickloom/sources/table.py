@@ -154,7 +154,9 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one commit, to merge the small files that streams leave."""
-        self.replace(self.read())
+        commits = self.commits()
+        if len(commits) > 1 and commits[-1].kind != _REPLACE:
+            self.replace(self.read())
 
     def superseded(self) -> list[str]:
         """Folders that no current row lives in, which a retention policy may remove."""

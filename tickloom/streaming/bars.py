@@ -1,9 +1,10 @@
 """Streams that turn quotes and provider bars into stored bars."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import hour_start
-from tickloom.jobs.workspace import SEED_TAG
+from tickloom.jobs.workspace import SEED_TAG, Workspace
 from tickloom.operators import bars, ticks
 from tickloom.operators.frames import not_yet_stored
 from tickloom.sources.scratch import materialize
@@ -52,10 +53,15 @@ class FeedUpserts(StreamJob):
 
     name = "feed-upserts"
 
-    def seed(self, raw: DataFrame) -> None:
-        """Start from an existing raw history, reduced to one bar per time."""
-        stored = bars.with_origin(bars.clean_bars(raw), "stored")
-        self._upsert(stored, SEED_TAG)
+    def __init__(self, workspace: Workspace, raw_history: DataFrame):
+        super().__init__(workspace)
+        self.raw_history = raw_history
+
+    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start the stream; the first time, from the raw history reduced to one bar per time."""
+        if not self.workspace.revised_history.commits():
+            self._upsert(bars.with_origin(bars.clean_bars(self.raw_history), "stored"), SEED_TAG)
+        return super().start(source, interval)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return bars.fresh_bars(source)
