@@ -10,12 +10,21 @@ from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from tests import awkward
-from tests.support import assert_same_rows, column, expected, history_until, records, write_part
+from tests.support import (
+    assert_same_rows,
+    column,
+    expected,
+    history_until,
+    hour,
+    limits,
+    records,
+    write_part,
+)
 from tickloom.jobs import market
 from tickloom.jobs.history import seed_history, whole_history
 from tickloom.jobs.news import seed_news
 from tickloom.models.trees import Forest, TreeSettings
-from tickloom.settings import FEATURES
+from tickloom.settings import FEATURES, TASK_MEMORY_ROWS
 from tickloom.sources.inputs import read_input, stream_input
 from tickloom.streaming.bars import CycleBars, FeedUpserts, HourlyBars
 from tickloom.streaming.features import CurrentFeatures, Retraining
@@ -155,6 +164,18 @@ def test_each_cycle_is_scored_with_what_was_known_at_its_end(
         assert_scored([scan for scan in scans if scan["ts"] == cycle], forests, folder)
 
 
+def test_a_quote_for_a_scored_cycle_is_stored_and_reported(
+    spark, workspace, given, tmp_path, caplog
+):
+    job = CycleSignals(workspace, given("symbol_params"))
+    for ticker, hours in (("BTC-USD", (1, 2)), ("ETH-USD", (0,))):
+        write_part(tmp_path, "price_ticks", [(n, ticker, hour(n), 5, 1, hour(n)) for n in hours])
+        job.catch_up(stream_input(spark, str(tmp_path), "price_ticks"))
+    assert column(workspace.live_bars.read(), "tick_id", "ts") == [0, 1, 2]
+    assert column(workspace.signal_log.read(), "symbol") == ["BTC"]
+    assert "too late for a signal: ETH" in caplog.text
+
+
 def test_the_market_loop_ends_with_models_of_the_whole_history(
     workspace, deliver, given, awkward_dir, tmp_path
 ):
@@ -203,9 +224,11 @@ def test_board(workspace, deliver, awkward_dir):
     assert_stated(workspace.board.read(), "stream_board", awkward_dir)
 
 
-def test_exit_watch(workspace, deliver, given, awkward_dir):
+@pytest.mark.parametrize("broadcast_rows", [100, 1], ids=["broadcast", "salted"])
+def test_exit_watch(spark, workspace, deliver, given, awkward_dir, broadcast_rows):
     job = ExitWatch(workspace, given("signal_log"))
-    deliver(job, "price_ticks", shuffled_halves("price_ticks"), "exits")
+    with limits(spark, {TASK_MEMORY_ROWS: broadcast_rows}):
+        deliver(job, "price_ticks", shuffled_halves("price_ticks"), "exits")
     assert_stated(workspace.exits.read(), "stream_signal_exits", awkward_dir)
 
 

@@ -29,6 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         edges = _simplified(_relabel(_relabel(edges, "a", merge), "b", merge))
 
+    # At most ``limit`` edges are left, however large the graph was.
     labels = materialize(edges.coalesce(1).mapInArrow(_resolve, "node BIGINT, component BIGINT"))
     for merge in reversed(merges):
         labels = materialize(_relabel(merge, "component", labels))

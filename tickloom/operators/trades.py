@@ -12,10 +12,11 @@ from tickloom.operators.first_touch import first_touch
 from tickloom.operators.running import running_max, running_product, running_sum
 from tickloom.operators.signals import LOG_ORDER, latest_signals
 from tickloom.operators.ticks import usable_quotes
-from tickloom.settings import LONG
+from tickloom.settings import LONG, TASK_MEMORY_ROWS
 from tickloom.sources.scratch import materialize
 
 _TRADE_COLUMNS = ("signal_id", "symbol", "created_at", "price", "take_profit", "stop_loss")
+_SALTS = 64
 
 
 def signal_outcomes(log: DataFrame, bars: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def first_exit_ticks(ticks: DataFrame, standing: DataFrame) -> DataFrame:
 
     ``ticks`` may be a stream; a late tick with an earlier time then replaces the exit.
     """
-    watched = usable_quotes(ticks).join(standing.drop("price"), "symbol")
+    watched = _with_levels(usable_quotes(ticks), standing.drop("price"))
     touching = watched.where("ts > created_at AND (price <= stop_loss OR price >= take_profit)")
     outcome = "IF(price <= stop_loss, 'stop_loss', 'take_profit') AS outcome"
     return touching.groupBy("signal_id").agg(
@@ -110,6 +111,15 @@ def first_exit_ticks(ticks: DataFrame, standing: DataFrame) -> DataFrame:
     )
 
 
+def _with_levels(quotes: DataFrame, standing: DataFrame) -> DataFrame:
+    # Within a stateful stream Spark neither measures the sides of a join nor splits a hot key.
+    if standing.count() <= TASK_MEMORY_ROWS.get(standing.sparkSession):
+        return quotes.join(F.broadcast(standing), "symbol")
+    salted = quotes.withColumn("salt", F.spark_partition_id() % _SALTS)
+    copies = standing.withColumn("salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+    return salted.join(copies.hint("merge"), ["symbol", "salt"])
+
+
 def with_exits(standing: DataFrame, exits: DataFrame) -> DataFrame:
     """Every standing signal with its exit from :func:`first_exit_ticks`, or as ``open``."""
     return standing.join(exits, "signal_id", "left").selectExpr(

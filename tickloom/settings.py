@@ -68,7 +68,7 @@ class Limit:
 # An ordered group of up to this many rows is never cut into blocks.
 UNCUT_GROUP_ROWS = Limit("spark.tickloom.uncutGroupRows", 50_000)
 
-# The most rows that are held in the memory of one Python task.
+# The most rows that are held in the memory of one task.
 TASK_MEMORY_ROWS = Limit("spark.tickloom.taskMemoryRows", 1_000_000)
 
 # Entries per page of the high/low summary that first-touch searches walk.

@@ -16,6 +16,7 @@ from tickloom.operators.asof import asof_join
 from tickloom.operators.bars import BAR_KEY
 from tickloom.operators.indicators import SERIES_ORDER, neutral_without_volume
 from tickloom.operators.ticks import LIVE_SEQ, as_history
+from tickloom.reporting import report
 from tickloom.sources.scratch import materialize
 from tickloom.streaming.bars import CycleBars
 from tickloom.streaming.base import Batch
@@ -40,6 +41,9 @@ class CycleSignals(CycleBars):
         self.tails = workspace.series_tails(self.name)
 
     def process(self, batch: Batch) -> None:
+        if self.tails.commits() and self.workspace.live_bars.last_tag() != batch.tag:
+            late = batch.rows.where(F.col("ts") <= time_literal(self._scored_until()))
+            report(late.select("symbol").distinct(), "Stored, but too late for a signal")
         super().process(batch)
         open_cycle = _newest(batch.rows)
         if open_cycle is not None:
