@@ -270,3 +270,13 @@ def test_a_running_stream_picks_up_new_files(spark, workspace, awkward_dir, tmp_
         query.stop()
     assert len(workspace.board.commits()) == 3
     assert_stated(workspace.board.read(), "stream_board", awkward_dir)
+
+
+def test_a_stream_without_its_checkpoint_refuses_to_start(
+    spark, workspace, awkward_dir, tmp_path, monkeypatch
+):
+    source = stream_input(spark, awkward_dir, "signal_log")
+    Board(workspace).catch_up(source)
+    monkeypatch.setattr(workspace, "checkpoint", lambda _: str(tmp_path / "elsewhere"))
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        Board(workspace).catch_up(source)
