@@ -2,7 +2,7 @@
 
 In each pass every node merges into the member of its neighbourhood with the lowest hash. That
 removes a constant share of the nodes whatever the graph's shape, so long chains cost no more than
-stars. What remains once the edges fit in memory is resolved inside one task.
+stars. Every graph takes at least one pass; the last few edges are resolved inside one task.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.settings import TASK_MEMORY_ROWS
+from tickloom.settings import piece_rows
 from tickloom.sources.scratch import materialize
 
 
@@ -21,10 +21,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Ids are 64-bit integers. An edge from a node to itself is ignored.
     """
-    limit = TASK_MEMORY_ROWS.get(edges.sparkSession)
+    limit = piece_rows(edges.sparkSession)
     edges = _simplified(edges)
     merges: list[DataFrame] = []
-    while edges.count() > limit:
+    while not merges or edges.count() > limit:
         merge = _merge_targets(edges, seed=len(merges))
         merges.append(merge)
         edges = _simplified(_relabel(_relabel(edges, "a", merge), "b", merge))
