@@ -17,7 +17,7 @@ A sketch is longer than the number of shingles that a contained item may lack, s
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.documents import identified, pick, restored, stored, with_computed
+from tickloom.llm.documents import identified, per_document, pick, restored, stored, with_computed
 from tickloom.llm.text import shingle_hashes, shingles, terms_of
 from tickloom.settings import TASK_MEMORY_ROWS
 
@@ -43,11 +43,11 @@ def find_contamination(
     rows = identified(docs)
     items = stored(_distinct_items(benchmark, shingle_words, threshold))
     candidates = stored(_candidates(rows, stored(_sketches(items, threshold)), shingle_words))
-    matches = _verified(candidates, rows, items, shingle_words)
+    matches = _verified(per_document(candidates), rows, items, shingle_words)
     best = F.min(F.struct((-F.col("containment")).alias("rank"), "item_id", "containment"))
     verdicts = matches.groupBy("row").agg(F.sum("copies").alias("n_items"), best.alias("best"))
     return restored(
-        rows.join(stored(verdicts), "row", "left"),
+        rows.join(per_document(stored(verdicts)), "row", "left"),
         docs,
         contaminated=F.isnotnull("n_items"),
         n_items=F.coalesce("n_items", F.lit(0)),

@@ -89,6 +89,11 @@ def stored(rows: DataFrame, *divided_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def per_document(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus, so that no join passes it through one machine."""
+    return table.hint("merge")
+
+
 def packed_texts(rows: DataFrame) -> DataFrame:
     """``row``, ``n_bytes`` and the compressed text as ``body``, for joins that move the corpus."""
 

@@ -9,7 +9,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.documents import identified, restored, stored, with_computed
+from tickloom.llm.documents import identified, per_document, restored, stored, with_computed
 from tickloom.llm.line_index import HASH, LineIndex
 from tickloom.llm.text import lines_of, without_lines
 from tickloom.sources.scratch import scratch_path
@@ -82,7 +82,7 @@ def _without_common_lines(
     surplus = sightings.join(common, HASH).where("NOT row.doc_id <=> owner")
     drops = stored(surplus.groupBy("row").agg(F.collect_set("position").alias("dropped")))
     return restored(
-        identified(docs).join(drops, "row", "left"),
+        identified(docs).join(per_document(drops), "row", "left"),
         docs,
         text=without_lines(F.coalesce("text", F.lit("")), F.col("dropped")),
         n_lines=F.size(lines_of("text")).cast("bigint"),

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.documents import identified, restored, stored, with_computed
+from tickloom.llm.documents import identified, per_document, restored, stored, with_computed
 from tickloom.llm.text import lines_of, shingle_hashes, shingles, without_lines, words_of
 
 SYMBOLS = "[#*$%&|<>]"
@@ -51,7 +51,8 @@ def judge_quality(
     """
     rows = identified(docs, **{host_column: "string"})
     rows = rows.withColumn("host_hash", F.xxhash64(host_column))
-    rows = _measured(rows).join(_template_lines(rows, rules), ["row", "host_hash"], "left")
+    templates = per_document(_template_lines(rows, rules))
+    rows = _measured(rows).join(templates, ["row", "host_hash"], "left")
 
     n_words, template = F.col("n_words"), F.col("template")
     removed = F.coalesce(_total(template["n_words"]), F.lit(0))
