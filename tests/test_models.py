@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from tests.plain_trees import ROW_HASH, PlainForest
 from tests.support import assert_same_rows, column, frame, hour, limits, records
 from tickloom.models import linear, training, validation
 from tickloom.models.news_labeller import learned_sentiment
 from tickloom.models.scoring import score
-from tickloom.models.trees import Forest, TreeSettings, fit_forest
+from tickloom.models.trees import TreeSettings
 from tickloom.plans import models as queries
 from tickloom.plans.news import sentiment_classifier
 from tickloom.settings import FEATURES, TASK_MEMORY_ROWS, UNCUT_GROUP_ROWS
@@ -51,31 +52,22 @@ def mean_auc(scored: pd.DataFrame, keys) -> float:
     return np.average([auc(group) for group in groups], weights=[len(group) for group in groups])
 
 
-def test_boosting_equals_an_exhaustive_search_of_all_splits():
-    random = np.random.default_rng(0)
-    x = random.integers(0, 8, (3000, 3)).astype(float)
-    label = (random.random(3000) < x[:, 1] * x[:, 2] / 49).astype(int)
-    weight = random.uniform(1, 2, 3000)
-    settings = TreeSettings(3, 3, 0.5, row_share=1, feature_share=1, min_leaf_weight=120)
-    forest, _ = fit_forest("abc", x, label, weight, settings)
-
-    def steps(rows, depth, error, curvature):
-        def merit(side):
-            return error[side].sum() ** 2 / (curvature[side].sum() + 1)
-
-        tests = [x[:, feature] > value for feature in range(3) for value in range(7)]
-        halves = [(rows & test, rows & ~test) for test in tests] if depth else []
-        allowed = [pair for pair in halves if min(curvature[side].sum() for side in pair) >= 120]
-        best = max([(rows,), *allowed], key=lambda sides: sum(map(merit, sides)))
-        if len(best) == 1:
-            return rows * error[rows].sum() / (curvature[rows].sum() + 1)
-        return sum(steps(side, depth - 1, error, curvature) for side in best)
+def test_trees_are_those_of_an_exhaustive_search_at_every_size(spark, rows):
+    settings = TreeSettings(n_trees=3, learning_rate=0.5)
+    split = materialize(training.stratified_split(rows))
+    in_tasks = materialize(training.train_models(split, settings))
+    with limits(spark, {TASK_MEMORY_ROWS: 10}):
+        spread = materialize(training.train_models(split.repartition(3), settings))
+    forests = (column(side.dropna(), "forest", "symbol") for side in (in_tasks, spread))
+    for one, other in zip(*forests, strict=True):
+        assert one == other
 
-    margin, p = np.zeros(3000), np.full(3000, 0.5)
-    for _ in range(3):
-        margin += 0.5 * steps(np.full(3000, True), 3, weight * (label - p), weight * p * (1 - p))
-        p = 1 / (1 + np.exp(-margin))
-    assert Forest.from_record(forest.to_record()).probability(x) == approx(p)
+    big = split.where("symbol = 'BIG'").selectExpr("*", ROW_HASH)
+    table = big.toPandas()
+    table["weight"] = np.where(table.label, (table.label == 0).sum() / table.label.sum(), 1)
+    plain = PlainForest(table[~table.held_out], settings)
+    for row in records(score(big, spread)):
+        assert row["p"] == approx(plain.probability(row), abs=1e-9)
 
 
 def test_the_split_is_exact_spread_out_and_independent_of_layout(spark, rows):
@@ -152,7 +144,7 @@ def test_walk_forward_never_sees_the_future(spark, rows):
 def test_tuning_prefers_the_settings_that_can_express_the_pattern(rows):
     candidates = (TreeSettings(n_trees=1, depth=1), FEW_TREES)
     comparison = materialize(validation.compare_settings(rows, candidates))
-    assert column(comparison, "is_best", "symbol", "candidate") == [False, True]
+    assert column(comparison, "is_best", "symbol", "candidate") == [False, True, True, False]
     models = validation.train_with_best_settings(rows, comparison, candidates)
     depths = dict(models.select("symbol", "forest.depth").collect())
     assert depths == {"BIG": 4, "SMALL": 1, "SHORT": None, "CALM": None}

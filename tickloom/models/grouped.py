@@ -1,4 +1,4 @@
-"""Fit one class-weighted model per group, whatever the sizes of the groups.
+"""Fit one class-weighted model per group, for models whose optimum any solver finds.
 
 Groups that fit in a task's memory are all fitted in one Spark job, one group at a time per task.
 A larger group is never gathered or sampled: all of its rows go to a distributed MLlib estimator.

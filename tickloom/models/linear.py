@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tickloom.models.grouped import fit_per_group
 from tickloom.models.training import trainable_groups
-from tickloom.models.trees import log_loss, sigmoid
 from tickloom.schemas import DOUBLE, schema
 from tickloom.settings import FEATURES
 
@@ -40,11 +39,12 @@ def _fit_in_task(_: dict, x: np.ndarray, label: np.ndarray, weight: np.ndarray)
     ridge = np.append(np.full(x.shape[1], PENALTY), 0.0)
 
     def objective(beta: np.ndarray) -> float:
-        return log_loss(design @ beta, label, weight) + ridge @ beta**2
+        margin = design @ beta
+        return share @ (np.logaddexp(0, margin) - label * margin) + ridge @ beta**2
 
     beta = np.zeros(len(TERMS))
     for _ in range(_MAX_STEPS):
-        p = sigmoid(design @ beta)
+        p = 0.5 + 0.5 * np.tanh(design @ beta / 2)
         gradient = design.T @ (share * (p - label)) + 2 * ridge * beta
         hessian = (design.T * (share * p * (1 - p))) @ design + np.diag(2 * ridge)
         step, current = np.linalg.solve(hessian, gradient), objective(beta)

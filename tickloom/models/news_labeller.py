@@ -14,7 +14,9 @@ from tickloom.sources.scratch import materialize
 
 HASHED_TERMS = 2**14
 PENALTY = 0.01
-MAX_STEPS = 20
+# The solver runs until its relative progress falls below this, however many steps that takes.
+TOLERANCE = 1e-6
+_UNLIMITED_STEPS = 2**31 - 1
 
 
 def learned_sentiment(news: DataFrame) -> DataFrame:
@@ -41,7 +43,8 @@ def learned_sentiment(news: DataFrame) -> DataFrame:
         family="multinomial",
         regParam=PENALTY,
         elasticNetParam=1.0,
-        maxIter=MAX_STEPS,
+        maxIter=_UNLIMITED_STEPS,
+        tol=TOLERANCE,
     ).fit(examples)
     predicted = labels[F.col("prediction").cast("int")].alias("predicted")
     return model.transform(rows).select("news_id", "label", "held_out", predicted)

@@ -1,17 +1,14 @@
 """Training one classifier of large moves per symbol."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.models.cluster_trees import fit_forest_on_cluster
-from tickloom.models.grouped import fit_per_group
-from tickloom.models.trees import TreeSettings, fit_forest
+from tickloom.models.boosting import fit_forests
+from tickloom.models.trees import TreeSettings
 from tickloom.operators.blocks import number_rows
-from tickloom.schemas import DOUBLE, FOREST, schema
-from tickloom.settings import FEATURES, SEED
+from tickloom.settings import SEED
 from tickloom.sources.scratch import materialize
 
 MIN_TRAINING_ROWS = 100
@@ -90,34 +87,14 @@ def _quota(n_rows: str, share: float = HELD_OUT_SHARE) -> str:
     return f"floor({share}D * ({n_rows}) + 0.5D)"
 
 
-def fit_forests(
-    rows: DataFrame,
-    groups: DataFrame,
-    keys: Sequence[str],
-    settings_for: Callable[[dict], TreeSettings],
-) -> DataFrame:
-    """A ``forest`` and its ``train_loss`` for each group; see :func:`fit_per_group`."""
-
-    def in_task(key: dict, x: np.ndarray, label: np.ndarray, weight: np.ndarray) -> dict:
-        forest, loss = fit_forest(FEATURES, x, label, weight, settings_for(key))
-        return {"forest": forest.to_record(), "train_loss": loss}
-
-    def on_cluster(key: dict, group: DataFrame) -> dict:
-        forest, loss = fit_forest_on_cluster(group, settings_for(key))
-        return {"forest": forest.to_record(), "train_loss": loss}
-
-    fitted = schema(train_loss=DOUBLE, forest=FOREST)
-    return fit_per_group(rows, groups, keys, fitted, in_task, on_cluster)
-
-
 def train_models(split: DataFrame, settings: TreeSettings = DEFAULT_TREES) -> DataFrame:
-    """One row per symbol of a :func:`stratified_split`: its counts and, if any, its model."""
+    """One row per symbol of a stored :func:`stratified_split`: its counts and any model."""
     kept = f"n_rows - {_quota('n_pos')} - {_quota('n_rows - n_pos')}"
     symbols = materialize(
         class_balance(split).selectExpr("*", f"IF(outcome = 'trained', {kept}, NULL) AS n_train")
     )
     trainable = symbols.where("outcome = 'trained'")
-    forests = fit_forests(split.where("NOT held_out"), trainable, ["symbol"], lambda _: settings)
+    forests = fit_forests(split.where("NOT held_out"), trainable, ["symbol"], settings)
     return symbols.join(forests, "symbol", "left")
 
 

@@ -1,15 +1,16 @@
 """Measuring the models on rows that they have not seen, and choosing their settings."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.models.boosting import fit_forests
 from tickloom.models.scoring import score
 from tickloom.models.training import (
     DEFAULT_TREES,
     class_balance,
-    fit_forests,
     stratified_split,
     train_models,
     trainable_groups,
@@ -36,7 +37,7 @@ _LEAST_CHANCE = 1e-15
 def holdout_scores(training: DataFrame, settings: TreeSettings = DEFAULT_TREES) -> DataFrame:
     """All rows of the trainable symbols with ``held_out``, and ``p`` from a model of the others."""
     split = materialize(stratified_split(training))
-    return score(split, train_models(split, settings)).where("p IS NOT NULL")
+    return score(split, materialize(train_models(split, settings))).where("p IS NOT NULL")
 
 
 def time_folds(training: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -68,7 +69,7 @@ def walk_forward_scores(
     keys = ["symbol", "fold"]
     folded = time_folds(training, folds)
     pasts = _pasts(folded, 1, folds)
-    models = fit_forests(pasts, trainable_groups(pasts, keys), keys, lambda _: settings)
+    models = materialize(fit_forests(pasts, trainable_groups(pasts, keys), keys, settings))
     return score(folded.where("fold > 0"), models, keys).withColumn("has_model", F.isnotnull("p"))
 
 
@@ -89,6 +90,7 @@ def compare_settings(
     """Fit every candidate on each symbol's past and measure it on the symbol's last fold.
 
     ``validation_loss`` is the class-weighted mean log loss; ``is_best`` marks a symbol's lowest.
+    A trainable symbol whose past alone is not has no losses, and takes the first candidate.
     """
     keys = ["symbol", "candidate"]
     folded = time_folds(training, folds).withColumn(
@@ -96,7 +98,7 @@ def compare_settings(
     )
     past = _pasts(folded, folds - 1, folds)
     groups = trainable_groups(past, keys)
-    models = fit_forests(past, groups, keys, lambda key: candidates[key["candidate"]])
+    models = materialize(_fit_candidates(past, groups, candidates))
     scored = score(folded.where(f"fold = {folds - 1}").join(groups, keys), models, keys)
 
     weight = "IF(label = 1, pos_weight, 1D)"
@@ -105,12 +107,13 @@ def compare_settings(
         F.expr("count(*) AS n_validation"),
         F.expr(f"sum({weight} * {surprise}) / sum({weight}) AS validation_loss"),
     )
+    listed = trainable_groups(folded, keys).select(*keys).join(losses, keys, "left")
     described = {
         name: F.lit([getattr(candidate, name) for candidate in candidates])[F.col("candidate")]
         for name in ("n_trees", "depth", "learning_rate", "min_leaf_weight")
     }
     ranking = Window.partitionBy("symbol").orderBy("validation_loss", "candidate")
-    return losses.withColumns(described).withColumn("is_best", F.row_number().over(ranking) == 1)
+    return listed.withColumns(described).withColumn("is_best", F.row_number().over(ranking) == 1)
 
 
 def train_with_best_settings(
@@ -125,10 +128,16 @@ def train_with_best_settings(
         .fillna(0, ["candidate"])
         .selectExpr("*", "IF(outcome = 'trained', n_rows, NULL) AS n_train")
     )
-    forests = fit_forests(
-        training.join(symbols.select(*keys), "symbol"),
-        symbols.where("outcome = 'trained'"),
-        keys,
-        lambda key: candidates[key["candidate"]],
-    )
+    rows = training.join(symbols.select(*keys), "symbol")
+    forests = _fit_candidates(rows, symbols.where("outcome = 'trained'"), candidates)
     return symbols.join(forests, keys, "left").drop("candidate")
+
+
+def _fit_candidates(
+    rows: DataFrame, groups: DataFrame, candidates: Sequence[TreeSettings]
+) -> DataFrame:
+    forests = (
+        fit_forests(rows.where(f"candidate = {number}"), groups, ["symbol", "candidate"], settings)
+        for number, settings in enumerate(candidates)
+    )
+    return reduce(DataFrame.union, forests)
