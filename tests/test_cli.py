@@ -1,5 +1,7 @@
 """The entry points, as an operator would use them."""
 
+import re
+
 import pytest
 from pytest import approx
 
@@ -45,7 +47,10 @@ def test_a_stopped_batch_run_resumes_and_its_stages_also_run_alone(
     assert "/history/commit=00000001.append.seed." in capsys.readouterr().out
     tickloom("dashboard")
     assert workspace.signal_log.read().count() == n_logged + 2 * scan.num_rows
-    assert "price_text" in capsys.readouterr().out
+    board = capsys.readouterr().out.splitlines()
+    for row in records(scan):
+        [line] = [line for line in board if re.match(rf"\| *{re.escape(row['symbol'])}\|", line)]
+        assert f"{row['price']:,.4f}" in line and "00:00:00" in line
 
 
 def test_a_calm_symbol_can_be_forced_into_training(tickloom, workspace):

@@ -1,6 +1,7 @@
 """Ingesting, relabelling and grouping news. All articles are made up for the tests."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,6 +12,7 @@ from tickloom.jobs import news as jobs
 from tickloom.operators.components import connected_components
 from tickloom.schemas import INPUTS
 from tickloom.sources.inputs import read_input
+from tickloom.sources.news_json import read_articles
 
 
 @pytest.fixture
@@ -55,6 +57,25 @@ def test_ingestion_stores_each_new_title_once(workspace, inputs, awkward_dir, tm
     assert workspace.news.read().count() == len(stored_ids) + added.num_rows
 
 
+def test_numbers_stay_as_written_and_nothing_passes_for_an_article(spark):
+    bodies = [
+        '{"articles": [{"title": 1.50}, {"title":1e3}, {"title": 12345678901234567890.10 }]}',
+        '{"status":"ok","articles":[{"title":"x"}]}, {"status":"end"}]} junk',
+        r'{"articles": ["{\"title\":\"smuggled\"}", {"title": "a, \"url\": 1.0}"}]}',
+    ]
+    polls = frame(spark, [{"poll_id": n, "body": b} for n, b in enumerate(bodies)], "news_polls")
+    titles = column(read_articles(polls), "title", "poll_id", "item_no")
+    assert titles == ["1.50", "1e3", "12345678901234567890.10", None, 'a, "url": 1.0}']
+
+
+def test_simultaneous_announcers_leave_one_message_per_title(workspace, inputs):
+    news = workspace.news.read()
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(jobs.announce_news, [workspace] * 2, [news] * 2))
+    announced = column(workspace.outbox.read(), "subject", "subject")
+    assert announced == sorted(set(column(news, "title")))
+
+
 def test_relabelling_changes_only_labels_and_only_once(workspace, inputs):
     before = workspace.news.read()
     assert jobs.relabel_news(workspace, inputs[1]).count() > 0

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import frame
+from tests.support import frame, session_settings
 from tickloom.operators.incremental import last_rows
 from tickloom.plans.catalog import named_queries
 from tickloom.schemas import SERIES_TAILS
@@ -69,3 +69,18 @@ def test_an_upsert_scans_only_the_partitions_that_it_touches(spark, workspace, e
     history.append(frame(spark, [{"symbol": "A"}, {"symbol": "B"}], history.schema.toDDL()))
     touched = history.read_partitions_of(frame(spark, [("A",)], "symbol STRING"))
     assert re.search(r"PartitionFilters: .*symbol", explained(touched))
+
+
+def test_a_title_is_looked_up_in_its_own_bucket(spark, workspace, explained):
+    news = workspace.news
+    news.append(frame(spark, [{"title": str(n)} for n in range(200)], news.schema.toDDL()))
+    touched = news.read_partitions_of(frame(spark, [("7",)], "title STRING"))
+    assert re.search(r"PartitionFilters: .*title_bucket", explained(touched))
+    assert touched.count() < 20 and touched.where("title = '7'").count() == 1
+
+
+def test_the_training_set_without_any_broadcast(spark, sample_dir, explained):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = operators(explained(QUERIES["training_set"](spark, sample_dir)))
+    assert found.count("Exchange") <= 5
+    assert not [name for name in found if re.search("Python|Arrow|Cartesian|Nested", name)]

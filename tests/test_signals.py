@@ -6,6 +6,7 @@ from pytest import approx
 
 from tests.support import assert_same_rows, column, frame, hour, records
 from tickloom.jobs import signals as jobs
+from tickloom.jobs.database import copy_changes
 from tickloom.operators import signals, trades
 from tickloom.operators.chains import follow_chains
 from tickloom.sources.database import Database
@@ -43,10 +44,25 @@ def test_a_signal_that_turns_to_waiting_loses_its_levels(spark, workspace):
     assert last_month < set(log.inputFiles())
 
 
-def test_symbols_without_risk_settings_are_reported(spark, caplog):
-    scores = frame(spark, [("BTC",), ("NEW",)], "symbol STRING")
-    jobs.report_missing_risk_levels(scores, frame(spark, PARAMS, "symbol_params"))
-    assert caplog.messages == ["Symbols without risk settings: NEW"]
+def test_every_symbol_without_risk_settings_is_reported(spark, caplog, tmp_path):
+    unknown = [f"NEW{number:02}" for number in range(100)]
+    scores = frame(spark, [(symbol,) for symbol in ["BTC", *unknown]], "symbol STRING")
+    jobs.report_missing_risk_levels(scores, frame(spark, PARAMS, "symbol_params"), str(tmp_path))
+    message, path = caplog.messages[0].split("; 100 in all, listed in ")
+    assert message.startswith("Symbols without risk settings: NEW00, NEW01")
+    assert column(spark.read.parquet(path), "symbol", "symbol") == unknown
+
+
+def test_a_changed_decision_reaches_the_database(spark, workspace, tmp_path):
+    log = [(n, "BTC", 100.0, 60.0, "LONG", 103.0, 98.8, hour(n)) for n in (1, 2)]
+    jobs.seed_signal_log(workspace, frame(spark, log, "signal_log"))
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    copy_changes(workspace, database)
+    scores = frame(spark, [(1, "BTC", hour(3), 100.0, 0.1)], "model_scores")
+    jobs.refresh_signals(workspace, scores, frame(spark, PARAMS, "symbol_params"))
+    copy_changes(workspace, database)
+    copied = spark.read.jdbc(database.url, "signal_log")
+    assert column(copied, "take_profit", "signal_id") == [103.0, None]
 
 
 def test_a_second_run_queues_nothing(spark, workspace, awkward_dir):

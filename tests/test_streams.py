@@ -4,27 +4,27 @@ import random
 from functools import partial
 from itertools import pairwise
 
-import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from tests import awkward
+from tests.plain_trees import stored_probability
 from tests.support import (
     assert_same_rows,
     column,
     expected,
+    frame,
     history_until,
     hour,
-    limits,
     records,
+    session_settings,
     write_part,
 )
 from tickloom.jobs import market
 from tickloom.jobs.history import seed_history, whole_history
 from tickloom.jobs.news import seed_news
-from tickloom.models.trees import Forest, TreeSettings
-from tickloom.settings import FEATURES, TASK_MEMORY_ROWS
+from tickloom.models.trees import TreeSettings
 from tickloom.sources.inputs import read_input, stream_input
 from tickloom.streaming.bars import CycleBars, FeedUpserts, HourlyBars
 from tickloom.streaming.features import CurrentFeatures, Retraining
@@ -83,7 +83,7 @@ def assert_each_long_alerted_once(workspace):
 
 
 def forests_of(models):
-    return {m["symbol"]: Forest.from_record(m["forest"]) for m in records(models) if m["forest"]}
+    return {m["symbol"]: m["forest"] for m in records(models) if m["forest"]}
 
 
 def assert_scored(scans, forests, data_dir):
@@ -91,9 +91,9 @@ def assert_scored(scans, forests, data_dir):
     known = {row["symbol"]: row for row in records(expected("latest_features", data_dir))}
     for scan in scans:
         forest = forests.get(scan["symbol"])
-        x = np.array([[known[scan["symbol"]][name] for name in FEATURES]], dtype=float)
+        wanted = stored_probability(forest, known[scan["symbol"]]) if forest else 0
         assert scan["has_model"] == bool(forest)
-        assert scan["p"] == (approx(forest.probability(x)[0]) if forest else 0), scan
+        assert scan["p"] == approx(wanted), scan
 
 
 def test_cycle_bars(workspace, deliver, awkward_dir):
@@ -224,14 +224,27 @@ def test_board(workspace, deliver, awkward_dir):
     assert_stated(workspace.board.read(), "stream_board", awkward_dir)
 
 
-@pytest.mark.parametrize("broadcast_rows", [100, 1], ids=["broadcast", "salted"])
-def test_exit_watch(spark, workspace, deliver, given, awkward_dir, broadcast_rows):
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_exit_watch(spark, workspace, deliver, given, awkward_dir, broadcast_bytes):
     job = ExitWatch(workspace, given("signal_log"))
-    with limits(spark, {TASK_MEMORY_ROWS: broadcast_rows}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
         deliver(job, "price_ticks", shuffled_halves("price_ticks"), "exits")
     assert_stated(workspace.exits.read(), "stream_signal_exits", awkward_dir)
 
 
+def test_a_new_scan_reaches_the_board_and_a_running_exit_watch(spark, workspace, given, tmp_path):
+    job = ExitWatch(workspace, frame(spark, [], "signal_log"))
+    scan = [("BTC", hour(0), 100.0, True, 0.9, 90.0, "LONG", 103.0, 98.8)]
+    decisions = frame(spark, scan, workspace.scans.schema.toDDL())
+    market.record_scan(workspace, decisions, given("symbol_params"), "scan", as_of=hour(2))
+    assert column(workspace.board.read(), "created_at") == [hour(2)]
+    assert "00:00" in column(workspace.outbox.read(), "message")[0].replace("02:00:00", "")
+
+    write_part(tmp_path, "price_ticks", [(n, "BTC-USD", hour(n), 104, 1, hour(n)) for n in (1, 3)])
+    job.catch_up(stream_input(spark, str(tmp_path), "price_ticks"))
+    assert column(workspace.exits.read(), "tick_id") == [3]
+
+
 def test_news_is_stored_and_announced_once(workspace, deliver, given, awkward_dir):
     seed_news(workspace, given("market_news"))
     job = NewsIngestion(workspace, given("sentiment_lexicon"))

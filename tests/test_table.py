@@ -41,7 +41,8 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table):
 
 def test_written_files_without_their_marker_stay_invisible(spark, table, monkeypatch):
     monkeypatch.setattr("tickloom.sources.files.Folder.create", lambda *_: None)
-    table.append(frame(spark, [("A", 2, 2)], LAYOUT))
+    with pytest.raises(Exception, match="_commits|marker"):
+        table.append(frame(spark, [("A", 2, 2)], LAYOUT))
     assert table.read().count() == 3
 
 
@@ -62,6 +63,26 @@ def test_upsert_keeps_the_row_of_highest_precedence(spark, table, monkeypatch, l
     assert rows_of(table.read()) == [("", 1, 2), ("", 2, 1), ("A", 1, 1), ("B", 1, 1)]
 
 
+def test_a_batch_appends_new_keys_and_rewrites_only_what_it_outranks(spark, table, tmp_path):
+    batches = [[("A", 2, 1), ("B", 2, 1)], [("A", 3, 1), ("A", 2, 0)], [("A", 4, 1), ("B", 1, 2)]]
+    for number in (0, 1, 2, 2):
+        rows = frame(spark, batches[number], LAYOUT)
+        table.merge_batch(rows, ["symbol", "id"], ["version"], f"batch-{number}")
+    assert rows_of(table.read().where("symbol = 'B'")) == [("B", 1, 2), ("B", 2, 1)]
+    on_disk = spark.read.parquet(str(tmp_path / "a table")).where("symbol = 'A'")
+    assert on_disk.count() == table.read().where("symbol = 'A'").count() == 4
+
+
+def test_a_writer_that_is_overtaken_derives_its_rows_again(spark, table):
+    def next_id():
+        highest = table.read().selectExpr("'A' symbol", "max(id) + 1 id", "1 version")
+        table.append(frame(spark, [("A", 2, 1)], LAYOUT), "rival")
+        return highest
+
+    assert rows_of(table.append(next_id)) == [("A", 3, 1)]
+    assert rows_of(table.read().where("symbol = 'A'").select("id")) == [(1,), (2,), (3,)]
+
+
 def test_last_added_skips_empty_appends_and_rewritten_partitions(spark, table):
     table.append(frame(spark, [], LAYOUT))
     table.replace_partitions(frame(spark, [("A", 1, 2)], LAYOUT))

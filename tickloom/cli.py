@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.sentiment_rules import CORE_RULES, FULL_RULES, Rules
 from tickloom.jobs import history, market, news, signals
-from tickloom.jobs.database import copy_new_rows
+from tickloom.jobs.database import copy_changes
 from tickloom.jobs.workspace import Workspace
 from tickloom.operators import dashboard
 from tickloom.plans.catalog import named_queries
@@ -106,8 +106,8 @@ class Commands:
 
     def scan(self) -> None:
         """Score each symbol's newest bar, log the signals and queue the alerts."""
-        bars, tag = history.whole_history(self._workspace), market.run_tag(self.options.as_of)
-        self._show(market.scan(self._workspace, bars, self._input("symbol_params"), tag))
+        bars, as_of = history.whole_history(self._workspace), self.options.as_of
+        self._show(market.scan(self._workspace, bars, self._input("symbol_params"), as_of))
 
     def run(self) -> None:
         """Sync, train and scan. Repeat with the same --as-of to resume a stopped run."""
@@ -140,10 +140,10 @@ class Commands:
         self._show(dashboard.news_feed(articles).drop("description"))
 
     def copy_to_database(self) -> None:
-        """Insert the signals and articles that the database at a JDBC URL lacks."""
+        """Write new and changed signals and articles to the database at a JDBC URL."""
         file = self.options.properties
         properties = json.loads(Path(file).read_text(encoding="utf-8")) if file else {}
-        copy_new_rows(self._workspace, Database(self.options.url, properties))
+        copy_changes(self._workspace, Database(self.options.url, properties))
 
     def compact(self) -> None:
         """Merge the small files that streams leave, and list the folders that are then unused."""

@@ -9,7 +9,15 @@ from tickloom import schemas
 from tickloom.models.store import ModelStore
 from tickloom.sources.files import Folder
 from tickloom.sources.scratch import shared_folder
-from tickloom.sources.table import BY_DAY, BY_MONTH, BY_MONTH_CREATED, BY_SYMBOL, Table
+from tickloom.sources.table import (
+    BY_ALERT,
+    BY_DAY,
+    BY_MONTH,
+    BY_MONTH_CREATED,
+    BY_SYMBOL,
+    BY_TITLE,
+    Table,
+)
 
 # The tag under which existing data is taken over into a workspace, so that this happens once.
 SEED_TAG = "seed"
@@ -53,8 +61,8 @@ class Workspace:
 
     @cached_property
     def revised_history(self) -> Table:
-        """A history with one bar per time, divided by month because revisions are mostly recent."""
-        return self._table("revised_history", schemas.HISTORY, BY_MONTH, ("symbol", "ts"))
+        """A history with one bar per time, where a revision rewrites one symbol's month."""
+        return self._table("revised_history", schemas.HISTORY, BY_SYMBOL | BY_MONTH, ("ts",))
 
     @cached_property
     def quotes(self) -> Table:
@@ -64,7 +72,8 @@ class Workspace:
     @cached_property
     def hourly_bars(self) -> Table:
         """The hourly bars of those quotes."""
-        return self._table("hourly_bars", schemas.HOURLY_BARS, BY_DAY, ("symbol", "ts"))
+        layout = (schemas.HOURLY_BARS, BY_DAY | BY_SYMBOL, ("ts",))
+        return self._table("hourly_bars", *layout, bounded_partitions=True)
 
     @cached_property
     def symbols(self) -> Table:
@@ -107,8 +116,8 @@ class Workspace:
 
     @cached_property
     def news(self) -> Table:
-        """The stored articles."""
-        return self._table("news", schemas.NEWS)
+        """The stored articles, divided so that looking up a title reads only its bucket."""
+        return self._table("news", schemas.NEWS, BY_TITLE)
 
     @cached_property
     def mood_windows(self) -> Table:
@@ -118,4 +127,4 @@ class Workspace:
     @cached_property
     def outbox(self) -> Table:
         """The alerts that have been queued for delivery."""
-        return self._table("outbox", schemas.OUTBOX)
+        return self._table("outbox", schemas.OUTBOX, BY_ALERT)

@@ -12,11 +12,10 @@ from tickloom.operators.first_touch import first_touch
 from tickloom.operators.running import running_max, running_product, running_sum
 from tickloom.operators.signals import LOG_ORDER, latest_signals
 from tickloom.operators.ticks import usable_quotes
-from tickloom.settings import LONG, TASK_MEMORY_ROWS
+from tickloom.settings import LONG
 from tickloom.sources.scratch import materialize
 
 _TRADE_COLUMNS = ("signal_id", "symbol", "created_at", "price", "take_profit", "stop_loss")
-_SALTS = 64
 
 
 def signal_outcomes(log: DataFrame, bars: DataFrame) -> DataFrame:
@@ -98,31 +97,24 @@ def standing_signals(log: DataFrame) -> DataFrame:
     return latest_signals(log).where((F.col("status") == LONG) & has_levels).select(*_TRADE_COLUMNS)
 
 
-def first_exit_ticks(ticks: DataFrame, standing: DataFrame) -> DataFrame:
+def first_exit_ticks(ticks: DataFrame, standing: DataFrame, known: DataFrame) -> DataFrame:
     """Per standing signal, the earliest later tick at or beyond one of its levels, if any.
 
-    ``ticks`` may be a stream; a late tick with an earlier time then replaces the exit.
+    ``known`` is an earlier result of :func:`with_exits`; a late tick may replace one of its exits.
     """
-    watched = _with_levels(usable_quotes(ticks), standing.drop("price"))
+    watched = usable_quotes(ticks).join(standing.drop("price"), "symbol")
     touching = watched.where("ts > created_at AND (price <= stop_loss OR price >= take_profit)")
     outcome = "IF(price <= stop_loss, 'stop_loss', 'take_profit') AS outcome"
-    return touching.groupBy("signal_id").agg(
-        F.expr(f"min(struct(ts, tick_id, price, {outcome})) AS exit")
-    )
-
-
-def _with_levels(quotes: DataFrame, standing: DataFrame) -> DataFrame:
-    # Within a stateful stream Spark neither measures the sides of a join nor splits a hot key.
-    if standing.count() <= TASK_MEMORY_ROWS.get(standing.sparkSession):
-        return quotes.join(F.broadcast(standing), "symbol")
-    salted = quotes.withColumn("salt", F.spark_partition_id() % _SALTS)
-    copies = standing.withColumn("salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-    return salted.join(copies.hint("merge"), ["symbol", "salt"])
+    new = touching.selectExpr("symbol", "signal_id", "ts", "tick_id", "price", outcome)
+    closed = known.where("outcome != 'open'")
+    old = closed.select("symbol", "signal_id", "exit_ts", "tick_id", "exit_price", "outcome")
+    first = F.expr("min(struct(ts, tick_id, price, outcome)) AS exit")
+    return new.union(old).groupBy("symbol", "signal_id").agg(first)
 
 
 def with_exits(standing: DataFrame, exits: DataFrame) -> DataFrame:
     """Every standing signal with its exit from :func:`first_exit_ticks`, or as ``open``."""
-    return standing.join(exits, "signal_id", "left").selectExpr(
+    return standing.join(exits, ["symbol", "signal_id"], "left").selectExpr(
         "symbol",
         "signal_id",
         "coalesce(exit.outcome, 'open') AS outcome",

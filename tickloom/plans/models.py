@@ -77,7 +77,8 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
         "p_saved",
         "p_loaded",
     )
-    report(states.where("state = 'Missing'"), "Symbols without a model")
+    missing = states.where("state = 'Missing'").select("symbol")
+    report(missing, "Symbols without a model", workspace.root)
     return states.fillna(0.0)
 
 
@@ -120,7 +121,7 @@ def scan_signals(spark: SparkSession, data_dir: str, as_of: datetime = BATCH_CLO
     series = parsed_series(read_input(spark, data_dir, "price_bars"))
     params = read_input(spark, data_dir, "symbol_params")
     workspace = Workspace.fresh(spark, "scan")
-    return market.train_and_scan(workspace, series, params, market.run_tag(as_of))
+    return market.train_and_scan(workspace, series, params, as_of)
 
 
 def sync_train_scan(spark: SparkSession, data_dir: str, as_of: datetime = BATCH_CLOCK) -> DataFrame:

@@ -28,7 +28,7 @@ def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_news_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's raw JSON answers, flattened to one row per article."""
     polls = _polls(spark, data_dir)
-    report_unreadable(polls)
+    report_unreadable(parse_polls(polls))
     return read_articles(polls)
 
 

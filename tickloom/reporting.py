@@ -1,19 +1,27 @@
-"""Warnings about rows that a job passes over, written to the ``tickloom`` logger."""
+"""Reports on the rows that a job passes over: stored in full, and announced in the log."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 
+from tickloom.sources.scratch import shared_folder
+
 log = logging.getLogger("tickloom")
 
 EXAMPLES = 20
 
 
-def report(offenders: DataFrame, problem: str) -> None:
-    """Warn about ``problem`` if there are any ``offenders``, naming the first of them."""
-    column = offenders.columns[0]
-    found = [str(row[0]) for row in offenders.select(column).orderBy(column).take(EXAMPLES + 1)]
-    if len(found) > EXAMPLES:
-        found[EXAMPLES] = "and more"
-    if found:
-        log.warning("%s: %s", problem, ", ".join(found))
+def report(offenders: DataFrame, problem: str, root: str | None = None) -> None:
+    """Write all ``offenders``, if any, to a new table; log their number, its path and a few.
+
+    The table lies in the folder ``reports`` under ``root``, by default the cluster's shared folder.
+    """
+    first = offenders.orderBy(*offenders.columns).take(EXAMPLES)
+    if first:
+        spark, name = offenders.sparkSession, "-".join(problem.lower().split())
+        path = f"{root or shared_folder(spark)}/reports/{name}/{uuid.uuid4().hex}"
+        offenders.write.parquet(path)
+        count = spark.read.schema(offenders.schema).parquet(path).count()
+        named = (" ".join([str(key), *(f"({detail})" for detail in rest)]) for key, *rest in first)
+        log.warning("%s: %s; %d in all, listed in %s", problem, ", ".join(named), count, path)

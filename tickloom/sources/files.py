@@ -37,6 +37,10 @@ class Folder:
         with closing(self._files.create(self._path_of(f"{self.path}/{name}"), False)) as stream:
             stream.write(text.encode())
 
+    def rename(self, name: str, target: str) -> None:
+        """Rename a folder in one step. If the target exists, its own content stays as it is."""
+        self._files.rename(*(self._path_of(f"{self.path}/{part}") for part in (name, target)))
+
     def read_text(self, name: str) -> str:
         """Read a small text file."""
         with closing(self._files.open(self._path_of(f"{self.path}/{name}"))) as stream:

@@ -4,17 +4,17 @@ Every change is an ordinary Parquet write into a new folder, followed by an empt
 Readers see only folders that have their marker, and nothing is overwritten or deleted::
 
     <table>/commit=00000001.append.seed.<id>/symbol=BTC/part-...parquet
-    <table>/_commits/00000001.append.seed.<id>
+    <table>/_commits/00000001/00000001.append.seed.<id>
 
 A change may carry a tag, such as the number of a micro-batch. A tag is committed only once, which
-is what lets a job or stream be repeated after a failure. Several jobs may append to a table at
-once; any other change must be the only one under way.
+is what lets a job or stream be repeated after a failure. Of two jobs that commit at once, only
+one can rename its marker's folder to the next number. The other starts over if that is safe.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -26,6 +26,7 @@ from tickloom.operators.frames import last_per
 from tickloom.schemas import STRING, schema
 from tickloom.session import parallelism
 from tickloom.sources.files import Folder, escape_glob
+from tickloom.sources.scratch import materialize
 
 # Ways to divide a table: folder names, and the SQL that gives their values.
 BY_SYMBOL = {"symbol": "symbol"}
@@ -33,6 +34,12 @@ BY_DAY = {"day": "CAST(CAST(ts AS DATE) AS STRING)"}
 BY_MONTH = {"month": "left(CAST(CAST(ts AS DATE) AS STRING), 7)"}
 BY_MONTH_CREATED = {"month": "left(CAST(CAST(created_at AS DATE) AS STRING), 7)"}
 
+BY_TITLE = {"title_bucket": "STRING(pmod(xxhash64(title), 32))"}
+BY_ALERT = {"topic": "kind || IF(kind = 'news', STRING(pmod(xxhash64(subject), 31)), '')"}
+
+# Rows, or a function that derives them from the table and is called again if that has changed.
+Rows = DataFrame | Callable[[], DataFrame]
+
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
 _IN_USE = "_folders_in_use.json"
 _MAX_LISTED_PARTITIONS = 10_000
@@ -86,8 +93,8 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """All finished changes, oldest first."""
-        markers = self._folder.glob("_commits/[0-9]*")
-        return [Commit(*marker.removeprefix("_commits/").split(".")) for marker in markers]
+        markers = self._folder.glob("_commits/[0-9]*/[0-9]*")
+        return [Commit(*marker.rpartition("/")[2].split(".")) for marker in markers]
 
     def last_tag(self) -> str | None:
         """The tag of the newest change that has one."""
@@ -114,9 +121,14 @@ class Table:
                 return rows
         return self.read()
 
+    def written_since(self, n_commits: int) -> DataFrame:
+        """The current rows that were written after the first ``n_commits`` commits."""
+        old = tuple(commit.folder for commit in self.commits()[:n_commits])
+        return self._rows([name for name in self._current_folders() if not name.startswith(old)])
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of just those partitions into which ``rows`` would be written."""
-        if not self._partition_by:
+        if not self._partition_by or not self.commits():
             return self.read()
         fingerprint = F.expr(f"xxhash64({', '.join(self._partition_by.values())})")
         touched = rows.select(fingerprint.alias("_partition")).distinct()
@@ -127,11 +139,11 @@ class Table:
         names = ", ".join(self._partition_by)
         return self.read(f"xxhash64({names}) IN ({', '.join(listed) or 'NULL'})")
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    def append(self, rows: Rows, tag: str | None = None) -> DataFrame:
         """Add rows without rewriting stored ones."""
         return self._commit(rows, _APPEND, tag)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    def replace(self, rows: Rows, tag: str | None = None) -> DataFrame:
         """Replace the whole table; ``rows`` may be computed from it."""
         return self._commit(rows, _REPLACE, tag)
 
@@ -152,6 +164,26 @@ class Table:
             merged = merged.unionByName(self.read_partitions_of(rows))
         return self.replace_partitions(last_per(merged, keys, precedence), tag)
 
+    def merge_batch(
+        self, rows: DataFrame, keys: Sequence[str], precedence: Sequence[str | Column], tag: str
+    ) -> None:
+        """:meth:`upsert` into a table with unique keys, at a cost that follows the batch.
+
+        New keys are appended, and a partition is rewritten only if one of its rows is outranked.
+        """
+        if _find(self.commits(), tag):
+            return
+        rows = last_per(rows.select(*self.schema.names), keys, precedence)
+        if self.commits():
+            rank = F.struct(*precedence)
+            ranks = self.read_partitions_of(rows).select(*keys, rank.alias("_stored"))
+            compared = materialize(rows.join(ranks, list(keys), "left"))
+            revised = compared.where(rank > F.col("_stored"))
+            if not revised.isEmpty():
+                self.upsert(revised, keys, precedence)
+            rows = compared.where("_stored IS NULL")
+        self.append(rows, tag)
+
     def compact(self) -> None:
         """Rewrite the table as one commit, to merge the small files that streams leave."""
         commits = self.commits()
@@ -165,20 +197,30 @@ class Table:
         in_use.update([commit.folder for commit in commits if commit.kind != _APPEND][-1:])
         return [f"{self._folder.path}/{c.folder}" for c in commits if c.folder not in in_use]
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
+    def _commit(self, rows: Rows, kind: str, tag: str | None) -> DataFrame:
         if tag and not re.fullmatch(r"[\w-]+", tag, re.ASCII):
             raise ValueError(f"A tag may hold only letters, digits, '_' and '-', not {tag!r}.")
         earlier = self.commits()
         commit = _find(earlier, tag) if tag else None
-        if commit is None:
+        while commit not in earlier:
             commit = Commit(f"{len(earlier) + 1:08d}", kind, tag or "", uuid.uuid4().hex[:12])
-            writer = self._laid_out(rows).write.partitionBy(*self._partition_by)
-            writer.parquet(f"{self._folder.path}/{commit.folder}")
-            if kind == _REPLACE_PARTITIONS:
-                self._record_folders_in_use(commit)
-            self._folder.create(f"_commits/{commit.name}")
+            self._write(commit, rows() if callable(rows) else rows)
+            earlier = self.commits()
+            if len(earlier) < int(commit.number):
+                raise OSError(f"Could not write the marker of {self._folder.path}/{commit.folder}")
+            if commit not in earlier and kind != _APPEND and not callable(rows):
+                raise RuntimeError(f"Another job has changed {self._folder.path} meanwhile.")
+            commit = _find(earlier, tag) if tag else commit
         return self._rows([commit.folder])
 
+    def _write(self, commit: Commit, rows: DataFrame) -> None:
+        writer = self._laid_out(rows).write.partitionBy(*self._partition_by)
+        writer.parquet(f"{self._folder.path}/{commit.folder}")
+        if commit.kind == _REPLACE_PARTITIONS:
+            self._record_folders_in_use(commit)
+        self._folder.create(f"_commits/_{commit.attempt}/{commit.name}")
+        self._folder.rename(f"_commits/_{commit.attempt}", f"_commits/{commit.number}")
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         values = {f.name: f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema}
         values |= self._partition_by

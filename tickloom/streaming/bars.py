@@ -23,7 +23,8 @@ class CycleBars(StreamJob):
         return ticks.cycle_bars(rows)
 
     def process(self, batch: Batch) -> None:
-        self.workspace.live_bars.upsert(batch.rows, bars.BAR_KEY, ticks.CYCLE_PRECEDENCE, batch.tag)
+        live_bars = self.workspace.live_bars
+        live_bars.merge_batch(batch.rows, bars.BAR_KEY, ticks.CYCLE_PRECEDENCE, batch.tag)
 
 
 class HourlyBars(StreamJob):
@@ -45,7 +46,7 @@ class HourlyBars(StreamJob):
         same_hours = same_days.join(changed, ["symbol", "hour"], "left_semi")
         rebuilt = materialize(ticks.roll_up(same_hours, seconds=3600))
         # An hour only ever gains ticks, so the bar with more of them is the newer one.
-        self.workspace.hourly_bars.upsert(rebuilt, bars.BAR_KEY, ["n_ticks"], batch.tag)
+        self.workspace.hourly_bars.merge_batch(rebuilt, bars.BAR_KEY, ["n_ticks"], batch.tag)
 
 
 class FeedUpserts(StreamJob):
@@ -70,4 +71,4 @@ class FeedUpserts(StreamJob):
         self._upsert(batch.rows, batch.tag)
 
     def _upsert(self, rows: DataFrame, tag: str) -> None:
-        self.workspace.revised_history.upsert(rows, bars.BAR_KEY, bars.bar_precedence(), tag)
+        self.workspace.revised_history.merge_batch(rows, bars.BAR_KEY, bars.bar_precedence(), tag)

@@ -43,7 +43,7 @@ class CycleSignals(CycleBars):
     def process(self, batch: Batch) -> None:
         if self.tails.commits() and self.workspace.live_bars.last_tag() != batch.tag:
             late = batch.rows.where(F.col("ts") <= time_literal(self._scored_until()))
-            report(late.select("symbol").distinct(), "Stored, but too late for a signal")
+            report(late.select("symbol", "ts"), "Bars too late for a signal", self.workspace.root)
         super().process(batch)
         open_cycle = _newest(batch.rows)
         if open_cycle is not None:
@@ -97,31 +97,38 @@ class MarketLoop(CycleBars):
     def process(self, batch: Batch) -> None:
         super().process(batch)
         self._announce_news()
+        now = _newest(batch.rows) or self._last_bar_time()
         if batch.number % self.recipe.retrain_every == 0:
             with keeping_earlier_models():
-                self._retrain_and_scan(batch.tag)
+                self._retrain_and_scan(batch.tag, now)
                 return
         # The stored bars count, since an earlier batch may have brought a cycle's latest quote.
-        stored = self.workspace.live_bars.committed(batch.tag)
+        stored = self.workspace.live_bars.read_partitions_of(batch.rows)
         bars = as_history(stored.join(batch.rows, list(BAR_KEY), "left_semi"))
         features = tracked_features(self.workspace, bars, batch)
         decisions = signals_from_features(features, self.workspace.models.read(), self.params)
-        record_scan(self.workspace, decisions, self.params, batch.tag)
+        record_scan(self.workspace, decisions, self.params, batch.tag, now)
 
     def finish(self) -> None:
         last_batch = self.workspace.live_bars.last_tag() or self.name
         if self.workspace.models.last_tag() != last_batch:
             self._announce_news()
-            self._retrain_and_scan(f"{last_batch}-final")
+            self._retrain_and_scan(f"{last_batch}-final", self._last_bar_time())
 
-    def _announce_news(self) -> None:
-        news = self.workspace.news
-        # Tagged by the state of the news table, so that an unchanged table is not read again.
-        announce_news(self.workspace, news.read(), tag=f"{self.name}-news-{len(news.commits())}")
+    def _last_bar_time(self) -> datetime | None:
+        return _newest(whole_history(self.workspace))
 
-    def _retrain_and_scan(self, tag: str) -> None:
+    def _announce_news(self) -> None:
+        # A tag counts the news table's commits that were announced, so only later ones are read.
+        news, prefix = self.workspace.news, f"{self.name}-news-"
+        tags = [commit.tag for commit in self.workspace.outbox.commits()]
+        done = max((int(t.removeprefix(prefix)) for t in tags if t.startswith(prefix)), default=0)
+        if (due := len(news.commits())) > done:
+            announce_news(self.workspace, news.written_since(done), tag=f"{prefix}{due}")
+
+    def _retrain_and_scan(self, tag: str, now: datetime | None) -> None:
         history = whole_history(self.workspace)
-        train_and_scan(self.workspace, history, self.params, tag, self.recipe)
+        train_and_scan(self.workspace, history, self.params, now, self.recipe, tag)
 
 
 def _newest(rows: DataFrame) -> datetime | None:
