@@ -50,7 +50,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (9002, prose("two texts", 40)),
         (2**62 + 1, "\n".join(prose(("long", line), 60) for line in range(500))),
         (2**62 + 2, "ab" * 30_000),
-        (2**62 + 3, "İß ΣΑΣ 漢字かな 🙂  nul\x00 <|endoftext|> it's \x1c é 12 3"),
+        (2**62 + 3, "İß ΣΑΣ 漢字かな 🙂\u00a0\u2003nul\x00 <|endoftext|> it's \x1c e\u0301 12 3"),
     ]
 
 

@@ -27,7 +27,7 @@ from tickloom.llm.tokenizer import Encoder, SharedTokenizer
 
 # Made-up fragments that put the tokenizer's rules for spaces, marks and special tokens to the test.
 FRAGMENTS = [
-    *" \n\t\r'.,!?<|>0ae×é漢🙂 \u0085 　᠎́\x00\x1c",
+    *" \n\t\r'.,!?<|>0ae×é漢🙂\u00a0\u0085\u2003\u3000\u180e\u0301\x00\x1c",
     *["  ", "\n\n", "'s", "'ll", "the", "ing", "123", "...", "<|endoftext|>", "a" * 150, "\n" * 91],
 ]
 
@@ -46,7 +46,8 @@ def test_any_joins_are_repaired(encoder, mean_chunk):
     ]
     sample += [prose(1, 900).replace(" ", ""), "0" * 3001]
     texts = Ragged.of_bytes(pa.array(sample))
-    cuts = np.random.default_rng(1).integers(len(texts.values), size=len(texts.values) // mean_chunk)
+    n_bytes = len(texts.values)
+    cuts = np.random.default_rng(1).integers(n_bytes, size=n_bytes // mean_chunk)
     joins = np.union1d(character_starts(texts.values, cuts), texts.offsets)
     unrepaired = encoder.encode(Ragged(texts.values, joins)).values
     repaired = repair_joins(texts, unrepaired, joins, encoder)

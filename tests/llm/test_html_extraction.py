@@ -50,7 +50,8 @@ CASES = {
         f"{ONE} The source says so. {TWO}",
     ),
     "references and spacing": (
-        "<article><p> a&amp;lt;b&#233;&#x1F642;\n\t un<i>bro</i>ken <b>x<br>y<p>1 < 2</b></i></div>z",
+        "<article><p> a&amp;lt;b&#233;&#x1F642;\n\t un<i>bro</i>ken "
+        "<b>x<br>y<p>1 < 2</b></i></div>z",
         "a&lt;bé🙂 unbroken x y 1 < 2z",
     ),
     "only boilerplate": (f"<nav>{LINKS}</nav><article></article><footer>{NOISE}</footer>", ""),

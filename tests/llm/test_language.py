@@ -40,7 +40,8 @@ def test_no_path_is_better(penalty):
     offsets = offsets_of(draw.integers(7, size=25))
     scores = Ragged(draw.integers(-9, 9, size=(offsets[-1], 3)), offsets)
     for steps, path in zip(scores, Ragged(best_labels(scores, penalty), offsets)):
-        assert worth(steps, path) == max(worth(steps, p) for p in product(range(3), repeat=len(path)))
+        every_path = product(range(3), repeat=len(path))
+        assert worth(steps, path) == max(worth(steps, other) for other in every_path)
 
 
 def test_spans_follow_the_languages_but_not_a_single_word(spark, model):
@@ -58,7 +59,7 @@ def test_spans_follow_the_languages_but_not_a_single_word(spark, model):
 
 
 def test_only_texts_without_letters_are_undetermined(spark, model):
-    rows = [*odd_documents(), (1, "12 ½ _ ́ ..."), (2, "ελληνικά")]
+    rows = [*odd_documents(), (1, "12 ½ _ \u0301 ..."), (2, "ελληνικά")]
     found = records(identify_languages(documents(spark, rows), model))
     assert model.languages == sorted(SYLLABLES)
     assert len(found) == len(rows) and all(0 <= row["score"] <= 1 for row in found)

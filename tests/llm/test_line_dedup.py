@@ -32,10 +32,10 @@ def brute_force(rows: list[tuple]) -> Counter:
 
 
 def test_common_lines_stay_only_in_the_largest_id(spark):
-    spellings = [NOTICE, f" \t{NOTICE}\r", NOTICE.upper(), NOTICE.lower(), f" {NOTICE}"]
+    spellings = [NOTICE, f" \t{NOTICE}\r", NOTICE.upper(), NOTICE.lower(), f"\u00a0{NOTICE}"]
     rows = [(i, f"{spellings[i % 5]}\n{prose(i, 12)}\n\n{spellings[i % 5]}\n") for i in range(20)]
     rows += [(100 + i, "é" * 39 + "\n" + "🙂" * 40) for i in range(5)]
-    rows += [(200 + i % 4, "held by four ids, although by eight rows of the table") for i in range(8)]
+    rows += [(200 + i % 4, "held by four ids, although by eight whole rows") for i in range(8)]
     rows += [(None, NOTICE), *odd_documents()]
 
     result = dedup_lines(documents(spark, rows))

@@ -13,7 +13,8 @@ from tickloom.llm.near_dedup import Likeness, group_near_duplicates
 
 
 def sketched_pairs(n_pairs: int, shared: int, own: int) -> list[np.ndarray]:
-    hashes = np.random.default_rng(own).integers(2**64, size=(n_pairs, shared + 2 * own), dtype="u8")
+    draw = np.random.default_rng(own)
+    hashes = draw.integers(2**64, size=(n_pairs, shared + 2 * own), dtype=np.uint64)
     sides = hashes[:, : shared + own], hashes[:, own:]
     return [HyperMinHash().sketch(Ragged.of_arrays(list(side), np.uint64)) for side in sides]
 
@@ -32,8 +33,9 @@ def brute_force(rows: list[tuple], width: int) -> Counter:
     for label in set(group):
         members = [number for number in range(len(rows)) if group[number] == label]
         members.sort(key=lambda number: (rows[number][0] is None, rows[number][0]))
+        first = members[0]
         for number in members:
-            result[rows[number][0], len(sets[number]), rows[members[0]][0], number == members[0]] += 1
+            result[rows[number][0], len(sets[number]), rows[first][0], number == first] += 1
     return result
 
 

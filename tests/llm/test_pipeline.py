@@ -33,7 +33,8 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
         before, ids = ids, Counter(row["doc_id"] for row in remaining)
         lost[name] = set(before - ids)
         assert docs.schema == schema
-        assert all(row["n_chars"] == len(row["text"]) and row["kept"] == "kept" for row in remaining)
+        assert all(row["n_chars"] == len(row["text"]) for row in remaining)
+        assert {row["kept"] for row in remaining} == {"kept"}
     assert lost == {
         "quality_rules": {20, 21, -5, -4, -3, -2, None, 2**62 + 2},
         "line_dedup": set(),

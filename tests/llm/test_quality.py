@@ -34,7 +34,8 @@ def test_measures_equal_their_definitions(spark):
         "la " * 50_000,
     ]
     rows = [*enumerate(texts), *odd_documents()]
-    found = counted(judge_quality(documents(spark, rows)), "doc_id", "text", *MEASURES, "base_failed")
+    judged = judge_quality(documents(spark, rows))
+    found = counted(judged, "doc_id", "text", *MEASURES, "base_failed")
     assert found == Counter((doc_id, text, *measures(text)) for doc_id, text in rows)
 
 
@@ -54,7 +55,8 @@ def test_templates_go_by_host_and_copies_do_not_make_one(spark):
     assert [row["doc_id"] for row in found if not row["kept"]] == [30]
     assert by_id[30]["depleted"] and by_id[30]["n_template_words"] == 40
     assert [by_id[i]["text"] for i in range(12)] == [f"{prose(i, 30)}\n" for i in range(12)]
-    assert {row["doc_id"] for row in found if row["n_template_lines"] == 1} == {*range(12), 30, None}
+    trimmed = {row["doc_id"] for row in found if row["n_template_lines"] == 1}
+    assert trimmed == {*range(12), 30, None}
     assert by_id[0]["words"] == "words" and judged.columns.count("kept") == 1
 
 

@@ -54,7 +54,8 @@ def test_a_merge_gives_the_suffix_order_and_common_prefixes_of_all_shards():
 
 def test_repeats_are_found_to_the_byte(spark):
     plain = "ka lo mi ne su ra vo".split()
-    quoted, almost, exactly = prose("quoted", 300), prose(1, 99, plain)[:399], prose(2, 99, plain)[:400]
+    quoted = prose("quoted", 300)
+    almost, exactly = prose(1, 99, plain)[:399], prose(2, 99, plain)[:400]
     rows = [(i, f"{prose(i, 70 + i)} {quoted[i:]} {prose(-i - 1, 70)}") for i in range(30)]
     rows += [(40, f"<{almost}>"), (41, f"[{almost}]"), (42, f"<{exactly}>"), (43, exactly)]
     rows += [(50, f"{prose(50, 90)} x {prose(50, 90)}"), (51, "é" * 200), (52, "z" * 401)]

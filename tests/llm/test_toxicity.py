@@ -48,9 +48,8 @@ def test_unseen_texts_are_told_apart_and_explained(spark):
     labels = [(i, int(i % 5 == 0)) for i in range(300)]
     labels += [(1, None), (None, 1), (777, 1), (0, 1), (-5, 0), (-4, 1), (9001, 0)]
     docs = documents(spark, rows)
-    model = fit_toxicity(
-        docs, with_clashing_columns(frame(spark, labels, LABELS)), ToxicitySettings(max_examples=250)
-    )
+    labelled = with_clashing_columns(frame(spark, labels, LABELS))
+    model = fit_toxicity(docs, labelled, ToxicitySettings(max_examples=250))
     found = records(score_toxicity(docs, model))
 
     assert model.vocabulary.terms == INSULTS and 240 < model.n_examples.sum() <= 250

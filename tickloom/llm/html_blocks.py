@@ -16,7 +16,9 @@ UNSEEN_TAGS = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
     "template textarea title video".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = HEADING_TAGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "

@@ -69,7 +69,8 @@ def fit_block_weights(
             rows = []
             for blocks in map(text_blocks, batch["html"].to_pylist()):
                 evidence = _markup_evidence(blocks)
-                rows += list(np.column_stack([evidence > 0, _looks(blocks)])[abs(evidence) > MAX_LOOKS])
+                labelled = np.column_stack([evidence > 0, _looks(blocks)])
+                rows.extend(labelled[abs(evidence) > MAX_LOOKS])
             yield pa.record_batch({"block": Ragged.of_arrays(rows, np.float64).to_lists()})
 
     rows = pick(pages, page_id="bigint", html="string")
@@ -126,7 +127,8 @@ def _looks(blocks: list[Block]) -> np.ndarray:
             text.rstrip("\"')»”’")[-1:] in tuple(".!?…。"),
             box.tag in ("p", "pre", "blockquote"),
             box.tag in HEADING_TAGS,
-            wordiest in _lineage(box, 3) or (box.tag == "h1" and box.parent in _lineage(wordiest, 3)),
+            wordiest in _lineage(box, 3)
+            or (box.tag == "h1" and box.parent in _lineage(wordiest, 3)),
         )
         for text, linked, box in blocks
     ]

@@ -80,7 +80,7 @@ class LineIndex:
         self._compact()
 
     def common_lines(self, min_documents: int) -> DataFrame:
-        """The hash, ``n_documents`` and ``owner`` of the lines that so many documents have shown."""
+        """The hash, ``n_documents`` and ``owner`` of the lines in so many documents."""
         with self.scan(self.runs()) as entries:
             return stored(_merged(entries).where(F.col("n_documents") >= min_documents))
 
@@ -90,8 +90,8 @@ class LineIndex:
         with self._table_name() as table:
             self._spark.sql(
                 f"CREATE TABLE {table} ({_ENTRY}, run INT) USING parquet PARTITIONED BY (run) "
-                f"CLUSTERED BY (high, low) SORTED BY (high, low) INTO {self._buckets(runs)} BUCKETS "
-                "LOCATION {path}",
+                "CLUSTERED BY (high, low) SORTED BY (high, low) "
+                f"INTO {self._buckets(runs)} BUCKETS LOCATION {{path}}",
                 path=self._folder.path,
             )
             for run in runs:

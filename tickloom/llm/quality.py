@@ -110,7 +110,7 @@ def _measured(rows: DataFrame) -> DataFrame:
 
 
 def _sorted_windows(words: Column) -> Column:
-    """The word windows with their starts, equal ones side by side; none if hashes tell all apart."""
+    """The word windows with their starts, equal ones side by side; none if all hashes differ."""
     distinct = F.size(F.array_distinct(shingle_hashes(words, REPEAT_WINDOW_WORDS)))
     placed = F.transform(
         shingles(words, REPEAT_WINDOW_WORDS),

@@ -9,7 +9,7 @@ from tickloom.llm.arrays import offsets_of, ranges
 
 # The Unicode blocks of the common scripts, as first and last code points.
 SCRIPT_RANGES = {
-    "Latin": [(0x41, 0x2FF), (0x1E00, 0x1EFF), (0xA720, 0xA7FF), (0xFB00, 0xFB06), (0xFF21, 0xFF5A)],
+    "Latin": [(0x41, 0x2FF), (0x1E00, 0x1EFF), (0xFB00, 0xFB06), (0xFF21, 0xFF5A)],
     "Greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
     "Cyrillic": [(0x400, 0x52F)],
     "Armenian": [(0x530, 0x58F)],

@@ -17,7 +17,8 @@ WITH lines AS (SELECT *, {_ASCII_LOWER.format(_STRIPPED_LINE)} AS key FROM ({_LI
 common AS (
     SELECT key, max(doc_id) AS owner FROM lines WHERE length(key) >= 40
     GROUP BY key HAVING count(DISTINCT doc_id) >= 5),
-judged AS (SELECT *, coalesce(doc_id != owner, false) AS dropped FROM lines LEFT JOIN common USING (key))
+judged AS (
+    SELECT *, coalesce(doc_id != owner, false) AS dropped FROM lines LEFT JOIN common USING (key))
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
         AS kept_sha256

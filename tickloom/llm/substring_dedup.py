@@ -150,7 +150,8 @@ def _merge_shards(rivals: DataFrame, window: int, reach: int, layout: MergeLayou
     def transform_shard(shard: pa.Table) -> pa.Table:
         leads = shard["lead"].to_numpy()
         rows = bwt.transform(Ragged.of_bytes(shard["bytes"]), leads, reach + window - 1)
-        sources = {"row": shard["row"].combine_chunks(), "origin": shard["start"].to_numpy() - leads}
+        origins = shard["start"].to_numpy() - leads
+        sources = {"row": shard["row"].combine_chunks(), "origin": origins}
         return pa.table(
             {
                 "bucket": shard["bucket"][:1],
@@ -237,7 +238,8 @@ def _remove(batches: Batches) -> Batches:
         edges = np.column_stack([starts - owners, stops - owners]).ravel()
         stretches = np.diff(edges, prepend=0, append=len(texts.values))
         keep = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
-        kept = Ragged(texts.values[keep], texts.offsets - offsets_of(stops - starts)[first_interval])
+        removed_before = offsets_of(stops - starts)[first_interval]
+        kept = Ragged(texts.values[keep], texts.offsets - removed_before)
         removed = {"start": starts - spaced[owners], "stop": stops - spaced[owners]}
         yield pa.record_batch(
             {

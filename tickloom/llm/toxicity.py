@@ -126,7 +126,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Batches) -> Batches:
         for batch in batches:
             queries = _as_binary(model.vocabulary.vectors(batch)).dictionary_encode()
-            found, cosines, _ = model.index.search(_from_binary(queries.dictionary), model.neighbours)
+            distinct = _from_binary(queries.dictionary)
+            found, cosines, _ = model.index.search(distinct, model.neighbours)
             seats = _seats(model.n_examples[found], model.neighbours)
             toxic = model.n_toxic[found] / np.maximum(model.n_examples[found], 1)
             intercept, slope = model.calibration
