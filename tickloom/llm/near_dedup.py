@@ -22,7 +22,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tickloom.llm.arrays import Ragged, bounded
-from tickloom.llm.documents import BATCH_BYTES, ROW, Batches, identified, restored, stored
+from tickloom.llm.documents import (
+    BATCH_BYTES,
+    ROW,
+    Batches,
+    identified,
+    packed_texts,
+    per_document,
+    restored,
+    stored,
+    unpacked,
+)
 from tickloom.llm.hyperminhash import HyperMinHash
 from tickloom.operators.components import connected_components
 
@@ -48,10 +58,10 @@ class Likeness:
         if not 0 < self.threshold <= 1 or self.sketcher.miss_chance(self.threshold) > 1e-3:
             raise ValueError(f"{self.sketcher} would miss pairs of similarity {self.threshold}.")
 
-    def shingle_sets(self, texts: pa.Array) -> Ragged:
+    def shingle_sets(self, texts: Ragged) -> Ragged:
         """The sorted 64-bit hashes of the distinct shingles of each text."""
         sets = []
-        for text in Ragged.of_bytes(texts):
+        for text in texts:
             words = text.tobytes().lower().split()
             runs = zip(*(words[start:] for start in range(min(self.shingle_words, len(words)))))
             hashes = np.sort(np.fromiter(map(xxh3_64_intdigest, map(b" ".join, runs)), np.uint64))
@@ -79,7 +89,8 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
         partial(_sketch, likeness), f"{ROW}, n_shingles BIGINT, digest BINARY, registers BINARY"
     )
     sketches = stored(sketched.withColumn("node", F.monotonically_increasing_id()))
-    classes = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(F.expr("min(node) node")))
+    worded = sketches.where("n_shingles > 0")
+    classes = stored(worded.groupBy("digest").agg(F.min("node").alias("node")))
     labels = _components(rows, sketches, classes, likeness)
 
     by_digest = stored(_labelled(classes, labels).drop("node"))
@@ -102,7 +113,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     Texts without words all stay, except that rows with equal id and text stay only once.
     """
     kept = stored(group_near_duplicates(docs, likeness).where("kept").select("row"))
-    return restored(identified(docs).join(kept, "row", "left_semi").dropDuplicates(["row"]), docs)
+    staying = identified(docs).join(per_document(kept), "row", "left_semi")
+    return restored(staying.dropDuplicates(["row"]), docs)
 
 
 def _components(
@@ -117,7 +129,7 @@ def _components(
 
     candidates = members.selectExpr("explode(array(node, pivot)) AS node").distinct()
     wanted = stored(sketches.join(candidates, "node", "left_semi").select("row", "node"))
-    texts = rows.join(wanted, "row").select("node", "text").dropDuplicates(["node"])
+    texts = packed_texts(rows).join(per_document(wanted), "row").dropDuplicates(["node"])
     sets = stored(
         texts.mapInArrow(partial(_full_sets, likeness), "node BIGINT, weight DOUBLE, hashes BINARY")
     )
@@ -164,7 +176,7 @@ def _links(crowds: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _sketch(likeness: Likeness, batches: Batches) -> Batches:
     for batch in bounded(batches, "text", BATCH_BYTES):
-        sets = likeness.shingle_sets(batch["text"])
+        sets = likeness.shingle_sets(Ragged.of_bytes(batch["text"]))
         yield pa.record_batch(
             {
                 "row": batch["row"],
@@ -184,8 +196,8 @@ def _band(likeness: Likeness, batches: Batches) -> Batches:
 
 
 def _full_sets(likeness: Likeness, batches: Batches) -> Batches:
-    for batch in bounded(batches, "text", BATCH_BYTES):
-        sets = likeness.shingle_sets(batch["text"])
+    for batch, texts in unpacked(batches):
+        sets = likeness.shingle_sets(texts)
         weight = np.clip(sets.lengths / likeness.block_shingles, 1 / likeness.block_documents, 1)
         hashes = [hashes.tobytes() for hashes in sets]
         yield pa.record_batch({"node": batch["node"], "weight": weight, "hashes": hashes})
