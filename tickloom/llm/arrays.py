@@ -113,3 +113,5 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterat
         firsts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
         for start, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(start, end - start)
+    # The worker process outlives its task, and should not sit on memory while it is idle.
+    pa.default_memory_pool().release_unused()

@@ -28,6 +28,9 @@ from tickloom.llm.join_repair import repair_joins
 from tickloom.llm.rolling import chunk_offsets
 from tickloom.llm.tokenizer import SharedTokenizer
 
+# The text that is encoded at a time. Offsets and ids take some forty times as much memory.
+_ENCODED_BYTES = 1 << 19
+
 
 def encode_documents(
     docs: DataFrame,
@@ -103,7 +106,7 @@ def _list_chunks(chunk_bytes: int, batches: Batches) -> Batches:
 
 
 def _encode_shared(tokenizer: SharedTokenizer, chunk_bytes: int, batches: Batches) -> Batches:
-    for batch, texts in unpacked(batches):
+    for batch, texts in unpacked(batches, _ENCODED_BYTES):
         chunks, digests = _chunked(texts, chunk_bytes)
         by_digest = dict(zip(digests, chunks))
         duties = batch["duties"].flatten().unique()
@@ -115,7 +118,7 @@ def _encode_shared(tokenizer: SharedTokenizer, chunk_bytes: int, batches: Batche
 def _assemble(
     tokenizer: SharedTokenizer, chunk_bytes: int, with_decoded: bool, batches: Batches
 ) -> Batches:
-    for batch, texts in unpacked(batches):
+    for batch, texts in unpacked(batches, _ENCODED_BYTES):
         encoder = tokenizer.encoder()
         chunks, digests = _chunked(texts, chunk_bytes)
         known = {

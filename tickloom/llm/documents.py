@@ -109,10 +109,10 @@ def packed_texts(rows: DataFrame) -> DataFrame:
     return packed.where("row IS NOT NULL")
 
 
-def unpacked(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+def unpacked(batches: Batches, size: int = BATCH_BYTES) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     """Batches of :func:`packed_texts` in bounded parts, each with the bytes of its texts."""
     decompress = zstandard.ZstdDecompressor().decompress
-    for batch in bounded(batches, "n_bytes", BATCH_BYTES):
+    for batch in bounded(batches, "n_bytes", size):
         bodies = Ragged.of_bytes(batch["body"])
         texts = [np.frombuffer(decompress(body), np.uint8) for body in bodies]
         yield batch, Ragged.of_arrays(texts, np.uint8)

@@ -37,6 +37,8 @@ _WRITER_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.block.size": str(16 << 20),
 }
+# Encoding is all that these tasks do, so they can afford to remember many words.
+_CACHE_BYTES = 128 << 20
 # Positions meet their segments by an equi-join on stretches of this many tokens.
 _PAGE_TOKENS = 1 << 18
 
@@ -90,7 +92,7 @@ def write_token_files(
     if not 0 <= end_id < 2**32:
         raise ValueError("The end id must be an unsigned 32-bit integer.")
     spark = docs.sparkSession
-    encode = partial(_encode, SharedTokenizer(spark, tokenizer_path), end_id)
+    encode = partial(_encode, SharedTokenizer(spark, tokenizer_path, _CACHE_BYTES), end_id)
     ordered = identified(docs).select("doc_id", "text").orderBy("doc_id", F.xxhash64("text"))
     writer = ordered.mapInArrow(encode, _SEGMENTS).write.options(**_WRITER_OPTIONS)
     writer.parquet(f"{path}/segments")

@@ -17,10 +17,9 @@ from tokenizers import Tokenizer
 from tickloom.llm.arrays import Ragged, offsets_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
+CACHE_BYTES = 32 << 20
 
-# The memory that a worker spends on encoded words before it starts afresh, and the share of an
-# entry that is not its word or its ids.
-_CACHE_BYTES = 128 << 20
+# The memory that a remembered word takes besides its bytes and its ids.
 _ENTRY_BYTES = 120
 # Marks before which a run of letters or digits always ends.
 _CLOSING_MARKS = b".,;:!?"
@@ -31,16 +30,18 @@ _ONCE_SPACES = "\N{MONGOLIAN VOWEL SEPARATOR}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH N
 class SharedTokenizer:
     """A tokenizer file, read where the job starts and sent to each executor once.
 
-    ``path`` defaults to ``byte_bpe_50k.json`` in the folder named by ``TOKENIZER_DIR``.
+    ``path`` defaults to ``byte_bpe_50k.json`` in the folder named by ``TOKENIZER_DIR``. A worker
+    spends ``cache_bytes`` on remembering encoded words before it starts afresh.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None, cache_bytes: int = CACHE_BYTES):
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("Name a tokenizer file, or its folder in TOKENIZER_DIR.")
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE), "rb") as file:
             definition = file.read().decode()
         _check_supported(json.loads(definition))
         self._shared = spark.sparkContext.broadcast({"definition": definition})
+        self._cache_bytes = cache_bytes
 
     def encoder(self) -> "Encoder":
         """The encoder of this worker process, which keeps its words from task to task."""
@@ -48,19 +49,19 @@ class SharedTokenizer:
         if "encoder" not in state:
             # Spark has given the task one core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["encoder"] = Encoder(state["definition"])
+            state["encoder"] = Encoder(state["definition"], self._cache_bytes)
         return state["encoder"]
 
 
 class Encoder:
     """Encodes and decodes batches of UTF-8 texts, without special tokens, truncation or padding."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES):
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
         self._words: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._cached_bytes, self._cache_limit = 0, cache_bytes
 
         added = {i: t.content.encode() for i, t in self._library.get_added_tokens_decoder().items()}
         to_bytes = _byte_alphabet()
@@ -95,7 +96,7 @@ class Encoder:
         return [str(text, "utf-8", "replace") for text in texts]
 
     def _ids_of_words(self, words: list[bytes]) -> Ragged:
-        if self._cached_bytes > _CACHE_BYTES:
+        if self._cached_bytes > self._cache_limit:
             self._words, self._cached_bytes = {}, 0
         for unseen in batched([word for word in words if word not in self._words], 2048):
             self._learn(unseen)
