@@ -94,6 +94,11 @@ class Workspace:
         """The published models."""
         return ModelStore(self.spark, f"{self.root}/models")
 
+    @cached_property
+    def forecast_coefficients(self) -> Table:
+        """What each symbol's price forecast rests on, the strongest feature first."""
+        return self._table("forecast_coefficients", schemas.FORECAST_COEFFICIENTS)
+
     @cached_property
     def scans(self) -> Table:
         """The unrounded scores and the decisions of the scanner, one commit per scan."""

@@ -95,7 +95,7 @@ def latest_features(bars: DataFrame, anchor: str = ANCHOR) -> DataFrame:
     """The :func:`current_rows` alone. Only the last bars take part in the join with the anchor."""
     require_anchor(bars, anchor)
     blocks = series_blocks(bars)
-    own = over_series(bars, *_framed(_place), indicators.ema_trend, blocks=blocks)
+    own = over_series(bars, *_framed(_place), indicators.closing_trend, blocks=blocks)
     current = with_current_anchor(current_rows(own), bars, anchor, blocks)
     return current.selectExpr("symbol", "seq", "ts", "close_price", *FEATURES)
 

@@ -7,18 +7,20 @@ not matter, and bars with a repeated time are separate bars. Indicators are step
     over_series(bars, returns, bollinger, volatility_regime)
 """
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.blocks import BLOCK, OWN, Blocks, whole
+from tickloom.operators.averages import Average, with_averages, with_closing_average
+from tickloom.operators.blocks import BLOCK, OWN, Blocks
 
 SERIES_ORDER = ("ts", "seq")
 
 RETURN_LAGS = (1, 3, 12)
 EMA_SPAN = 50
+MACD_SPANS = (12, 26, 9)
+MACD_COLUMNS = ("macd", "macd_signal", "macd_histogram")
 BAND_BARS = 12
 BAND_DEVIATIONS = 2
 REGIME_BARS = 24
@@ -33,12 +35,8 @@ TREND_TOLERANCE = 1e-12
 LOOK_BACK = (BAND_BARS - 1) + (REGIME_BARS - 1)
 LOOK_AHEAD = MOVE_BARS + 1
 
-_ALPHA = 2 / (EMA_SPAN + 1)
-_DECAY = 1 - _ALPHA
-# From this age on, the weight of a close in the average is exactly 0.0 in double precision.
-_EMA_HORIZON = math.ceil((math.log(math.ulp(0.0)) - math.log(2)) / math.log(_DECAY))
-# Within a run of this many bars, weights span 1e-71 to 1e71.
-_RUN_BARS = 8192
+_EMA = Average("ema", EMA_SPAN)
+_TREND = f"INT(close_price - ema > {TREND_TOLERANCE} * abs(ema)) AS trend"
 
 Step = Callable[[DataFrame, Blocks], DataFrame]
 
@@ -134,81 +132,37 @@ def move_after(offset: int, blocks: Blocks) -> Column:
 def ema_trend(rows: DataFrame, blocks: Blocks, start: str = "close_price") -> DataFrame:
     """``ema``, the recursive exponential average, and ``trend``: 1 if the close lies above it.
 
-    On the first bar of a series the average equals the column ``start``. A window cannot read its
-    own output, so the recursion is unrolled: the average is the decayed sum of the block's closes,
-    plus what is left of the value with which the block was entered. Rows end up sorted in another
-    way, so this step is cheapest as the last one.
+    On the first bar of a series the average equals the column ``start``. Rows end up sorted in
+    another way, so this step is cheapest as the last one.
     """
-    so_far = blocks.window.rowsBetween(Window.unboundedPreceding, 0)
-    first_start, first_close = (F.first(name).over(so_far) for name in (start, "close_price"))
-    counted = rows.withColumns(
-        {"_n_own": F.count_if(OWN).over(so_far), "_head_start": first_start - _ALPHA * first_close}
-    )
-    summed = _with_decayed_sum(counted, blocks)
-    if blocks.cuts:
-        summed = blocks.attach(summed, _ema_entering_blocks(blocks, start)).withColumn(
-            "_head_start", F.expr(f"coalesce({_DECAY}D * _entering, _head_start)")
-        )
-    ema = f"{_ALPHA}D * _decayed + _head_start * pow({_DECAY}D, _n_own - 1) AS ema"
-    trend = f"INT(close_price - ema > {TREND_TOLERANCE} * abs(ema)) AS trend"
-    return summed.selectExpr(*rows.columns, ema).selectExpr("*", trend)
-
-
-def _with_decayed_sum(rows: DataFrame, blocks: Blocks) -> DataFrame:
-    """``_decayed``: the block's own closes so far, each weighted by ``_DECAY`` to its age.
-
-    That is a running sum under growing weights, divided by the current weight. To keep them finite,
-    the weights restart in each run of bars. Runs are counted from the block's end, so a run that
-    has predecessors is complete, and its rows can bring along all closes of those by simple lags.
+    return with_averages(rows, blocks, [_EMA], start).selectExpr("*", _TREND)
+
+
+def closing_trend(rows: DataFrame, blocks: Blocks) -> DataFrame:
+    """:func:`ema_trend` for the last bar of a series alone, without its further sort."""
+    return with_closing_average(rows, blocks, _EMA).selectExpr("*", _TREND)
+
+
+def macd(rows: DataFrame, blocks: Blocks, others: Sequence[Average] = ()) -> DataFrame:
+    """``macd``, a fast less a slow average; ``macd_signal``, its own average; and their difference.
+
+    The average of an average is a weighted sum of two averages of the close (partial fractions of
+    the two filters), so one pass gives all three lines and any ``others``. Cheapest as a last step.
     """
-    window = blocks.window
-    lags = range(_RUN_BARS, _EMA_HORIZON + _RUN_BARS, _RUN_BARS)
-    lagged = rows.withColumns(
-        {
-            "_to_end": F.count("*").over(whole(window)) - F.row_number().over(window),
-            **{f"_lag_{lag}": F.lag("close_price", lag).over(window) for lag in lags},
-        }
-    )
-    older = [f"IF(_n_own > {n}, {_DECAY ** (n - _RUN_BARS)}D * _lag_{n}, 0D)" for n in lags]
-    run = f"PARTITION BY symbol, {BLOCK}, _to_end DIV {_RUN_BARS} ORDER BY _to_end DESC"
-    up_to = f"{run} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    this_run = f"sum(IF({OWN}, _weight * close_price, 0D)) OVER ({up_to} CURRENT ROW)"
-    earlier_runs = f"sum(_weight * _older) OVER ({up_to} UNBOUNDED FOLLOWING)"
-    return lagged.selectExpr(
-        *rows.columns,
-        "_to_end",
-        f"pow({_DECAY}D, _to_end % {_RUN_BARS} - {_RUN_BARS // 2}) AS _weight",
-        f"{' + '.join(older)} AS _older",
-    ).selectExpr(
-        *rows.columns,
-        f"{this_run} / _weight + {_DECAY**_RUN_BARS}D / _weight * {earlier_runs} AS _decayed",
-    )
+    fast, slow, signal = (Average(f"_ema_{span}", span) for span in MACD_SPANS)
 
+    def smoothed(inner: Average) -> str:
+        """The signal average of ``inner``, less that of the close, which cancels out."""
+        share = signal.alpha * inner.decay / (inner.decay - signal.decay)
+        return f"{share}D * ({inner.name} - {signal.name})"
 
-def _ema_entering_blocks(blocks: Blocks, start: str) -> DataFrame:
-    """The average just before each block of a cut series, other than its first block."""
-    head_start = f"{start} - {_ALPHA}D * close_price"
-    newest_first = Window.partitionBy("symbol", BLOCK).orderBy(*map(F.desc, blocks.order))
-    aged = blocks.assign(blocks.in_cut_groups(blocks.source)).withColumn(
-        "_age", F.row_number().over(newest_first) - 1
-    )
-    summaries = aged.groupBy("symbol", BLOCK).agg(
-        F.expr(f"pow({_DECAY}D, count(*)) AS decay"),
-        F.expr(f"sum({_ALPHA}D * close_price * pow({_DECAY}D, _age)) AS gain"),
-        F.expr(f"max_by({head_start}, _age) * pow({_DECAY}D, max(_age)) AS head_start"),
-    )
-    in_order = Window.partitionBy("symbol").orderBy(BLOCK)
-    opening = F.when(F.row_number().over(in_order) == 1, F.col("head_start")).otherwise(0.0)
-    # A block holds at least LOOK_BACK bars, so older blocks lie beyond the horizon.
-    within_horizon = in_order.rowsBetween(-math.ceil(_EMA_HORIZON / LOOK_BACK), -1)
-    return (
-        summaries.withColumn("gain", F.col("gain") + opening)
-        .withColumn("earlier", F.collect_list(F.struct("decay", "gain")).over(within_horizon))
-        .where("size(earlier) > 0")
-        .selectExpr(
-            "symbol", BLOCK, "aggregate(earlier, 0D, (e, b) -> e * b.decay + b.gain) AS _entering"
-        )
+    lines = with_averages(rows, blocks, [fast, slow, signal, *others]).selectExpr(
+        *rows.columns,
+        *[average.name for average in others],
+        f"{fast.name} - {slow.name} AS macd",
+        f"{smoothed(fast)} - {smoothed(slow)} AS macd_signal",
     )
+    return lines.selectExpr("*", "macd - macd_signal AS macd_histogram")
 
 
 def _rolling(aggregate: Callable, column: str, bars: int, blocks: Blocks) -> Column:

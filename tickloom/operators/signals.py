@@ -21,6 +21,8 @@ DECISION = ("probability", "status", "take_profit", "stop_loss")
 PROBABILITY_TOLERANCE = 0.005
 # A logged level may be off by this share of the price.
 LEVEL_TOLERANCE = 1e-6
+# How many of a symbol's most recent signals vote on the newest one.
+CONFIRMATION_VOTERS = 3
 
 
 def decide(scores: DataFrame, params: DataFrame) -> DataFrame:
@@ -69,6 +71,22 @@ def daily_activity(log: DataFrame) -> DataFrame:
     )
 
 
+def confirmed(log: DataFrame, voters: int = CONFIRMATION_VOTERS) -> DataFrame:
+    """Add ``n_votes``, ``n_long`` and ``confirmed_status``, voted by a row and those before it.
+
+    LONG needs a majority of all ``voters``, also while a symbol has fewer rows. Any status other
+    than exactly LONG votes against.
+    """
+    blocks = Blocks.plan(log, ["symbol"], LOG_ORDER, before=voters - 1)
+    recent = blocks.window.rowsBetween(1 - voters, 0)
+    votes = {"n_votes": F.count("*"), "n_long": F.count_if(F.col("status") == LONG)}
+    counted = blocks.overlapping(log).withColumns(
+        {name: count.over(recent).cast("int") for name, count in votes.items()}
+    )
+    verdict = f"IF(2 * n_long > {voters}, '{LONG}', '{WAIT}') AS confirmed_status"
+    return counted.where(OWN).selectExpr(*log.columns, *votes, verdict)
+
+
 def episodes(log: DataFrame) -> DataFrame:
     """One row per unbroken run of a symbol's LONG rows."""
     marked = log.selectExpr(

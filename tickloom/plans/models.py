@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tickloom.jobs import market
 from tickloom.jobs.history import seed_history
 from tickloom.jobs.workspace import Workspace
-from tickloom.models import linear, training, validation
+from tickloom.models import forecast, linear, training, validation
 from tickloom.models.scoring import score
 from tickloom.operators.bars import clean_bars, parsed_series
 from tickloom.operators.features import bar_features, current_rows
+from tickloom.operators.indicators import series_blocks
 from tickloom.operators.trades import monthly_performance
 from tickloom.plans.features import training_set
 from tickloom.reporting import report
@@ -116,6 +117,19 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.logistic_baseline(_stored_training_set(spark, data_dir))
 
 
+def price_forecast(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Each symbol's next close by a linear model, whose ranked coefficients are stored as well."""
+    workspace = workspace or Workspace.fresh(spark, "forecast")
+    raw = read_input(spark, data_dir, "price_bars")
+    blocks = series_blocks(raw, prepare=clean_bars)
+    features = materialize(forecast.forecast_features(clean_bars(raw), blocks))
+    models = materialize(forecast.fit_forecasters(features))
+    workspace.forecast_coefficients.replace(forecast.ranked_coefficients(models))
+    return forecast.forecasts(features, models)
+
+
 def scan_signals(spark: SparkSession, data_dir: str, as_of: datetime = BATCH_CLOCK) -> DataFrame:
     """Each symbol's current signal from its saved model; all are logged and LONGs are queued."""
     series = parsed_series(read_input(spark, data_dir, "price_bars"))

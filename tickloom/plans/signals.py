@@ -123,6 +123,12 @@ def scan_database(
     return stored_signals.union(stored_news)
 
 
+def confirmed_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged signal with the majority vote of its symbol's three most recent ones."""
+    log = _log(spark, data_dir).select("signal_id", "symbol", "created_at", "status")
+    return signals.confirmed(log)
+
+
 def signal_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each standing signal, logged again on every scan, collapsed into one episode."""
     return signals.episodes(_log(spark, data_dir))

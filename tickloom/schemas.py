@@ -103,6 +103,10 @@ MODELS = schema(
     forest=FOREST,
 )
 
+FORECAST_COEFFICIENTS = schema(
+    symbol=STRING, feature=STRING, coefficient=DOUBLE, abs_coefficient=DOUBLE, rank=INT
+)
+
 _SERIES_END = schema(
     symbol=STRING,
     n_bars=BIGINT,
