@@ -164,16 +164,18 @@ def test_each_cycle_is_scored_with_what_was_known_at_its_end(
         assert_scored([scan for scan in scans if scan["ts"] == cycle], forests, folder)
 
 
-def test_a_quote_for_a_scored_cycle_is_stored_and_reported(
-    spark, workspace, given, tmp_path, caplog
-):
+def test_a_bar_of_a_scored_cycle_gets_its_signal_once(workspace, deliver, given):
+    def quote(tick_id, ticker, at):
+        return (tick_id, ticker, hour(at), 5 + tick_id, 1, hour(at))
+
+    on_time = [quote(1, "BTC-USD", 1), quote(2, "BTC-USD", 2)]
+    late = [quote(3, "ETH-USD", 0), quote(4, "BTC-USD", 1)]
     job = CycleSignals(workspace, given("symbol_params"))
-    for ticker, hours in (("BTC-USD", (1, 2)), ("ETH-USD", (0,))):
-        write_part(tmp_path, "price_ticks", [(n, ticker, hour(n), 5, 1, hour(n)) for n in hours])
-        job.catch_up(stream_input(spark, str(tmp_path), "price_ticks"))
-    assert column(workspace.live_bars.read(), "tick_id", "ts") == [0, 1, 2]
-    assert column(workspace.signal_log.read(), "symbol") == ["BTC"]
-    assert "too late for a signal: ETH" in caplog.text
+    deliver(job, "price_ticks", [on_time, late], "signal_log")
+    assert column(workspace.live_bars.read(), "tick_id", "ts") == [3, 4, 2]
+    assert column(workspace.signal_log.read(), "symbol", "signal_id") == ["BTC", "ETH", "BTC"]
+    assert column(workspace.signal_log.read(), "price", "created_at") == [8, 6, 7]
+    assert column(job.tails.read(), "close_price", "ts") == [8, 9, 7]
 
 
 def test_the_market_loop_ends_with_models_of_the_whole_history(

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,30 @@ def test_a_batch_appends_new_keys_and_rewrites_only_what_it_outranks(spark, tabl
     assert on_disk.count() == table.read().where("symbol = 'A'").count() == 4
 
 
+def test_a_lookup_lists_neither_old_markers_nor_folders_out_of_range(spark, table, monkeypatch):
+    odd = frame(spark, [("C/=%41 é", 1, 1)], LAYOUT)
+    table.append(odd)
+    table.append(frame(spark, [("D", 1, 1)], LAYOUT))
+    table.read_partitions_of(odd)
+    globbed, scanned = Mock(wraps=table._folder.glob), Mock(wraps=table._scan)
+    monkeypatch.setattr(table._folder, "glob", globbed)
+    monkeypatch.setattr(table, "_scan", scanned)
+    assert rows_of(table.read_partitions_of(odd)) == rows_of(odd)
+    assert rows_of(table.read_from("symbol", "D")) == [("D", 1, 1)]
+    assert {call.args[0] for call in globbed.mock_calls} == {"_commits/00000004/[0-9]*"}
+    assert [len(call.args[0]) for call in scanned.mock_calls] == [1, 1]
+
+
+def test_changes_hold_what_other_writers_have_added_or_rewritten(spark, table, tmp_path):
+    other = Table(spark, str(tmp_path / "a table"), table.schema, BY_SYMBOL)
+    other.append(frame(spark, [("A", 2, 1)], LAYOUT))
+    rows, *position = table.changes(1)
+    assert (rows_of(rows), position) == ([("A", 2, 1)], [2, True])
+    other.replace_partitions(frame(spark, [("B", 1, 2)], LAYOUT))
+    rows, *position = table.changes(2)
+    assert (rows_of(rows), position) == ([("B", 1, 2)], [3, False])
+
+
 def test_a_writer_that_is_overtaken_derives_its_rows_again(spark, table):
     def next_id():
         highest = table.read().selectExpr("'A' symbol", "max(id) + 1 id", "1 version")

@@ -23,6 +23,7 @@ from tickloom.sources.database import Database
 from tickloom.sources.inputs import has_input, read_lexicon_file, read_or_default, stream_input
 from tickloom.streaming.bars import CycleBars, FeedUpserts, HourlyBars
 from tickloom.streaming.features import CurrentFeatures, Retraining
+from tickloom.streaming.live import LiveJobs, copying_to, dashboard_jobs
 from tickloom.streaming.market import CycleSignals, MarketLoop
 from tickloom.streaming.news import MoodWindows, NewsAlerts, NewsIngestion
 from tickloom.streaming.signals import Board, Decisions, ExitWatch
@@ -70,6 +71,15 @@ class Commands:
         names = ("known_moves_only", "force_positive", "retrain_every")
         return market.Recipe(**{name: getattr(self.options, name) for name in names})
 
+    @property
+    def _database(self) -> Database | None:
+        url, file = self.options.database, self.options.properties
+        properties = json.loads(Path(file).read_text(encoding="utf-8")) if file else {}
+        return Database(url, properties) if url else None
+
+    def _stream(self, table: str) -> DataFrame:
+        return stream_input(self.spark, self.options.data, table, self.options.files_per_batch)
+
     def _input(self, table: str) -> DataFrame:
         if table == "sentiment_lexicon" and self.options.lexicon:
             return read_lexicon_file(self.spark, self.options.lexicon)
@@ -141,9 +151,7 @@ class Commands:
 
     def copy_to_database(self) -> None:
         """Write new and changed signals and articles to the database at a JDBC URL."""
-        file = self.options.properties
-        properties = json.loads(Path(file).read_text(encoding="utf-8")) if file else {}
-        copy_changes(self._workspace, Database(self.options.url, properties))
+        copy_changes(self._workspace, self._database)
 
     def compact(self) -> None:
         """Merge the small files that streams leave, and list the folders that are then unused."""
@@ -155,14 +163,21 @@ class Commands:
     def stream(self) -> None:
         """Run a stream: every --interval, or else until it has caught up."""
         kind, source, lookups = STREAMS[self.options.name]
-        choices = {NewsIngestion: self._rules, MarketLoop: self._recipe, Retraining: self._recipe}
-        chosen = [choices[kind]] if kind in choices else []
-        job = kind(self._workspace, *map(self._input, lookups), *chosen)
-        rows = stream_input(self.spark, self.options.data, source, self.options.files_per_batch)
-        if self.options.finish:
-            job.run_to_end(rows)
-        else:
-            job.start(rows, self.options.interval).awaitTermination()
+        choices = {
+            NewsIngestion: [self._rules],
+            MarketLoop: [self._recipe, self.options.as_of],
+            Retraining: [self._recipe],
+        }
+        job = kind(self._workspace, *map(self._input, lookups), *choices.get(kind, []))
+        sources = {job: self._stream(source)}
+        self._run_live(LiveJobs(self._workspace, sources, copying_to(self._database)))
+
+    def live(self) -> None:
+        """Run the market loop and news ingestion together, and keep the dashboard current."""
+        streams = map(self._stream, ("price_ticks", "news_polls"))
+        lookups = map(self._input, ("symbol_params", "sentiment_lexicon"))
+        choices = (self._recipe, self._rules, self.options.as_of, self._database)
+        self._run_live(dashboard_jobs(self._workspace, *streams, *lookups, *choices))
 
     def query(self) -> None:
         """Run a named query on the data folder, and print it or write it to --output."""
@@ -172,6 +187,12 @@ class Commands:
         else:
             self._show(result)
 
+    def _run_live(self, jobs: LiveJobs) -> None:
+        if self.options.finish:
+            jobs.run_to_end()
+        else:
+            jobs.run(self.options.interval)
+
     def _show(self, rows: DataFrame) -> None:
         rows.show(self.options.rows, truncate=60)
 
@@ -179,7 +200,8 @@ class Commands:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands and their options."""
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-    common, training, sentiment = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    shared = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    common, training, sentiment, login, streaming = shared
     common.add_argument("--data", default=".", help="the folder of the input tables")
     common.add_argument("--workspace", help="the folder of the tables that the jobs maintain")
     common.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="the UTC clock")
@@ -190,6 +212,12 @@ def build_parser() -> argparse.ArgumentParser:
     training.set_defaults(retrain_every=market.DEFAULT_RECIPE.retrain_every)
     sentiment.add_argument("--lexicon", help="a tab-separated word list, instead of the table")
     sentiment.add_argument("--full-rules", action="store_true", help="also apply idioms and more")
+    login.add_argument("--properties", help="a JSON file with the user, password and so on")
+    streaming.add_argument("--database", metavar="URL", help="copy every batch there over JDBC")
+    streaming.add_argument("--files-per-batch", type=int)
+    ending = streaming.add_mutually_exclusive_group()
+    ending.add_argument("--interval", help='keep running, for example every "30 seconds"')
+    ending.add_argument("--finish", action="store_true", help="the input is complete")
 
     parser = argparse.ArgumentParser("tickloom", description="Market signals and news sentiment.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -212,17 +240,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.queue_alerts)
     add(Commands.dashboard)
     add(Commands.compact)
-
-    database = add(Commands.copy_to_database)
-    database.add_argument("url")
-    database.add_argument("--properties", help="a JSON file with the user, password and so on")
-
-    stream = add(Commands.stream, training, sentiment)
+    add(Commands.copy_to_database, login).add_argument("database", metavar="url")
+    add(Commands.live, training, sentiment, login, streaming)
+    stream = add(Commands.stream, training, sentiment, login, streaming)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--files-per-batch", type=int)
-    ending = stream.add_mutually_exclusive_group()
-    ending.add_argument("--interval", help='keep running, for example every "30 seconds"')
-    ending.add_argument("--finish", action="store_true", help="the input is complete")
 
     query = add(Commands.query)
     query.add_argument("name", choices=named_queries(), metavar="name")

@@ -69,6 +69,11 @@ class Workspace:
         """Every quote that has been received, once."""
         return self._table("quotes", schemas.QUOTES, BY_DAY, ("symbol", "ts", "tick_id"))
 
+    @cached_property
+    def quote_log(self) -> Table:
+        """The quotes as they were received, repeats included, in which exits are looked up."""
+        return self._table("quote_log", schemas.QUOTES, BY_DAY)
+
     @cached_property
     def hourly_bars(self) -> Table:
         """The hourly bars of those quotes."""
@@ -109,6 +114,11 @@ class Workspace:
         """Every decision that was made, waiting ones too."""
         return self._table("signal_log", schemas.SIGNAL_LOG, BY_MONTH_CREATED)
 
+    @cached_property
+    def last_seeded_signal(self) -> Table:
+        """The highest id of the signal log that was taken over."""
+        return self._table("last_seeded_signal", schemas.SIGNAL_IDS)
+
     @cached_property
     def board(self) -> Table:
         """Each symbol's newest signal."""
@@ -129,6 +139,16 @@ class Workspace:
         """Sliding counts of news sentiment."""
         return self._table("mood_windows", schemas.MOOD_WINDOWS)
 
+    @cached_property
+    def headlines(self) -> Table:
+        """The most recently stored articles."""
+        return self._table("headlines", schemas.HEADLINES)
+
+    @cached_property
+    def panels(self) -> Table:
+        """All that the dashboard shows."""
+        return self._table("panels", schemas.PANELS)
+
     @cached_property
     def outbox(self) -> Table:
         """The alerts that have been queued for delivery."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.labels import is_active, label_counts
+from tickloom.functions.labels import LABEL_COUNTS, is_active, label_counts
 from tickloom.functions.text import number_text
 from tickloom.functions.times import clock_text
 from tickloom.operators.frames import top_rows
@@ -14,6 +14,9 @@ STORAGE_ORDER = ("created_at", "news_id")
 FEED_ARTICLES = 10
 HEADLINE_CHARACTERS = 55
 
+_HEADLINE = f"concat(left(title, {HEADLINE_CHARACTERS}), '...') AS headline"
+_SHOWN_LABEL = f"IF(sentiment IN ('{POSITIVE}', '{NEGATIVE}'), sentiment, '{NEUTRAL}') AS sentiment"
+
 
 def signal_board(log: DataFrame) -> DataFrame:
     """Each symbol's newest signal as display text; levels are shown only while it is active."""
@@ -45,8 +48,8 @@ def news_feed(news: DataFrame, limit: int = FEED_ARTICLES) -> DataFrame:
         "feed_no",
         "news_id",
         "source_name",
-        f"concat(left(title, {HEADLINE_CHARACTERS}), '...') AS headline",
-        f"IF(sentiment IN ('{POSITIVE}', '{NEGATIVE}'), sentiment, '{NEUTRAL}') AS sentiment",
+        _HEADLINE,
+        _SHOWN_LABEL,
         "published_at",
         "description",
         "url",
@@ -58,6 +61,24 @@ def sentiment_counts(news: DataFrame, limit: int = FEED_ARTICLES) -> DataFrame:
     return latest_news(news.select(*STORAGE_ORDER, "sentiment"), limit).agg(*label_counts())
 
 
+def panels(board: DataFrame, news: DataFrame, limit: int = FEED_ARTICLES) -> DataFrame:
+    """The whole dashboard as one table, from a board and articles that both have an ``origin``.
+
+    Panel ``signal`` has an ``item`` per symbol, ``news`` one per place in the feed, and ``mood``
+    one per label, even without articles. The columns of the other panels are null.
+    """
+    signals = board.selectExpr("'signal' AS panel", "symbol AS item", "* EXCEPT (symbol)")
+    feed = latest_news(news, limit).selectExpr(
+        "'news' AS panel", "STRING(feed_no) item", "origin", "created_at", _HEADLINE, _SHOWN_LABEL
+    )
+    counts = ", ".join(f"'{label}', {name}" for name, label in LABEL_COUNTS.items())
+    gauge = sentiment_counts(news, limit).selectExpr(
+        "'mood' AS panel", f"explode(map({counts})) AS (item, n_articles)"
+    )
+    shown = signals.drop("signal_id").unionByName(feed, allowMissingColumns=True)
+    return shown.unionByName(gauge, allowMissingColumns=True)
+
+
 def newest_articles(news: DataFrame, limit: int = 1) -> DataFrame:
     """The articles with the highest ids; a missing label reads as neutral."""
     label = f"coalesce(nullif(sentiment, ''), '{NEUTRAL}') AS sentiment"

@@ -29,7 +29,11 @@ def hourly_mood(news: DataFrame) -> DataFrame:
 def sliding_mood(hourly: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:
     """Add :func:`hourly_mood` up into windows of ``hours`` that start on every full hour."""
     starts = f"sequence(hour - INTERVAL {hours - 1} HOURS, hour, INTERVAL 1 HOUR)"
-    windows = hourly.selectExpr(f"explode({starts}) AS window_start", *_COUNTS)
+    return summed_windows(hourly.selectExpr(f"explode({starts}) AS window_start", *_COUNTS))
+
+
+def summed_windows(windows: DataFrame) -> DataFrame:
+    """Add up the label counts that share a ``window_start``."""
     return windows.groupBy("window_start").agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
 

@@ -11,7 +11,6 @@ from tickloom.operators.chains import follow_chains
 from tickloom.operators.first_touch import first_touch
 from tickloom.operators.running import running_max, running_product, running_sum
 from tickloom.operators.signals import LOG_ORDER, latest_signals
-from tickloom.operators.ticks import usable_quotes
 from tickloom.settings import LONG
 from tickloom.sources.scratch import materialize
 
@@ -97,12 +96,12 @@ def standing_signals(log: DataFrame) -> DataFrame:
     return latest_signals(log).where((F.col("status") == LONG) & has_levels).select(*_TRADE_COLUMNS)
 
 
-def first_exit_ticks(ticks: DataFrame, standing: DataFrame, known: DataFrame) -> DataFrame:
+def first_exit_ticks(quotes: DataFrame, standing: DataFrame, known: DataFrame) -> DataFrame:
     """Per standing signal, the earliest later tick at or beyond one of its levels, if any.
 
     ``known`` is an earlier result of :func:`with_exits`; a late tick may replace one of its exits.
     """
-    watched = usable_quotes(ticks).join(standing.drop("price"), "symbol")
+    watched = quotes.join(standing.drop("price"), "symbol")
     touching = watched.where("ts > created_at AND (price <= stop_loss OR price >= take_profit)")
     outcome = "IF(price <= stop_loss, 'stop_loss', 'take_profit') AS outcome"
     new = touching.selectExpr("symbol", "signal_id", "ts", "tick_id", "price", outcome)

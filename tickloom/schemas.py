@@ -81,6 +81,13 @@ EXITS = schema(
 MOOD_WINDOWS = schema(
     window_start=TIME, n_articles=BIGINT, n_positive=BIGINT, n_negative=BIGINT, n_neutral=BIGINT
 )
+HEADLINES = schema(news_id=BIGINT, origin=STRING, created_at=TIME, title=STRING, sentiment=STRING)
+PANELS = schema(
+    schema(panel=STRING, item=STRING, origin=STRING, created_at=TIME),
+    schema(price=DOUBLE, **_DECISION, active=BOOLEAN),
+    schema(headline=STRING, sentiment=STRING, n_articles=BIGINT),
+)
+SIGNAL_IDS = schema(signal_id=BIGINT)
 
 FOREST = schema(
     features=T.ArrayType(STRING),

@@ -14,9 +14,10 @@ one can rename its marker's folder to the next number. The other starts over if
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, lru_cache
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +40,13 @@ BY_ALERT = {"topic": "kind || IF(kind = 'news', STRING(pmod(xxhash64(subject), 3
 
 # Rows, or a function that derives them from the table and is called again if that has changed.
 Rows = DataFrame | Callable[[], DataFrame]
+# The lowest and the highest value of each partition column; empty without any partition.
+Ranges = Mapping[str, tuple[str, str]]
 
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
 _IN_USE = "_folders_in_use.json"
 _MAX_LISTED_PARTITIONS = 10_000
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Commit(NamedTuple):
@@ -64,6 +68,16 @@ class Commit(NamedTuple):
         return f"commit={self.name}"
 
 
+class Changes(NamedTuple):
+    """What a table has gained since a reader last looked."""
+
+    # The current rows that were written since; after a rewrite, also those that stayed equal.
+    rows: DataFrame
+    # The number of commits that the reader has seen once it has taken these rows.
+    n_commits: int
+    only_appended: bool
+
+
 class Table:
     """A table at ``path``, divided by ``partition_by``, with each file sorted by ``sort_by``.
 
@@ -90,27 +104,39 @@ class Table:
         self._bounded_partitions = bounded_partitions
         # Committed folders never change, so their files need to be listed only once.
         self._scan = lru_cache(maxsize=2)(self._list_and_scan)
+        self._ranges_in = cache(self._list_ranges)
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """All finished changes, oldest first."""
-        markers = self._folder.glob("_commits/[0-9]*/[0-9]*")
-        return [Commit(*marker.rpartition("/")[2].split(".")) for marker in markers]
-
-    def last_tag(self) -> str | None:
-        """The tag of the newest change that has one."""
-        return next((commit.tag for commit in reversed(self.commits()) if commit.tag), None)
+        """All finished changes, oldest first. Known markers are not listed again."""
+        known = self._known or self._markers("[0-9]*")
+        while known and (following := self._markers(f"{len(known) + 1:08d}")):
+            known = known + following
+        self._known = known
+        return known
+
+    def last_tag(self, prefix: str = "") -> str | None:
+        """The newest tag that starts with ``prefix``."""
+        tags = (commit.tag for commit in reversed(self.commits()))
+        return next((tag for tag in tags if tag and tag.startswith(prefix)), None)
 
     def committed(self, tag: str | None) -> DataFrame | None:
         """The rows committed under ``tag``, or None if there is no such commit."""
         commit = _find(self.commits(), tag) if tag else None
         return self._rows([commit.folder]) if commit else None
 
-    def read(self, partitions: str = "true") -> DataFrame:
-        """The current rows, from the partitions whose values meet the given SQL condition.
+    def read(self) -> DataFrame:
+        """The current rows. Later commits do not affect the returned frame."""
+        return self._rows(self._current_folders())
 
-        Later commits do not affect the returned frame.
-        """
-        return self._rows(self._current_folders(), partitions)
+    def read_from(self, partition: str, lowest: str) -> DataFrame:
+        """The current rows from a value of ``partition`` on; older folders are not listed."""
+        folders = [
+            folder
+            for folder in self._current_folders()
+            if (ranges := self._ranges_in(folder)) and ranges[partition][1] >= lowest
+        ]
+        return self._rows(folders, F.col(partition) >= lowest)
 
     def last_added(self) -> DataFrame:
         """Rows that include the newest ids: those of the last append, or all after a rewrite."""
@@ -121,23 +147,29 @@ class Table:
                 return rows
         return self.read()
 
-    def written_since(self, n_commits: int) -> DataFrame:
-        """The current rows that were written after the first ``n_commits`` commits."""
-        old = tuple(commit.folder for commit in self.commits()[:n_commits])
-        return self._rows([name for name in self._current_folders() if not name.startswith(old)])
+    def changes(self, n_seen: int) -> Changes:
+        """What has been written after the first ``n_seen`` commits."""
+        commits = self.commits()
+        new = {commit.folder: commit.kind for commit in commits[n_seen:]}
+        folders = [name for name in self._folders_after(commits) if name.split("/")[0] in new]
+        return Changes(self._rows(folders), len(commits), set(new.values()) <= {_APPEND})
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of just those partitions into which ``rows`` would be written."""
         if not self._partition_by or not self.commits():
             return self.read()
-        fingerprint = F.expr(f"xxhash64({', '.join(self._partition_by.values())})")
-        touched = rows.select(fingerprint.alias("_partition")).distinct()
-        listed = [f"{row[0]}L" for row in touched.take(_MAX_LISTED_PARTITIONS + 1)]
+        values = ", ".join(self._partition_by.values())
+        fingerprint = F.expr(f"xxhash64({values})")
+        touched = rows.select(fingerprint.alias("_partition"), F.expr(f"array({values}) _values"))
+        listed = dict(touched.distinct().take(_MAX_LISTED_PARTITIONS + 1))
         if len(listed) > _MAX_LISTED_PARTITIONS:
-            return self.read().join(touched, fingerprint == F.col("_partition"), "left_semi")
-        # Unlike that join, a constant list keeps the other folders from being scanned at all.
-        names = ", ".join(self._partition_by)
-        return self.read(f"xxhash64({names}) IN ({', '.join(listed) or 'NULL'})")
+            is_touched = fingerprint == F.col("_partition")
+            return self.read().join(touched.distinct(), is_touched, "left_semi")
+        # Unlike that join, constants keep the other folders from being listed or scanned at all.
+        wanted = self._ranges(listed.values())
+        folders = [f for f in self._current_folders() if _overlap(self._ranges_in(f), wanted)]
+        names, hashes = ", ".join(self._partition_by), ", ".join(f"{value}L" for value in listed)
+        return self._rows(folders, f"xxhash64({names}) IN ({hashes or 'NULL'})")
 
     def append(self, rows: Rows, tag: str | None = None) -> DataFrame:
         """Add rows without rewriting stored ones."""
@@ -239,9 +271,16 @@ class Table:
             balanced = typed.hint("rebalance", *order)
         return balanced.sortWithinPartitions(*order)
 
+    def _markers(self, number: str) -> list[Commit]:
+        markers = self._folder.glob(f"_commits/{number}/[0-9]*")
+        return [Commit(*marker.rpartition("/")[2].split(".")) for marker in markers]
+
     def _current_folders(self) -> list[str]:
+        return self._folders_after(self.commits())
+
+    def _folders_after(self, commits: Sequence[Commit]) -> list[str]:
         appended: list[str] = []
-        for commit in reversed(self.commits()):
+        for commit in reversed(commits):
             if commit.kind == _REPLACE_PARTITIONS:
                 return appended + json.loads(self._folder.read_text(f"{commit.folder}/{_IN_USE}"))
             appended.append(commit.folder)
@@ -266,7 +305,15 @@ class Table:
         paths = [folder] if "/" in folder else self._folder.glob(pattern)
         return {path.split("/", 1)[1]: path for path in paths}
 
-    def _rows(self, folders: Sequence[str], partitions: str = "true") -> DataFrame:
+    def _list_ranges(self, folder: str) -> Ranges:
+        paths = (path.replace(f"={_EMPTY_VALUE}", "=") for path in self._partitions(folder))
+        return self._ranges([unquote(p.partition("=")[2]) for p in ps.split("/")] for ps in paths)
+
+    def _ranges(self, partitions: Iterable[Sequence[str | None]]) -> Ranges:
+        columns = zip(*([value or "" for value in values] for values in partitions))
+        return {name: (min(seen), max(seen)) for name, seen in zip(self._partition_by, columns)}
+
+    def _rows(self, folders: Sequence[str], partitions: str | Column = "true") -> DataFrame:
         return self._scan(tuple(folders)).where(partitions).selectExpr(*self.schema.names)
 
     def _list_and_scan(self, folders: tuple[str, ...]) -> DataFrame:
@@ -284,3 +331,8 @@ class Table:
 
 def _find(commits: Sequence[Commit], tag: str) -> Commit | None:
     return next((commit for commit in commits if commit.tag == tag), None)
+
+
+def _overlap(left: Ranges, right: Ranges) -> bool:
+    pairs = zip(left.values(), right.values())
+    return bool(left and right) and all(a[0] <= b[1] and b[0] <= a[1] for a, b in pairs)

@@ -1,9 +1,12 @@
 """Streams that turn quotes and provider bars into stored bars."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import hour_start
+from tickloom.functions.times import hour_start, time_literal
 from tickloom.jobs.workspace import SEED_TAG, Workspace
 from tickloom.operators import bars, ticks
 from tickloom.operators.frames import not_yet_stored
@@ -27,6 +30,18 @@ class CycleBars(StreamJob):
         live_bars.merge_batch(batch.rows, bars.BAR_KEY, ticks.CYCLE_PRECEDENCE, batch.tag)
 
 
+class QuoteLog(StreamJob):
+    """Ticks to ``quote_log``, so that a signal can be checked against quotes that came early."""
+
+    name = "quote-log"
+
+    def transform(self, source: DataFrame) -> DataFrame:
+        return ticks.usable_quotes(source)
+
+    def process(self, batch: Batch) -> None:
+        self.workspace.quote_log.append(batch.rows, batch.tag)
+
+
 class HourlyBars(StreamJob):
     """Ticks to ``hourly_bars``. A late tick corrects its hour; a repeated one changes nothing."""
 
@@ -37,13 +52,18 @@ class HourlyBars(StreamJob):
 
     def process(self, batch: Batch) -> None:
         quotes = self.workspace.quotes
-        # Copies of a tick share its time, so only the days of this batch can hold earlier ones.
-        seen = quotes.read_partitions_of(batch.rows)
+        first, last = batch.rows.agg(F.min(hour_start("ts")), F.max(hour_start("ts"))).first()
+        if first is None:
+            return
+        # Copies of a tick share its time, so the files of all other hours can be skipped.
+        end = time_literal(last) + timedelta(hours=1)
+        in_hours = (F.col("ts") >= time_literal(first)) & (F.col("ts") < end)
+        seen = quotes.read_partitions_of(batch.rows).where(in_hours)
         new = quotes.append(not_yet_stored(batch.rows, seen, ["tick_id"]), batch.tag)
 
         changed = new.select("symbol", hour_start("ts").alias("hour")).distinct()
-        same_days = quotes.read_partitions_of(new).withColumn("hour", hour_start("ts"))
-        same_hours = same_days.join(changed, ["symbol", "hour"], "left_semi")
+        nearby = quotes.read_partitions_of(new).where(in_hours).withColumn("hour", hour_start("ts"))
+        same_hours = nearby.join(changed, ["symbol", "hour"], "left_semi")
         rebuilt = materialize(ticks.roll_up(same_hours, seconds=3600))
         # An hour only ever gains ticks, so the bar with more of them is the newer one.
         self.workspace.hourly_bars.merge_batch(rebuilt, bars.BAR_KEY, ["n_ticks"], batch.tag)

@@ -14,9 +14,10 @@ from tickloom.models.scoring import signals_from_features
 from tickloom.operators import anchor, incremental
 from tickloom.operators.asof import asof_join
 from tickloom.operators.bars import BAR_KEY
+from tickloom.operators.frames import not_yet_stored, without_keys
 from tickloom.operators.indicators import SERIES_ORDER, neutral_without_volume
 from tickloom.operators.ticks import LIVE_SEQ, as_history
-from tickloom.reporting import report
+from tickloom.settings import ANCHOR, BATCH_CLOCK
 from tickloom.sources.scratch import materialize
 from tickloom.streaming.bars import CycleBars
 from tickloom.streaming.base import Batch
@@ -28,8 +29,9 @@ _TAG_TIME = "%Y%m%dT%H%M%S"
 class CycleSignals(CycleBars):
     """Ticks to ``live_bars``, ``signal_log`` and ``outbox``: one signal for every cycle's bar.
 
-    Ticks must come in the order in which they were received. A cycle is scored once a tick of a
-    later cycle shows that it is complete, with the features as they were known at its end.
+    A cycle is scored once a tick of a later cycle shows that it is complete, with the features as
+    they were known at its end. A bar that comes later still gets its signal, at the cost of going
+    through its symbol's history again. Signals that are logged already stay as they are.
     """
 
     name = "cycle-signals"
@@ -41,10 +43,9 @@ class CycleSignals(CycleBars):
         self.tails = workspace.series_tails(self.name)
 
     def process(self, batch: Batch) -> None:
-        if self.tails.commits() and self.workspace.live_bars.last_tag() != batch.tag:
-            late = batch.rows.where(F.col("ts") <= time_literal(self._scored_until()))
-            report(late.select("symbol", "ts"), "Bars too late for a signal", self.workspace.root)
         super().process(batch)
+        if self.tails.commits():
+            self._score_late_bars(batch)
         open_cycle = _newest(batch.rows)
         if open_cycle is not None:
             unscored = self._live_bars_after(self._scored_until())
@@ -58,7 +59,7 @@ class CycleSignals(CycleBars):
         return datetime.strptime(tag, _TAG_TIME) if tag else datetime.min
 
     def _live_bars_after(self, since: datetime) -> DataFrame:
-        recent_days = self.workspace.live_bars.read(f"day >= '{since.date().isoformat()}'")
+        recent_days = self.workspace.live_bars.read_from("day", since.date().isoformat())
         return as_history(recent_days.where(F.col("ts") > time_literal(since)))
 
     def _score_until(self, until: datetime | None) -> None:
@@ -73,6 +74,23 @@ class CycleSignals(CycleBars):
             tails = incremental.last_rows(advanced.where(F.col("ts") <= time_literal(reached)))
             self.tails.replace(tails, reached.strftime(_TAG_TIME))
 
+    def _score_late_bars(self, batch: Batch) -> None:
+        workspace, is_past = self.workspace, F.col("ts") <= time_literal(self._scored_until())
+        late = batch.rows.where(is_past).select(*BAR_KEY)
+        if late.isEmpty():
+            return
+        with_anchor = F.explode(F.array("symbol", F.lit(ANCHOR))).alias("symbol")
+        symbols = materialize(late.select(with_anchor).distinct())
+        tails, past = self.tails.read(), whole_history(workspace, symbols).where(is_past)
+        redone = materialize(incremental.advance(tails.where("false"), materialize(past)))
+
+        unscored = not_yet_stored(late, workspace.scans.read(), BAR_KEY)
+        marks = unscored.withColumn("is_new", F.lit(True))
+        marked = materialize(redone.drop("is_new").join(marks, list(BAR_KEY), "left"))
+        record_scan(workspace, self._decide(marked), self.params, f"{batch.tag}-late")
+        others = without_keys(tails, symbols, ["symbol"])
+        self.tails.replace(others.unionByName(incremental.last_rows(redone)))
+
     def _decide(self, advanced: DataFrame) -> DataFrame:
         live = neutral_without_volume(advanced.where(f"is_new AND seq = {LIVE_SEQ}"))
         timeline = anchor.anchor_timeline(advanced)
@@ -85,19 +103,26 @@ class MarketLoop(CycleBars):
     """The live entry point. Each batch stores its quotes, announces new articles and scans.
 
     Models are retrained as often as the recipe says, and once more after the last tick. The other
-    batches carry the features forward without going through the history again.
+    batches carry the features forward without going through the history again. A scan is logged
+    at the time of the latest live bar so far, or at ``started_at`` while there is none.
     """
 
     name = "market-loop"
 
-    def __init__(self, workspace: Workspace, params: DataFrame, recipe: Recipe = DEFAULT_RECIPE):
+    def __init__(
+        self,
+        workspace: Workspace,
+        params: DataFrame,
+        recipe: Recipe = DEFAULT_RECIPE,
+        started_at: datetime = BATCH_CLOCK,
+    ):
         super().__init__(workspace)
-        self.params, self.recipe = params, recipe
+        self.params, self.recipe, self.started_at = params, recipe, started_at
 
     def process(self, batch: Batch) -> None:
         super().process(batch)
         self._announce_news()
-        now = _newest(batch.rows) or self._last_bar_time()
+        now = self._last_bar_time(_newest(batch.rows) or datetime.min)
         if batch.number % self.recipe.retrain_every == 0:
             with keeping_earlier_models():
                 self._retrain_and_scan(batch.tag, now)
@@ -115,18 +140,20 @@ class MarketLoop(CycleBars):
             self._announce_news()
             self._retrain_and_scan(f"{last_batch}-final", self._last_bar_time())
 
-    def _last_bar_time(self) -> datetime | None:
-        return _newest(whole_history(self.workspace))
+    def _last_bar_time(self, at_least: datetime = datetime.min) -> datetime:
+        recent_days = self.workspace.live_bars.read_from("day", at_least.date().isoformat())
+        return _newest(recent_days) or self.started_at
 
     def _announce_news(self) -> None:
         # A tag counts the news table's commits that were announced, so only later ones are read.
-        news, prefix = self.workspace.news, f"{self.name}-news-"
-        tags = [commit.tag for commit in self.workspace.outbox.commits()]
-        done = max((int(t.removeprefix(prefix)) for t in tags if t.startswith(prefix)), default=0)
-        if (due := len(news.commits())) > done:
-            announce_news(self.workspace, news.written_since(done), tag=f"{prefix}{due}")
-
-    def _retrain_and_scan(self, tag: str, now: datetime | None) -> None:
+        prefix = f"{self.name}-news-"
+        tag = self.workspace.outbox.last_tag(prefix)
+        n_announced = int(tag.removeprefix(prefix)) if tag else 0
+        stored = self.workspace.news.changes(n_announced)
+        if stored.n_commits > n_announced:
+            announce_news(self.workspace, stored.rows, tag=f"{prefix}{stored.n_commits}")
+
+    def _retrain_and_scan(self, tag: str, now: datetime) -> None:
         history = whole_history(self.workspace)
         train_and_scan(self.workspace, history, self.params, now, self.recipe, tag)
 
