@@ -91,6 +91,14 @@ def full_rule_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("news_id", "score", "sentiment")
 
 
+def commentary_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score and label of informal commentary, by the idioms and emoticons of a rule lexicon."""
+    lexicon = read_input(spark, data_dir, "rule_lexicon")
+    commentary = read_input(spark, data_dir, "market_commentary")
+    scored = sentiment.with_sentiment(commentary, lexicon, sentiment.rules_of(lexicon))
+    return scored.select("news_id", "score", "sentiment")
+
+
 def relabel_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relabel the whole news table with the current lexicon, and list the labels that changed."""
     workspace = Workspace.fresh(spark, "relabel-news")

@@ -59,6 +59,10 @@ INPUTS = {
         created_at=TIME,
     ),
     "sentiment_lexicon": schema(term=STRING, kind=STRING, valence=DOUBLE),
+    "market_commentary": schema(
+        news_id=BIGINT, source_name=STRING, title=STRING, description=STRING, published_at=TIME
+    ),
+    "rule_lexicon": schema(term=STRING, kind=STRING, valence=DOUBLE),
     "sent_alerts": schema(sent_at=TIME, kind=STRING, signal_id=BIGINT, title=STRING),
 }
 
