@@ -5,7 +5,15 @@ import re
 import pytest
 from pytest import approx
 
-from tests.support import assert_same_rows, column, expected, hour, records, write_part
+from tests.support import (
+    assert_same_rows,
+    column,
+    expected,
+    hour,
+    records,
+    write_part,
+    write_tables,
+)
 from tickloom.cli import STREAMS, main
 from tickloom.settings import BATCH_CLOCK
 from tickloom.sources.database import Database
@@ -72,6 +80,17 @@ def test_news_is_stored_announced_and_copied_once(spark, tickloom, workspace, tm
     assert column(spark.read.jdbc(database.url, "market_news"), "title", "title") == titles
 
 
+def test_the_live_system_without_any_tick_scans_at_its_start(spark, tickloom, workspace, tmp_path):
+    tickloom("seed")
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    where = ["--data", write_tables(tmp_path / "quiet", {}), "--workspace", workspace.root]
+    main(["live", "--finish", "--database", database.url, f"--as-of={hour(9000)}", *where])
+    scanned = workspace.panels.read().where("panel = 'signal' AND origin = 'live'")
+    assert set(column(scanned, "created_at")) == {hour(9000)}
+    copied = spark.read.jdbc(database.url, "signal_log")
+    assert copied.count() == workspace.signal_log.read().count()
+
+
 def test_streams_and_queries_by_name(spark, tickloom, workspace, awkward_dir, tmp_path):
     jobs = [job for base in StreamJob.__subclasses__() for job in (base, *base.__subclasses__())]
     assert set(STREAMS) == {job.name for job in jobs if hasattr(job, "name")}

@@ -3,6 +3,7 @@
 import random
 from functools import partial
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -101,6 +102,19 @@ def test_cycle_bars(workspace, deliver, awkward_dir):
     assert_stated(workspace.live_bars.read(), "stream_ticks", awkward_dir)
 
 
+def test_thirty_batches_write_each_bar_once_and_list_only_their_day(
+    spark, workspace, tmp_path, monkeypatch
+):
+    for n in range(30):
+        write_part(tmp_path, "price_ticks", [(n, "BTC-USD", hour(8 * n), 5, 1, hour(8 * n))])
+    scanned = Mock(wraps=workspace.live_bars._scan)
+    monkeypatch.setattr(workspace.live_bars, "_scan", scanned)
+    CycleBars(workspace).catch_up(stream_input(spark, str(tmp_path), "price_ticks", 1))
+    assert max(len(call.args[0]) for call in scanned.mock_calls) == 2
+    on_disk = spark.read.parquet(f"{workspace.root}/live_bars")
+    assert on_disk.count() == len(workspace.live_bars.commits()) == 30
+
+
 def test_hourly_bars(workspace, deliver, awkward_dir):
     deliver(HourlyBars(workspace), "price_ticks", shuffled_halves("price_ticks"), "hourly_bars")
     assert_stated(workspace.hourly_bars.read(), "stream_hourly_bars", awkward_dir)

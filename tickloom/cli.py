@@ -21,7 +21,7 @@ from tickloom.session import build_session
 from tickloom.sources.csv_bars import read_csv_lines, write_csv_bars
 from tickloom.sources.database import Database
 from tickloom.sources.inputs import has_input, read_lexicon_file, read_or_default, stream_input
-from tickloom.streaming.bars import CycleBars, FeedUpserts, HourlyBars
+from tickloom.streaming.bars import CycleBars, FeedUpserts, HourlyBars, QuoteLog
 from tickloom.streaming.features import CurrentFeatures, Retraining
 from tickloom.streaming.live import LiveJobs, copying_to, dashboard_jobs
 from tickloom.streaming.market import CycleSignals, MarketLoop
@@ -37,6 +37,7 @@ STREAMS = {
         (CycleBars, "price_ticks"),
         (CycleSignals, "price_ticks", "symbol_params"),
         (HourlyBars, "price_ticks"),
+        (QuoteLog, "price_ticks"),
         (ExitWatch, "price_ticks", "signal_log"),
         (FeedUpserts, "feed_bars", "price_bars"),
         (CurrentFeatures, "price_bars"),
