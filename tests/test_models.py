@@ -150,10 +150,13 @@ def test_tuning_prefers_the_settings_that_can_express_the_pattern(rows):
     assert depths == {"BIG": 4, "SMALL": 1, "SHORT": None, "CALM": None}
 
 
-@pytest.mark.parametrize("task_rows", [10_000, 200], ids=["in a task", "on the cluster"])
-def test_logistic_coefficients_are_the_minimum(spark, rows, task_rows):
-    with limits(spark, {TASK_MEMORY_ROWS: task_rows}):
-        found = linear.logistic_baseline(rows).toPandas().set_index(["symbol", "term"]).coefficient
+@pytest.mark.parametrize("separable", [False, True])
+def test_logistic_coefficients_are_the_minimum(rows, separable):
+    if separable:
+        heavy_tails = {name: F.pow(name, 7) for name in FEATURES[1:-1]}
+        label = F.expr(f"INT(symbol != 'CALM' AND {FEATURES[0]} > 1.5)")
+        rows = rows.withColumns(heavy_tails | {"label": label})
+    found = linear.logistic_baseline(rows).toPandas().set_index(["symbol", "term"]).coefficient
     assert len(found) == 20
     for symbol, group in rows.where("symbol IN ('BIG', 'SMALL')").toPandas().groupby("symbol"):
         x = group[list(FEATURES[:-1])]

@@ -1,22 +1,31 @@
-"""A ridge logistic regression per symbol: a baseline whose coefficients can be read."""
+"""A ridge logistic regression per symbol: a baseline whose coefficients can be read.
+
+Each step of Newton's method is one aggregation over all symbols, so the number of jobs does not
+depend on their number, and a series of any length reaches the solver as one row of 66 sums.
+"""
+
+import math
+from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.models.grouped import fit_per_group
 from tickloom.models.training import trainable_groups
-from tickloom.schemas import DOUBLE, schema
 from tickloom.settings import FEATURES
+from tickloom.sources.scratch import materialize
 
 TERMS = (*FEATURES, "intercept")
 # Added to the mean loss, times the sum of the squared coefficients; the intercept is free.
 PENALTY = 0.005
 
-_MAX_STEPS = 200
-_TOLERANCE = 1e-10
+# A fit ends with a step this small, after which its error is about the square of that.
+_TOLERANCE = 1e-6
+_RIDGE = np.append(np.full(len(FEATURES), PENALTY), 0.0)
+# The best coefficients so far with their objective, and the ones to try next.
+_FIT = "symbol STRING, best ARRAY<DOUBLE>, objective DOUBLE, trial ARRAY<DOUBLE>, moving BOOLEAN"
 
 
 def logistic_baseline(training: DataFrame) -> DataFrame:
@@ -24,51 +33,73 @@ def logistic_baseline(training: DataFrame) -> DataFrame:
 
     Features are standardised within the symbol, so coefficients can be compared with each other.
     """
-    fitted = schema(**dict.fromkeys(TERMS, DOUBLE))
-    wide = fit_per_group(
-        training, trainable_groups(training), ["symbol"], fitted, _fit_in_task, _fit_on_cluster
+    groups = materialize(trainable_groups(training).join(_scales(training), "symbol"))
+    rows = materialize(_standardised(training, groups))
+    origin = F.lit([0.0] * len(TERMS))
+    fits = groups.select("symbol").withColumns(
+        {"best": origin, "objective": F.lit(math.inf), "trial": origin, "moving": F.lit(True)}
+    )
+    while not (moving := fits.where("moving")).isEmpty():
+        stepped = _mean_derivatives(rows, moving).join(moving, "symbol").mapInPandas(_step, _FIT)
+        fits = materialize(fits.where("NOT moving").unionByName(stepped))
+    by_term = f"map_from_arrays(array{TERMS}, trial)"
+    return fits.selectExpr("symbol", f"explode({by_term}) AS (term, coefficient)")
+
+
+def _scales(training: DataFrame) -> DataFrame:
+    centres = [f"avg({f}) AS {f}_centre" for f in FEATURES]
+    deviations = [f"IF(min({f}) < max({f}), stddev_pop({f}), 0) AS {f}_deviation" for f in FEATURES]
+    return training.groupBy("symbol").agg(*map(F.expr, centres + deviations))
+
+
+def _standardised(training: DataFrame, groups: DataFrame) -> DataFrame:
+    return training.join(groups, "symbol").selectExpr(
+        "symbol",
+        *[f"coalesce(try_divide({f} - {f}_centre, {f}_deviation), 0D) AS {f}" for f in FEATURES],
+        "1D AS intercept",
+        "label",
+        "IF(label = 1, pos_weight, 1D) AS weight",
     )
-    return wide.unpivot("symbol", list(TERMS), "term", "coefficient")
-
-
-def _fit_in_task(_: dict, x: np.ndarray, label: np.ndarray, weight: np.ndarray) -> dict:
-    """Newton's method, halving any step that would raise the objective."""
-    scale = np.where(np.ptp(x, axis=0) > 0, x.std(axis=0), np.inf)
-    design = np.column_stack([(x - x.mean(axis=0)) / scale, np.ones(len(x))])
-    share = weight / weight.sum()
-    ridge = np.append(np.full(x.shape[1], PENALTY), 0.0)
-
-    def objective(beta: np.ndarray) -> float:
-        margin = design @ beta
-        return share @ (np.logaddexp(0, margin) - label * margin) + ridge @ beta**2
-
-    beta = np.zeros(len(TERMS))
-    for _ in range(_MAX_STEPS):
-        p = 0.5 + 0.5 * np.tanh(design @ beta / 2)
-        gradient = design.T @ (share * (p - label)) + 2 * ridge * beta
-        hessian = (design.T * (share * p * (1 - p))) @ design + np.diag(2 * ridge)
-        step, current = np.linalg.solve(hessian, gradient), objective(beta)
-        while objective(beta - step) > current + _TOLERANCE:
-            step /= 2
-        beta -= step
-        if np.abs(step).max() < _TOLERANCE:
-            break
-    return dict(zip(TERMS, beta.tolist()))
-
-
-def _fit_on_cluster(_: dict, rows: DataFrame) -> dict:
-    moments = rows.selectExpr(
-        *[f"array(avg({f}), stddev_pop({f}) * INT(min({f}) < max({f})))" for f in FEATURES]
-    ).first()
-    standardised = [
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(FEATURES, moments)
-    ]
-    model = LogisticRegression(
-        weightCol="weight",
-        regParam=2 * PENALTY,
-        standardization=False,
-        maxIter=_MAX_STEPS,
-        tol=_TOLERANCE**1.5,
-    ).fit(rows.withColumn("features", array_to_vector(F.array(*standardised))))
-    return dict(zip(TERMS, [*model.coefficients.toArray().tolist(), model.intercept]))
+
+
+def _mean_derivatives(rows: DataFrame, fits: DataFrame) -> DataFrame:
+    """Per symbol at its ``trial``: the ``loss``, its ``slopes`` and the Hessian's upper half."""
+
+    def mean(value: str) -> str:
+        return f"sum(weight * {value}) / sum(weight)"
+
+    margin = " + ".join(f"trial[{index}] * {term}" for index, term in enumerate(TERMS))
+    tried = rows.join(fits.select("symbol", "trial"), "symbol").withColumn("margin", F.expr(margin))
+    tried = tried.withColumn("p", F.expr("1 / (1 + exp(-margin))"))
+    loss = mean("(greatest(margin, 0) + log1p(exp(-abs(margin))) - label * margin)")
+    slopes = [mean(f"(p - label) * {term}") for term in TERMS]
+    pairs = combinations_with_replacement(TERMS, 2)
+    curvatures = [mean(f"p * (1 - p) * {a} * {b}") for a, b in pairs]
+    return tried.groupBy("symbol").agg(
+        F.expr(f"{loss} AS loss"),
+        F.expr(f"array({', '.join(slopes)}) AS slopes"),
+        F.expr(f"array({', '.join(curvatures)}) AS curvatures"),
+    )
+
+
+def _step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Step on from each trial that lowered the objective, and halve the step of all others."""
+    row, column = np.triu_indices(len(TERMS))
+    for batch in filter(len, batches):
+        best, trial = np.stack(batch["best"]), np.stack(batch["trial"])
+        before, after = batch["objective"].to_numpy(), batch["loss"].to_numpy() + trial**2 @ _RIDGE
+        better = after <= before + _TOLERANCE**2
+        hessian = np.empty((len(batch), len(TERMS), len(TERMS)))
+        hessian[:, row, column] = hessian[:, column, row] = np.stack(batch["curvatures"])
+        hessian += np.diag(2 * _RIDGE)
+        gradient = np.stack(batch["slopes"]) + 2 * _RIDGE * trial
+
+        step = (trial - best) / 2
+        step[better] = -np.linalg.solve(hessian[better], gradient[better, :, None])[:, :, 0]
+        best[better] = trial[better]
+        yield batch[["symbol"]].assign(
+            best=list(best),
+            objective=np.where(better, after, before),
+            trial=list(best + step),
+            moving=np.abs(step).max(axis=1) >= _TOLERANCE,
+        )
