@@ -31,6 +31,16 @@ def test_sync_rewrites_only_what_it_must_and_can_be_repeated(spark, workspace, a
     assert "GONE (no ticker)" in caplog.text
 
 
+def test_every_symbol_that_was_not_synced_is_reported(spark, workspace, caplog):
+    symbols = [f"NEW{number:02}" for number in range(100)]
+    listed = [(symbol, f"{symbol}-USD" if n % 2 else None) for n, symbol in enumerate(symbols)]
+    feed, params = frame(spark, [], "feed_bars"), frame(spark, listed, "symbol_params")
+    history.sync_history(workspace, feed, params, BATCH_CLOCK)
+    stored = spark.read.parquet(caplog.messages[0].split("; 100 in all, listed in ")[1])
+    assert column(stored, "symbol", "symbol") == symbols
+    assert column(stored, "reason", "symbol") == ["no ticker", "empty download"] * 50
+
+
 def test_a_folder_of_real_files_reads_like_its_lines(spark, workspace, sample_dir, tmp_path):
     folder = tmp_path / "csv"
     folder.mkdir()

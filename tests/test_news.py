@@ -21,6 +21,14 @@ def inputs(spark, workspace, awkward_dir):
     return [read_input(spark, awkward_dir, name) for name in ("news_polls", "sentiment_lexicon")]
 
 
+def test_every_unreadable_poll_is_reported(spark, workspace, awkward_dir, caplog):
+    cut_off = [{"poll_id": number, "body": '{"status": "ok", "art'} for number in range(100)]
+    lexicon = read_input(spark, awkward_dir, "sentiment_lexicon")
+    assert jobs.ingest_news(workspace, frame(spark, cut_off, "news_polls"), lexicon).isEmpty()
+    stored = spark.read.parquet(caplog.messages[0].split("; 100 in all, listed in ")[1])
+    assert column(stored, "poll_id", "poll_id") == list(range(100))
+
+
 def test_terms_match_whole_words_within_one_field(spark):
     cases = {
         ("WAR!", None): True,
