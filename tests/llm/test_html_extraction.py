@@ -43,6 +43,18 @@ CASES = {
         f"<section id=comments>{f'<article><p>{ONE}</p></article>' * 9}</section></article>",
         TEXT,
     ),
+    "comments under a counting heading": (
+        f"<article>{BODY}<section><h3>Comments (2)</h3><p>{NOISE}<p>{ONE}</section></article>",
+        TEXT,
+    ),
+    "comments under a plain heading": (
+        f"<main>{BODY}<div><div><h2>Kommentare</h2></div><div><p>{NOISE}</div></div></main>",
+        TEXT,
+    ),
+    "a chapter about comments": (
+        f"<article>{BODY}<section><h2>Comments</h2><p>{NOISE}</section></article>",
+        f"{TEXT} Comments {NOISE}",
+    ),
     "a form around everything": (f"<form><div class=menu>{LINKS}</div>{BODY}</form>", TEXT),
     "a menu left open": (f"<nav>{LINKS}<article>{BODY}</article><footer>{NOISE}", TEXT),
     "a link amid paragraphs": (
@@ -58,6 +70,12 @@ CASES = {
     "bare text": (ONE, ONE),
     "cut off": (f"<article><p>{ONE}<a href='/unfinis", ONE),
     "deep and long": ("<div>" * 5000 + f"<p>{TWO}" * 5000, " ".join([TWO] * 5000)),
+    "endless numbers": (
+        f"<article><p>{ONE}&#{'9' * 5000};&#{'0' * 5000}233;",
+        f"{ONE}\N{REPLACEMENT CHARACTER}é",
+    ),
+    "marked sections": (f"<article><p>a<![if x]>b<![unknown[ x ]]>c<![ >d {ONE}", f"abcd {ONE}"),
+    "many late end tags": ("<b>" * 30_000 + "<div>" * 30_000 + "</b>" * 30_000 + ONE, ONE),
     "empty": ("", ""),
     "null": (None, ""),
 }
@@ -83,6 +101,17 @@ def test_main_text(case):
     assert main_text(html) == text
 
 
+def test_any_jumble_of_markup_gives_trimmed_text():
+    tags = "a article b body br div h1 h2 header hr li main nav p script svg table td title tr"
+    pieces = [form % tag for tag in tags.split() for form in ("<%s>", "</%s>", "<%s/>", "<%s")]
+    pieces += [*"<>&;\"'=/ \n\x00", "<!", "<![", "]]>", "<!--", "-->", "<?", "&#", "&#x", "d800"]
+    pieces += ["<!DOCTYPE", "CDATA[", " hidden", " class=ad", "<h2>2 comments</h2>", NOISE]
+    draw = random.Random(1)
+    for _ in range(5000):
+        text = main_text("".join(draw.choices(pieces, k=draw.randint(1, 40))))
+        assert text.encode().decode() == " ".join(text.split())
+
+
 def test_a_table_of_pages_with_trained_weights(spark):
     rows = [(number, name, *CASES[name]) for number, name in enumerate(CASES)]
     rows += [rows[0], (None, None, *CASES["named"])]

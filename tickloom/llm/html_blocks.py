@@ -5,10 +5,12 @@ tags as browsers do, and what the markup says about the part of the page that a
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import pairwise
 from typing import NamedTuple
 
 # Elements by their effect on text: none of it is shown, they have no content, they end a block.
@@ -51,7 +53,14 @@ BOILERPLATE_WORDS = frozenset(
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class name that begins with one of these describes the page, as "has-sidebar" does.
 STATE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
+# What a heading calls the contributions of readers, in English, French, German and Spanish.
+COMMENT_TITLES = "comments?|replies|responses?|commentaires?|kommentare?|comentarios?"
 
+_COMMENT_HEADING = re.compile(
+    rf"(?P<before>\d+ )?(reader )?({COMMENT_TITLES})(?P<after> \(\d+\))?:?", re.IGNORECASE
+)
+# Eight digits already lie beyond the last code point, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _TAG_START = re.compile("<[A-Za-z/!?]")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -76,6 +85,7 @@ class Box:
     depth: int
     region: Region
     is_header: bool = False
+    blocks_before: int = 0
     chars: int = 0
     has_main: bool = False
     has_article: bool = False
@@ -94,7 +104,8 @@ class Block(NamedTuple):
 def text_blocks(html: str | None) -> list[Block]:
     """The blocks in page order, with references decoded and white space reduced to one space."""
     page = _Page()
-    page.feed((html or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    markup = (html or "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
+    page.feed(_LONG_REFERENCE.sub(r"&#\1", markup))
     # What the parser still holds is either text or a tag that was cut off.
     if not _TAG_START.match(page.rawdata):
         page.close()
@@ -105,6 +116,8 @@ def text_blocks(html: str | None) -> list[Block]:
         box.parent.has_main |= box.has_main
         box.parent.has_article |= box.has_article
         box.parent.has_headline |= box.has_headline
+    for box in _comment_sections(page.blocks):
+        box.region = Region.BOILERPLATE
     for box in boxes:
         if box.region == Region.BOILERPLATE and _wraps_the_page(box, root):
             box.region = Region.ARTICLE if box.tag == "article" else Region.UNMARKED
@@ -117,6 +130,25 @@ def text_blocks(html: str | None) -> list[Block]:
     return page.blocks
 
 
+def _comment_sections(blocks: list[Block]) -> Iterator[Box]:
+    """The elements after a story's first paragraph that open with a heading like "3 comments".
+
+    Without a number, and with a paragraph right beside it, such a heading is one of the story's.
+    """
+    story_has_begun = False
+    for number, (block, following) in enumerate(pairwise(blocks)):
+        box = block.box
+        if box.tag in ("h1", "p"):
+            story_has_begun = box.tag == "p"
+        elif story_has_begun and box.tag in HEADING_TAGS:
+            title = _COMMENT_HEADING.fullmatch(block.text)
+            is_chapter = following.box.tag == "p" and following.box.parent is box.parent
+            if title and (title["before"] or title["after"] or not is_chapter):
+                while box.parent.blocks_before == number and not box.parent.has_headline:
+                    box = box.parent
+                    yield box
+
+
 def _wraps_the_page(box: Box, root: Box) -> bool:
     """Whether a seeming piece of boilerplate is a form or layout around all, or was left open."""
     is_layout = box.has_article or box.tag == "form" or box.tag not in BOILERPLATE_TAGS
@@ -139,7 +171,7 @@ class _Page(HTMLParser):
         self.boxes = [Box("body", None, 0, Region.UNMARKED)]
         self.blocks: list[Block] = []
         self._stack = [_Open("body", self.boxes[0], 0, False, False)]
-        self._open_tags: Counter[str] = Counter()
+        self._levels_of: defaultdict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._linked_chars = 0
 
@@ -157,14 +189,13 @@ class _Page(HTMLParser):
             self._open(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
-        if self._open_tags[tag]:
-            levels = reversed(range(len(self._stack)))
-            level = next(level for level in levels if self._stack[level].tag == tag)
+        if levels := self._levels_of[tag]:
+            level = levels[-1]
             # A late inline end tag, as of a <b> left open, does not end the blocks begun since.
             if tag in BLOCK_TAGS or self._stack[level].unseen or level >= self._stack[-1].box_level:
                 self._close_down_to(level)
             else:
-                self._open_tags[tag] -= 1
+                levels.pop()
                 self._stack[level] = self._stack[level]._replace(tag="", linked=False)
 
     def handle_data(self, data: str) -> None:
@@ -173,6 +204,10 @@ class _Page(HTMLParser):
             if self._stack[-1].linked:
                 self._linked_chars += len(" ".join(data.split()))
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Browsers skip ``<![`` up to the next ``>``; the base class fails on unknown keywords."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             box = self._stack[-1].box
@@ -188,19 +223,20 @@ class _Page(HTMLParser):
         if tag in BLOCK_TAGS:
             box = Box(tag, box, box.depth + 1, region, is_header="header" in (tag, *words))
             box.has_main, box.has_article = region == Region.MAIN, tag == "article"
-            box.has_headline = tag == "h1"
+            box.has_headline, box.blocks_before = tag == "h1", len(self.blocks)
             box_level = len(self._stack)
             self.boxes.append(box)
         else:
             linked = linked or (tag == "a" and "href" in attributes) or region == Region.BOILERPLATE
+        self._levels_of[tag].append(len(self._stack))
         self._stack.append(_Open(tag, box, box_level, unseen, linked))
-        self._open_tags[tag] += 1
 
     def _close_down_to(self, level: int) -> None:
         if level <= self._stack[-1].box_level and not self._stack[level].unseen:
             self.end_block()
         while len(self._stack) > level:
-            self._open_tags[self._stack.pop().tag] -= 1
+            if tag := self._stack.pop().tag:
+                self._levels_of[tag].pop()
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
