@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -54,6 +55,16 @@ def test_any_joins_are_repaired(encoder, mean_chunk):
     assert [ids.tolist() for ids in repaired] == library_ids(sample)
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 1 << 20])
+def test_a_word_is_not_affected_by_those_encoded_with_it(cache_bytes):
+    encoder = Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"), cache_bytes)
+    draw, pieces = random.Random(cache_bytes), [*FRAGMENTS, "<|endof", "text|>", "s", "ll"]
+    sample = ["".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in range(20_000)]
+    batches = (Ragged.of_bytes(pa.array(part)) for part in batched(sample, 500))
+    found = [ids.tolist() for texts in batches for ids in encoder.encode(texts)]
+    assert found == library_ids(sample)
+
+
 def test_a_passage_gets_the_same_chunks_wherever_it_stands():
     def chunks(text: str) -> set[bytes]:
         texts = Ragged.of_bytes(pa.array([text]))

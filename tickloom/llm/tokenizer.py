@@ -11,6 +11,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -21,6 +22,9 @@ CACHE_BYTES = 32 << 20
 
 # The memory that a remembered word takes besides its bytes and its ids.
 _ENTRY_BYTES = 120
+# The library pays for each text, and for growing one result, so it gets a few runs of many words.
+_WORDS_IN_A_RUN = 64
+_RUNS_AT_A_TIME = 8
 # Marks before which a run of letters or digits always ends.
 _CLOSING_MARKS = b".,;:!?"
 # What any regular expression engine may count as white space, besides str.isspace.
@@ -83,8 +87,7 @@ class Encoder:
         """The token ids of each text."""
         bounds = firm_boundaries(texts)
         words = Ragged(texts.values, bounds).to_binary().dictionary_encode()
-        ids = self._ids_of_words(words.dictionary.to_numpy(False).tolist())
-        ids = ids.take(words.indices.to_numpy())
+        ids = self._ids_of_words(words.dictionary).take(words.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, texts.offsets)])
 
     def decode(self, ids: Ragged) -> list[str]:
@@ -95,23 +98,30 @@ class Encoder:
         texts = Ragged(pieces.values, pieces.offsets[ids.offsets])
         return [str(text, "utf-8", "replace") for text in texts]
 
-    def _ids_of_words(self, words: list[bytes]) -> Ragged:
+    def _ids_of_words(self, words: pa.Array) -> Ragged:
         if self._cached_bytes > self._cache_limit:
             self._words, self._cached_bytes = {}, 0
-        for unseen in batched([word for word in words if word not in self._words], 2048):
-            self._learn(unseen)
-        packed = Ragged.of_bytes(pa.array([self._words[word] for word in words], pa.binary()))
+        ids = pa.array(list(map(self._words.get, words.to_numpy(False))), pa.binary())
+        if ids.null_count:
+            unseen = ids.is_null()
+            ids = pc.replace_with_mask(ids, unseen, self._learn(words.filter(unseen)))
+        packed = Ragged.of_bytes(ids)
         return Ragged(packed.values.view(self.id_type), packed.offsets // self.id_type.itemsize)
 
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        [encoding] = self._library.encode_batch_fast(
-            [[word.decode() for word in words]], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, self.id_type)
-        word_ends = offsets_of(list(map(len, words)))
-        ends = np.searchsorted(offsets_of(self.token_bytes[ids]), word_ends) * ids.itemsize
-        self._words.update(zip(words, Ragged(ids.view(np.uint8), ends).to_binary().to_numpy(False)))
-        self._cached_bytes += int(word_ends[-1]) + ids.nbytes + _ENTRY_BYTES * len(words)
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Encode and remember new words, and return the bytes of each one's ids."""
+        spelled, found = Ragged.of_bytes(words), []
+        for runs in batched(_firm_runs(spelled), _RUNS_AT_A_TIME):
+            [encoding] = self._library.encode_batch_fast(
+                [list(runs)], is_pretokenized=True, add_special_tokens=False
+            )
+            found.append(np.array(encoding.ids, self.id_type))
+        ids = np.concatenate(found)
+        ends = np.searchsorted(offsets_of(self.token_bytes[ids]), spelled.offsets) * ids.itemsize
+        packed = Ragged(ids.view(np.uint8), ends).to_binary()
+        self._words.update(zip(words.to_numpy(False), packed.to_numpy(False)))
+        self._cached_bytes += len(spelled.values) + ids.nbytes + _ENTRY_BYTES * len(words)
+        return packed
 
 
 def firm_boundaries(texts: Ragged) -> np.ndarray:
@@ -129,6 +139,14 @@ def firm_boundaries(texts: Ragged) -> np.ndarray:
     return np.flatnonzero(firm)
 
 
+def _firm_runs(words: Ragged) -> list[str]:
+    """The words written one after another, and cut wherever that could change their tokens."""
+    as_one_text = Ragged(words.values, words.offsets[[0, -1]])
+    is_cut = ~np.isin(words.offsets, firm_boundaries(as_one_text), kind="table")
+    is_cut[::_WORDS_IN_A_RUN] = is_cut[-1] = True
+    return Ragged(words.values, words.offsets[is_cut]).to_binary().cast(pa.string()).to_pylist()
+
+
 def _boundary_tables() -> tuple[np.ndarray, np.ndarray]:
     """What kind of character ends in each pair of bytes, and what kind each byte must follow."""
     maybe_space, visible, alphanumeric = range(3)
