@@ -43,7 +43,7 @@ def find_contamination(
     rows = identified(docs)
     items = stored(_distinct_items(benchmark, shingle_words, threshold))
     candidates = stored(_candidates(rows, stored(_sketches(items, threshold)), shingle_words))
-    matches = _verified(per_document(candidates), rows, items, shingle_words)
+    matches = _verified(candidates, rows, items, shingle_words)
     best = F.min(F.struct((-F.col("containment")).alias("rank"), "item_id", "containment"))
     verdicts = matches.groupBy("row").agg(F.sum("copies").alias("n_items"), best.alias("best"))
     return restored(
@@ -118,8 +118,16 @@ def _candidates(rows: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
 
 def _verified(candidates: DataFrame, rows: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """The candidates whose exact ``containment`` reaches the threshold."""
+    suspected = items.join(candidates.select("item").distinct(), "item", "left_semi")
+    wanted = suspected.selectExpr("explode(transform(shingles, s -> xxhash64(s))) AS wanted")
+    wanted, candidates = stored(wanted.distinct()), per_document(candidates)
+
     suspects = with_computed(rows.join(candidates, "row", "left_semi"), words=terms_of("text"))
     present = suspects.select("row", F.explode(shingles(F.col("words"), width)).alias("shingle"))
+    # All shingles of a text take many times its size, and few of them are worth shuffling.
+    if wanted.count() <= TASK_MEMORY_ROWS.get(rows.sparkSession):
+        is_wanted = F.xxhash64("shingle") == F.col("wanted")
+        present = present.join(F.broadcast(wanted), is_wanted, "left_semi")
     pair = ["row", "item", "item_id", "copies", "size", "needed"]
     sought = candidates.join(items, "item").select(*pair, F.explode("shingles").alias("shingle"))
     shared = sought.join(present.distinct(), ["row", "shingle"]).groupBy(pair).count()
