@@ -2,10 +2,12 @@
 
 import math
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -70,6 +72,21 @@ def test_trees_are_those_of_an_exhaustive_search_at_every_size(spark, rows):
         assert row["p"] == approx(plain.probability(row), abs=1e-9)
 
 
+def counting_writes():
+    write = DataFrameWriter.parquet
+    return patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write)
+
+
+def test_a_group_beyond_one_task_writes_no_table_for_its_trees(spark, rows):
+    settings = TreeSettings(n_trees=10, learning_rate=0.3)
+    split = rows.withColumn("held_out", F.lit(False))
+    with limits(spark, {TASK_MEMORY_ROWS: 400}), counting_writes() as writes:
+        spread = column(training.train_models(split, settings), "forest", "symbol")
+    assert writes.call_count < settings.n_trees
+    with limits(spark, {UNCUT_GROUP_ROWS: 500}):
+        assert spread == column(training.train_models(split, settings), "forest", "symbol")
+
+
 def test_the_split_is_exact_spread_out_and_independent_of_layout(spark, rows):
     split = training.stratified_split(rows).toArrow()
     for _, group in split.to_pandas().groupby(["symbol", "label"]):
