@@ -167,6 +167,15 @@ def test_tuning_prefers_the_settings_that_can_express_the_pattern(rows):
     assert depths == {"BIG": 4, "SMALL": 1, "SHORT": None, "CALM": None}
 
 
+def test_candidates_are_fitted_together_at_every_size(spark, rows):
+    candidates = [TreeSettings(n_trees=1 + number % 2, depth=1 + number % 3) for number in range(9)]
+    with counting_writes() as writes:
+        in_tasks = validation.compare_settings(rows, candidates).toArrow()
+    assert writes.call_count < len(candidates)
+    with limits(spark, {TASK_MEMORY_ROWS: 500}):
+        assert_same_rows(validation.compare_settings(rows, candidates), in_tasks)
+
+
 @pytest.mark.parametrize("separable", [False, True])
 def test_logistic_coefficients_are_the_minimum(rows, separable):
     if separable:

@@ -1,12 +1,11 @@
 """Measuring the models on rows that they have not seen, and choosing their settings."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.models.boosting import fit_forests
+from tickloom.models.boosting import fit_candidates, fit_forests
 from tickloom.models.scoring import score
 from tickloom.models.training import (
     DEFAULT_TREES,
@@ -20,6 +19,7 @@ from tickloom.operators.blocks import number_rows
 from tickloom.operators.indicators import MOVE_BARS, SERIES_ORDER
 from tickloom.operators.signals import decide
 from tickloom.operators.trades import signal_outcomes
+from tickloom.settings import FEATURES
 from tickloom.sources.scratch import materialize
 
 FOLDS = 4
@@ -93,13 +93,13 @@ def compare_settings(
     A trainable symbol whose past alone is not has no losses, and takes the first candidate.
     """
     keys = ["symbol", "candidate"]
-    folded = time_folds(training, folds).withColumn(
-        "candidate", F.expr(f"explode(sequence(0, {len(candidates) - 1}))")
-    )
+    each_candidate = F.expr(f"explode(sequence(0, {len(candidates) - 1})) AS candidate")
+    folded = time_folds(training, folds)
     past = _pasts(folded, folds - 1, folds)
-    groups = trainable_groups(past, keys)
-    models = materialize(_fit_candidates(past, groups, candidates))
-    scored = score(folded.where(f"fold = {folds - 1}").join(groups, keys), models, keys)
+    fits = trainable_groups(past).select("*", each_candidate)
+    models = materialize(fit_candidates(past, fits, ["symbol"], candidates))
+    newest = folded.where(f"fold = {folds - 1}").select("symbol", "seq", "label", *FEATURES)
+    scored = score(newest.join(fits, "symbol"), models, keys)
 
     weight = "IF(label = 1, pos_weight, 1D)"
     surprise = f"-ln(greatest(IF(label = 1, p, 1 - p), {_LEAST_CHANCE}))"
@@ -107,7 +107,7 @@ def compare_settings(
         F.expr("count(*) AS n_validation"),
         F.expr(f"sum({weight} * {surprise}) / sum({weight}) AS validation_loss"),
     )
-    listed = trainable_groups(folded, keys).select(*keys).join(losses, keys, "left")
+    listed = trainable_groups(folded).select("symbol", each_candidate).join(losses, keys, "left")
     described = {
         name: F.lit([getattr(candidate, name) for candidate in candidates])[F.col("candidate")]
         for name in ("n_trees", "depth", "learning_rate", "min_leaf_weight")
@@ -128,16 +128,5 @@ def train_with_best_settings(
         .fillna(0, ["candidate"])
         .selectExpr("*", "IF(outcome = 'trained', n_rows, NULL) AS n_train")
     )
-    rows = training.join(symbols.select(*keys), "symbol")
-    forests = _fit_candidates(rows, symbols.where("outcome = 'trained'"), candidates)
+    forests = fit_candidates(training, symbols.where("outcome = 'trained'"), ["symbol"], candidates)
     return symbols.join(forests, keys, "left").drop("candidate")
-
-
-def _fit_candidates(
-    rows: DataFrame, groups: DataFrame, candidates: Sequence[TreeSettings]
-) -> DataFrame:
-    forests = (
-        fit_forests(rows.where(f"candidate = {number}"), groups, ["symbol", "candidate"], settings)
-        for number, settings in enumerate(candidates)
-    )
-    return reduce(DataFrame.union, forests)
