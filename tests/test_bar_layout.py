@@ -32,3 +32,7 @@ def test_a_table_that_is_divided_otherwise_must_be_rewritten_first(spark, worksp
     table.replace(table.read())
     table.merge_batch(bars_for(table, 1, 2.0), BAR_KEY, ["close_price"], "revision")
     assert column(table.read(), "close_price", "symbol") == [2.0, 1.0]
+
+
+def test_symbols_share_the_files_of_the_revised_history(workspace):
+    assert_symbols_share_files(workspace.revised_history)

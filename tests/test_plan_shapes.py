@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tests.support import frame, session_settings
-from tickloom.operators.incremental import last_rows
+from tests.support import assert_same_rows, frame, hour, limits, session_settings
+from tickloom.operators.incremental import advance, last_rows
 from tickloom.plans.catalog import named_queries
 from tickloom.schemas import SERIES_TAILS
+from tickloom.settings import TASK_MEMORY_ROWS
 from tickloom.sources.scratch import materialize
 
 QUERIES = named_queries()
@@ -64,6 +65,20 @@ def test_tails_are_limited_before_the_shuffle(spark, explained):
     assert found.index("WindowGroupLimit") < found.index("Exchange")
 
 
+def test_the_windows_of_a_large_table_are_not_merged_into_few_tasks(spark, explained):
+    made = [
+        {"symbol": f"S{n % 50}", "seq": n, "ts": hour(n), "close_price": 1.0 + n % 7}
+        for n in range(2000)
+    ]
+    bars = materialize(frame(spark, made, SERIES_TAILS.toDDL()))
+    with limits(spark, {TASK_MEMORY_ROWS: 10}):
+        spread = advance(bars.where("false"), bars)
+    found = spread.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert found["task"].to_pandas().value_counts().max() < len(made) / 3
+    assert operators(explained(spread)).count("Exchange") == 1
+    assert_same_rows(found.drop_columns("task"), advance(bars.where("false"), bars))
+
+
 def test_an_upsert_scans_only_the_partitions_that_it_touches(spark, workspace, explained):
     history = workspace.history
     history.append(frame(spark, [{"symbol": "A"}, {"symbol": "B"}], history.schema.toDDL()))
