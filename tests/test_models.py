@@ -87,6 +87,14 @@ def test_a_group_beyond_one_task_writes_no_table_for_its_trees(spark, rows):
         assert spread == column(training.train_models(split, settings), "forest", "symbol")
 
 
+def test_a_model_does_not_depend_on_the_groups_that_share_its_task(spark):
+    made = [row for n in range(60) for row in planted(f"S{n}", 100 + 3 * n, n)]
+    split = materialize(frame(spark, made, LAYOUT).withColumn("held_out", F.lit(False)))
+    bundled = column(training.train_models(split, FEW_TREES), "forest", "symbol")
+    with limits(spark, {UNCUT_GROUP_ROWS: 99}):
+        assert bundled == column(training.train_models(split, FEW_TREES), "forest", "symbol")
+
+
 def test_the_split_is_exact_spread_out_and_independent_of_layout(spark, rows):
     split = training.stratified_split(rows).toArrow()
     for _, group in split.to_pandas().groupby(["symbol", "label"]):
