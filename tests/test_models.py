@@ -7,6 +7,7 @@ from unittest.mock import patch
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pytest import approx
@@ -87,6 +88,15 @@ def test_a_group_beyond_one_task_writes_no_table_for_its_trees(spark, rows):
         assert spread == column(training.train_models(split, settings), "forest", "symbol")
 
 
+def test_a_group_that_fits_a_task_once_binned_takes_no_job_for_each_level(spark, rows):
+    split = rows.withColumn("held_out", F.lit(False))
+    counting = patch.object(RDD, "treeAggregate", autospec=True, side_effect=RDD.treeAggregate)
+    with limits(spark, {TASK_MEMORY_ROWS: 500}), counting as levels:
+        binned = column(training.train_models(split, FEW_TREES), "forest", "symbol")
+    assert not levels.called
+    assert binned == column(training.train_models(split, FEW_TREES), "forest", "symbol")
+
+
 def test_a_model_does_not_depend_on_the_groups_that_share_its_task(spark):
     made = [row for n in range(60) for row in planted(f"S{n}", 100 + 3 * n, n)]
     split = materialize(frame(spark, made, LAYOUT).withColumn("held_out", F.lit(False)))
