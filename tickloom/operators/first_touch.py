@@ -15,6 +15,9 @@ from tickloom.operators.running import running_sum
 from tickloom.settings import PAGE_ROWS
 from tickloom.sources.scratch import materialize
 
+# Most signals end soon, so this many entries of a page are searched before the rest of it.
+_NEAR_ENTRIES = 16
+
 
 def first_touch(signals: DataFrame, bars: DataFrame) -> DataFrame:
     """Add ``exit_ts`` and ``exit_low`` of the first touching bar after ``created_at``, or nulls.
@@ -88,7 +91,11 @@ def _visit(
     own = pages.selectExpr("symbol AS _symbol", "_page", "_entries", "low", "high")
     same_page = f"symbol = _symbol AND {page} = _page"
     joined = search.join(own, F.expr(f"{same_page} AND {who} AND {_touches('')}"), "left")
-    first = f"get(filter(_entries, e -> e.slot >= {from_slot} AND {_touches('e.')}), 0)"
+    # The slots of a page are consecutive, so the earlier ones can be skipped without a look.
+    start = f"INT(greatest({from_slot} - get(_entries, 0).slot, 0)) + 1"
+    stretches = f"{start}, {_NEAR_ENTRIES}", f"{start} + {_NEAR_ENTRIES}, array_size(_entries)"
+    looks = (f"get(filter(slice(_entries, {own}), e -> {_touches('e.')}), 0)" for own in stretches)
+    first = f"coalesce({', '.join(looks)})"
     return joined.withColumn("_found", F.expr(first)).selectExpr(
         *search.drop("_hit", "_level").columns,
         "coalesce(_found, _hit) AS _hit",
