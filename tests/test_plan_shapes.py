@@ -6,8 +6,10 @@ import pytest
 
 from tests.support import assert_same_rows, frame, hour, limits, session_settings
 from tickloom.operators.incremental import advance, last_rows
+from tickloom.operators.indicators import over_series
 from tickloom.plans.catalog import named_queries
 from tickloom.schemas import SERIES_TAILS
+from tickloom.session import parallelism
 from tickloom.settings import TASK_MEMORY_ROWS
 from tickloom.sources.scratch import materialize
 
@@ -79,6 +81,17 @@ def test_the_windows_of_a_large_table_are_not_merged_into_few_tasks(spark, expla
     assert_same_rows(found.drop_columns("task"), advance(bars.where("false"), bars))
 
 
+def test_the_tasks_of_the_windows_multiply_with_the_table_instead_of_growing(spark):
+    def largest_task(n_rows: int) -> int:
+        bars = spark.range(n_rows).selectExpr("STRING(id DIV 100) symbol", "id ts", "id seq")
+        with limits(spark, {TASK_MEMORY_ROWS: 40_000}):
+            tasks = over_series(bars).selectExpr("spark_partition_id() AS task")
+        return tasks.groupBy("task").count().selectExpr("max(count)").first()[0]
+
+    n_rows = 20_000 * parallelism(spark)
+    assert largest_task(4 * n_rows) < 1.5 * largest_task(n_rows)
+
+
 def test_an_upsert_scans_only_the_partitions_that_it_touches(spark, workspace, explained):
     history = workspace.history
     history.append(frame(spark, [{"symbol": "A"}, {"symbol": "B"}], history.schema.toDDL()))
