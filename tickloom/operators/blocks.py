@@ -69,22 +69,33 @@ class Blocks:
         before: int = 0,
         after: int = 0,
         prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        divided_by_key: bool = False,
     ) -> "Blocks":
         """Measure the groups of ``rows`` and cut those that exceed a fair share of one task.
 
         ``before`` and ``after`` say how many rows of its neighbours each block must be able to
         see. To plan for the outcome of a costly row-by-row step, such as parsing, pass its input
         as ``rows`` and the step as ``prepare``; it is then applied to the sample only.
+
+        Set ``divided_by_key`` if there is one key and the rows may be stored by it. The sample is
+        then drawn from the large groups alone, and the files of all others are not read for it.
         """
         spark = rows.sparkSession
         sizes = rows.groupBy(*keys).count()
-        total, largest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+        if divided_by_key:
+            total, size_of = _largest_groups(sizes, *keys)
+            largest = max(size_of.values(), default=0)
+        else:
+            total, largest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
         uncut = cls(prepare(rows), tuple(keys), tuple(order), total, largest)
         most_rows = max(TASK_MEMORY_ROWS.get(spark), MIN_TASK_ROWS)
         task_rows = max(UNCUT_GROUP_ROWS.get(spark), min(total // parallelism(spark), most_rows))
         if largest <= task_rows:
             return uncut
 
+        if divided_by_key:
+            large = [key for key, size in size_of.items() if size > task_rows / 2]
+            rows = rows.where(F.col(*keys).isin(large))
         block_rows = max(task_rows // BLOCKS_PER_TASK, total // MAX_BLOCKS + 1, before, after)
         wanted = max(MIN_SAMPLES_PER_BLOCK, SAMPLES_PER_OVERLAP_ROW * (before + after))
         stride = min(wanted, block_rows)
@@ -249,6 +260,14 @@ class Blocks:
         return constant([cut[field] for cut in self.cuts[which]], f"ARRAY<{self.position_type}>")
 
 
+def _largest_groups(sizes: DataFrame, key: str) -> tuple[int, dict]:
+    """The number of all rows, and the sizes of as many of the largest groups as could be cut."""
+    summed = sizes.rollup(key).agg(F.sum("count").alias("size"), F.grouping(key).alias("is_total"))
+    listed = summed.orderBy(F.desc("is_total"), F.desc("size")).take(1 + MAX_BLOCKS)
+    total = listed[0]["size"] if listed else 0
+    return total, {group[key]: group["size"] for group in listed[1:]}
+
+
 def whole(window: WindowSpec) -> WindowSpec:
     """The frame of all rows of a window's partition."""
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import indicators
 from tickloom.operators.blocks import OWN, Blocks
-from tickloom.operators.indicators import LOOK_BACK, SERIES_ORDER, over_series
+from tickloom.operators.indicators import LOOK_BACK, SERIES_ORDER, over_series, series_blocks
 from tickloom.operators.running import last_known, running_max, running_sum
 from tickloom.schemas import SERIES_TAILS
 from tickloom.settings import OWN_FEATURES
@@ -31,14 +31,16 @@ def advance(tails: DataFrame, bars: DataFrame) -> DataFrame:
     state = [name for name in SERIES_TAILS.names if name not in _BAR]
     old = tails.select(*_BAR, F.struct(*state).alias("saved"))
     rows = old.unionByName(bars.select(*_BAR), allowMissingColumns=True)
+    rows = rows.withColumn("first_ema", F.coalesce("saved.ema", "close_price"))
     extended = over_series(
-        rows.withColumn("first_ema", F.coalesce("saved.ema", "close_price")),
+        rows,
         indicators.measured_volume_ratio,
         indicators.returns,
         indicators.bollinger,
         indicators.volatility_regime,
         _carry_forward,
         partial(indicators.ema_trend, start="first_ema"),
+        blocks=series_blocks(rows, divided_by_key=True),
     )
     return extended.selectExpr(*SERIES_TAILS.names, "saved IS NULL AS is_new")
 
