Sort only the ends of the series when picking tails

Symptom: stream_features sorted every bar a third time, with all its features, only to keep the last 256 of each symbol.
Evidence: At 2 million bars that sort shares a stage with the indicator windows, whose largest task peaked at 235 MB.
Fix: The first window pass marks the last rows of each block, and the others are dropped once they have counted in the features.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 1455 -> 1618 s, shuffle 1.65 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 1.36 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 352 -> 303 MB; at 6 GB of input CPU 5002 -> 4696 s, shuffle 9.62 -> 9.69 GB, spill 0.00 -> 0.00 GB, read 20.36 -> 8.14 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 1475 -> 1333 s, shuffle 1.63 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 1.35 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 352 -> 303 MB.

@@ -22,11 +22,14 @@ _BAR = ("symbol", "seq", "ts", "close_price", "volume")
 _FRAMED = tuple(name for name in OWN_FEATURES if name != "trend")
 
 
-def advance(tails: DataFrame, bars: DataFrame) -> DataFrame:
+def advance(tails: DataFrame, bars: DataFrame, keep_last: int | None = None) -> DataFrame:
     """Extend the series in ``tails`` by ``bars``, which must all come after their series' tail.
 
     A symbol without a tail starts a new series. The result has the layout of the tails and holds
     the old rows and, marked ``is_new``, one row per bar with the last known value of each feature.
+
+    With ``keep_last``, all bars still count, but the result may lack the rows before the last so
+    many of a series. That spares :func:`last_rows` from sorting whole series again.
     """
     state = [name for name in SERIES_TAILS.names if name not in _BAR]
     old = tails.select(*_BAR, F.struct(*state).alias("saved"))
@@ -34,6 +37,7 @@ def advance(tails: DataFrame, bars: DataFrame) -> DataFrame:
     rows = rows.withColumn("first_ema", F.coalesce("saved.ema", "close_price"))
     extended = over_series(
         rows,
+        partial(_mark_kept, count=keep_last),
         indicators.measured_volume_ratio,
         indicators.returns,
         indicators.bollinger,
@@ -42,7 +46,13 @@ def advance(tails: DataFrame, bars: DataFrame) -> DataFrame:
         partial(indicators.ema_trend, start="first_ema"),
         blocks=series_blocks(rows, divided_by_key=True),
     )
-    return extended.selectExpr(*SERIES_TAILS.names, "saved IS NULL AS is_new")
+    return extended.where("_kept").selectExpr(*SERIES_TAILS.names, "saved IS NULL AS is_new")
+
+
+def _mark_kept(rows: DataFrame, blocks: Blocks, count: int | None) -> DataFrame:
+    """``_kept``: the last ``count`` rows of each block, or all rows without a count."""
+    followed = F.lead(OWN, count, False).over(blocks.window) if count else F.lit(False)
+    return rows.withColumn("_kept", ~followed)
 
 
 def _carry_forward(rows: DataFrame, blocks: Blocks) -> DataFrame:

@@ -34,7 +34,7 @@ def tracked_features(workspace: Workspace, bars: DataFrame, batch: Batch) -> Dat
         if table.last_tag() == batch.previous_tag:
             advanced = _continued(workspace, table.read(), bars)
         else:
-            advanced = advance(table.read().where("false"), whole_history(workspace))
+            advanced = advance(table.read().where("false"), whole_history(workspace), TAIL_BARS)
         tails = table.replace(last_rows(advanced, TAIL_BARS), batch.tag)
     last_bars = neutral_without_volume(last_rows(tails, 1))
     return with_current_anchor(last_bars, whole_history(workspace))
@@ -45,7 +45,7 @@ def _continued(workspace: Workspace, tails: DataFrame, bars: DataFrame) -> DataF
     restarted = materialize(rewound.exhausted)
     tails, bars = (without_keys(rows, restarted, ["symbol"]) for rows in rewound[:2])
     from_the_start = whole_history(workspace, restarted).select(*bars.columns)
-    return advance(materialize(tails), materialize(bars.union(from_the_start)))
+    return advance(materialize(tails), materialize(bars.union(from_the_start)), TAIL_BARS)
 
 
 @contextmanager
