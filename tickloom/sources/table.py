Write a batch of streamed bars to the history in one pass

Symptom: stream_features copied each parsed batch to scratch, read the copy to sample file ranges, and read it again to write the history.
Evidence: At 2 million bars, storing the batch took 6,000,000 of the 11,373,845 rows read, and every bar was written twice.
Fix: The batch goes straight into the history, which is its stored copy. Table.append(one_pass=True) balances the write by measured shuffle sizes, in portions of at most taskMemoryRows. Files stay sorted, but those of one large symbol may overlap in time.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 1455 -> 1618 s, shuffle 1.65 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 1.36 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 352 -> 303 MB; at 6 GB of input CPU 5002 -> 4696 s, shuffle 9.62 -> 9.69 GB, spill 0.00 -> 0.00 GB, read 20.36 -> 8.14 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 1475 -> 1333 s, shuffle 1.63 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 1.35 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 352 -> 303 MB.

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from tickloom.operators.frames import last_per
 from tickloom.schemas import STRING, schema
 from tickloom.session import few_listing_tasks, parallelism
+from tickloom.settings import TASK_MEMORY_ROWS
 from tickloom.sources.files import Folder, escape_glob, parquet_writer
 from tickloom.sources.scratch import materialize
 
@@ -49,6 +50,8 @@ _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
 _IN_USE = "_folders_in_use.json"
 _MAX_LISTED_PARTITIONS = 10_000
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# Spark merges small hash buckets for free, whereas splitting a large one multiplies its files.
+_BUCKETS_PER_TASK = 4
 
 
 class Commit(NamedTuple):
@@ -85,6 +88,10 @@ class Table:
 
     ``bounded_partitions`` promises that no partition can outgrow a task, which speeds up writes.
 
+    A sorted table computes new rows twice, first to choose the ranges of its files. ``one_pass``
+    saves that, but the files of a large partition may then overlap. It needs rows that come in the
+    same order if a task is repeated, as they do from files or from a sort.
+
     The methods that change the table return the rows they committed, as read back. If their tag
     has been committed before, they write nothing and return the rows of that earlier commit.
     """
@@ -173,9 +180,9 @@ class Table:
         names, hashes = ", ".join(self._partition_by), ", ".join(f"{value}L" for value in listed)
         return self._rows(folders, f"xxhash64({names}) IN ({hashes or 'NULL'})")
 
-    def append(self, rows: Rows, tag: str | None = None) -> DataFrame:
+    def append(self, rows: Rows, tag: str | None = None, one_pass: bool = False) -> DataFrame:
         """Add rows without rewriting stored ones."""
-        return self._commit(rows, _APPEND, tag)
+        return self._commit(rows, _APPEND, tag, one_pass)
 
     def replace(self, rows: Rows, tag: str | None = None) -> DataFrame:
         """Replace the whole table; ``rows`` may be computed from it."""
@@ -231,14 +238,14 @@ class Table:
         in_use.update([commit.folder for commit in commits if commit.kind != _APPEND][-1:])
         return [f"{self._folder.path}/{c.folder}" for c in commits if c.folder not in in_use]
 
-    def _commit(self, rows: Rows, kind: str, tag: str | None) -> DataFrame:
+    def _commit(self, rows: Rows, kind: str, tag: str | None, one_pass: bool = False) -> DataFrame:
         if tag and not re.fullmatch(r"[\w-]+", tag, re.ASCII):
             raise ValueError(f"A tag may hold only letters, digits, '_' and '-', not {tag!r}.")
         earlier = self.commits()
         commit = _find(earlier, tag) if tag else None
         while commit not in earlier:
             commit = Commit(f"{len(earlier) + 1:08d}", kind, tag or "", uuid.uuid4().hex[:12])
-            self._write(commit, rows() if callable(rows) else rows)
+            self._write(commit, rows() if callable(rows) else rows, one_pass)
             earlier = self.commits()
             if len(earlier) < int(commit.number):
                 raise OSError(f"Could not write the marker of {self._folder.path}/{commit.folder}")
@@ -247,15 +254,15 @@ class Table:
             commit = _find(earlier, tag) if tag else commit
         return self._rows([commit.folder])
 
-    def _write(self, commit: Commit, rows: DataFrame) -> None:
-        writer = parquet_writer(self._laid_out(rows)).partitionBy(*self._partition_by)
+    def _write(self, commit: Commit, rows: DataFrame, one_pass: bool) -> None:
+        writer = parquet_writer(self._laid_out(rows, one_pass)).partitionBy(*self._partition_by)
         writer.parquet(f"{self._folder.path}/{commit.folder}")
         if commit.kind == _REPLACE_PARTITIONS:
             self._record_folders_in_use(commit)
         self._folder.create(f"_commits/_{commit.attempt}/{commit.name}")
         self._folder.rename(f"_commits/_{commit.attempt}", f"_commits/{commit.number}")
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, one_pass: bool) -> DataFrame:
         values = {f.name: f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema}
         values |= self._partition_by
         typed = rows.selectExpr(*[f"{value} AS {name}" for name, value in values.items()])
@@ -266,6 +273,8 @@ class Table:
         order = (*self._partition_by, *self._sort_by)
         if self._bounded_partitions:
             balanced = typed.repartition(parallelism(self.spark), *self._partition_by)
+        elif one_pass:
+            balanced = self._rebalanced(typed)
         elif self._sort_by:
             # The input partition tells apart even a flood of identical rows.
             balanced = typed.repartitionByRange(*order, F.spark_partition_id())
@@ -273,6 +282,15 @@ class Table:
             balanced = typed.hint("rebalance", *order)
         return balanced.sortWithinPartitions(*order)
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Deal out the partitions by the sizes that the shuffle measures, without a sample."""
+        # Spark cannot split what one task sends to one bucket, so a long input goes in portions.
+        row_in_task = F.monotonically_increasing_id() % 2**33
+        portion = F.floor(row_in_task / TASK_MEMORY_ROWS.get(self.spark))
+        n_buckets = _BUCKETS_PER_TASK * parallelism(self.spark)
+        marked = rows.withColumn("_portion", portion)
+        return marked.hint("rebalance", n_buckets, *self._partition_by, "_portion").drop("_portion")
+
     def _markers(self, number: str) -> list[Commit]:
         markers = self._folder.glob(f"_commits/{number}/[0-9]*")
         return [Commit(*marker.rpartition("/")[2].split(".")) for marker in markers]

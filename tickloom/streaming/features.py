@@ -62,13 +62,16 @@ class _BarStream(StreamJob):
         return parse_bars(source)
 
     def _store(self, batch: Batch) -> DataFrame:
-        return self.workspace.history.append(with_origin(usable(batch.rows), "stored"), batch.tag)
+        bars = with_origin(usable(batch.rows), "stored")
+        return self.workspace.history.append(bars, batch.tag, one_pass=self.reads_batch_once)
 
 
 class CurrentFeatures(_BarStream):
     """Raw bars to ``history`` and ``current_features``. Bars may come in any order."""
 
     name = "current-features"
+    # The commit to the history is the stored copy of a batch, and all later steps read that.
+    reads_batch_once = True
 
     def process(self, batch: Batch) -> None:
         features = tracked_features(self.workspace, self._store(batch), batch)
