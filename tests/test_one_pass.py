@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, hour, limits, session_settings, write_part
+from tests.support import assert_same_rows, frame, hour, limits, session_settings, write_part
 from tests.test_models import counting_writes
+from tickloom.jobs import history
 from tickloom.operators import bars
+from tickloom.operators.frames import last_per
 from tickloom.schemas import BAR_VALUES
 from tickloom.settings import TASK_MEMORY_ROWS
 from tickloom.sources.inputs import read_input, stream_input
@@ -87,3 +89,33 @@ def test_one_long_input_is_written_in_sorted_portions(spark, workspace):
     portions = [file["seq"].to_pylist() for file in files_of(stored, "LARGE")]
     assert max(map(len, portions)) < 2000
     assert all(portion == sorted(portion) for portion in portions)
+
+
+def sync_odd_bars(spark, workspace):
+    stored = [raw_bar(n, symbol, str(hour(0))) for n, symbol in enumerate(["A", "", "GONE", None])]
+    offered = [
+        {"seq": 1, "ticker": "A-USD", "ts": hour(0), "close_price": 2.0},
+        {"seq": 2, "ticker": "A-USD", "ts": None, "close_price": 2.0},
+        {"seq": 3, "ticker": "A-USD", "ts": hour(1), "close_price": None},
+        {"seq": 4, "ticker": "NEW-USD", "ts": hour(1), "close_price": 2.0},
+        {"seq": 5, "ticker": None, "ts": hour(1), "close_price": 2.0},
+    ]
+    params = frame(spark, [("A", "A-USD"), ("NEW", "NEW-USD"), ("GONE", None)], "symbol_params")
+    history.seed_history(workspace, frame(spark, stored * 2, "price_bars"))
+    history.sync_history(workspace, frame(spark, offered * 2, "feed_bars"), params, hour(10))
+    return Counter(workspace.history.read().select("symbol", "origin", "seq").collect())
+
+
+def test_a_sync_removes_repeats_only_from_the_symbols_that_it_rewrites(spark, workspace):
+    rewritten = {("A", "feed", 1): 1, ("NEW", "feed", 4): 1}
+    kept = {("", "stored", 1): 2, ("GONE", "stored", 2): 2, ("", "stored", 3): 2}
+    assert sync_odd_bars(spark, workspace) == rewritten | kept
+
+
+def test_a_sync_merges_each_bar_once(spark, workspace, reads, monkeypatch):
+    def counted_merge(*arguments):
+        return counted(last_per(*arguments), "seq", reads)
+
+    monkeypatch.setattr("tickloom.sources.table.last_per", counted_merge)
+    sync_odd_bars(spark, workspace)
+    assert reads.value == 2
