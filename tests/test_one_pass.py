@@ -119,3 +119,10 @@ def test_a_sync_merges_each_bar_once(spark, workspace, reads, monkeypatch):
     monkeypatch.setattr("tickloom.sources.table.last_per", counted_merge)
     sync_odd_bars(spark, workspace)
     assert reads.value == 2
+
+
+def test_reporting_unsynced_symbols_does_not_repeat_the_join(spark, workspace, monkeypatch, capsys):
+    monkeypatch.setattr(history, "report", lambda offenders, *_: offenders.explain())
+    sync_odd_bars(spark, workspace)
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan
