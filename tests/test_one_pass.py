@@ -126,3 +126,20 @@ def test_reporting_unsynced_symbols_does_not_repeat_the_join(spark, workspace, m
     sync_odd_bars(spark, workspace)
     plan = capsys.readouterr().out
     assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_each_appended_tick_is_read_once(spark, workspace, reads):
+    made = [(n, f"S{n % 3}-USD", None, 5.0, None, hour(n)) for n in range(50)]
+    history.append_quotes(workspace, counted(frame(spark, made, "price_ticks"), "tick_id", reads))
+    assert reads.value == workspace.history.read().count() == 50
+    assert len(workspace.history.read().inputFiles()) == 3
+
+
+def test_odd_ticks_are_appended_as_they_come(spark, workspace):
+    unpriced = [(1, "A-USD", None, price, None, hour(0)) for price in (None, float("nan"))]
+    repeated = [(2, "A-USD", None, 5.0, None, hour(0))] * 2
+    unnamed = [(3, None, None, 5.0, None, None), (4, "-USD", None, 0.0, None, hour(1))]
+    for made in ([], unpriced, repeated + unnamed):
+        history.append_quotes(workspace, frame(spark, made, "price_ticks"))
+    stored = sorted(workspace.history.read().select("seq", "symbol", "ts").collect())
+    assert stored == [(2, "A", hour(0)), (2, "A", hour(0)), (3, "", None), (4, "", hour(1))]
